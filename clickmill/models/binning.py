@@ -49,6 +49,7 @@ def learn_bins(rows: DataFrame, predictors: Sequence[str], categorical: Sequence
     """
     values = rows.select(*[F.col(name).cast("double") for name in predictors]).unpivot([], None, "feature", "value")
     counts = values.where(~F.isnan("value") & F.isnotnull("value")).groupBy("feature", "value").count()
+    counts = counts.repartition(min(len(predictors), rows.sparkSession.sparkContext.defaultParallelism), "feature")
     ascending = Window.partitionBy("feature").orderBy("value")
     feature = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far, total = F.sum("count").over(ascending), F.sum("count").over(feature)

@@ -1,15 +1,14 @@
 """Adding many per-group features to a table with as few shuffles as its keys allow."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from clickmill.operators.group_stats import DistinctCount, Feature, GroupStat, learn_group_stats
+from clickmill.operators.group_stats import Feature, GroupStat, learn_group_stats
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import SequenceFeature, add_sequence_features
 from clickmill.operators.skew import by_key_size
+from clickmill.operators.windows import add_by_windows
 from clickmill.sources.storage import materialize
 
 
@@ -32,7 +31,7 @@ def add_features(
             rows,
             shard_key,
             order.row_count,
-            light=lambda part: add_by_windows(part, sharded, order.columns),
+            light=lambda part: add_by_windows(part, sharded, shard_key, order.columns),
             heavy=lambda part: add_by_summaries(materialize(part, "heavy-keys"), sharded, order),
         )
     return add_by_summaries(enriched, others, order, source=rows)
@@ -46,34 +45,3 @@ def add_by_summaries(
     attach = learn_group_stats(source, [feature for feature in features if isinstance(feature, GroupStat)])
     sequences = [feature for feature in features if isinstance(feature, SequenceFeature)]
     return add_sequence_features(attach(rows), sequences, order, attach(source))
-
-
-def add_by_windows(rows: DataFrame, features: Sequence[Feature], order: Sequence[str]) -> DataFrame:
-    """The route for groups that fit a task: one window operator per set of keys.
-
-    A distinct count takes two steps, and so never holds a set: the window over its keys and value marks
-    one row per value, and the window over its keys counts the marks. Larger key sets therefore go first.
-    """
-    ordered = {frozenset(feature.keys) for feature in features if isinstance(feature, SequenceFeature)}
-    steps: dict[frozenset[str], dict[str, Column]] = defaultdict(dict)
-
-    def window(keys: frozenset[str]) -> WindowSpec:
-        group = Window.partitionBy(*sorted(keys, key=rows.columns.index))
-        return group.orderBy(*order) if keys in ordered else group
-
-    for feature in features:
-        keys, value = frozenset(feature.keys), F.expr(feature.value)
-        whole_group = window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        if isinstance(feature, SequenceFeature):
-            column = feature.over(value, window(keys))
-        elif isinstance(feature, DistinctCount):
-            with_value = keys | {feature.value}
-            seen = F.count(value).over(window(with_value).rowsBetween(Window.unboundedPreceding, 0))
-            steps[with_value][feature.name] = F.when(seen == 1, True)
-            column = F.count(feature.name).over(whole_group)
-        else:
-            column = feature.finish(*[part.over(whole_group) for part in feature.aggregates(value)])
-        steps[keys][feature.name] = column
-    for keys in sorted(steps, key=len, reverse=True):
-        rows = rows.withColumns(steps[keys])
-    return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schemas
 from clickmill.functions.times import with_calendar
-from clickmill.models.boosting import Validation, fit
+from clickmill.models.boosting import EvaluationSet, Variant, fit
 from clickmill.models.store import save_fit
 from clickmill.models.training_data import TrainingData
 from clickmill.operators.features import add_features
@@ -43,10 +43,11 @@ def run_baseline(
     data = TrainingData.prepare(
         rows.where("split = 'train'"), BASELINE_PREDICTORS, (), LABEL, "seq", BASELINE_SETTINGS.bins
     )
-    fitted = fit(data, Validation(valid, LABEL, valid.count()), BASELINE_SETTINGS, "baseline", "hourly")
+    variant = Variant("baseline", BASELINE_SETTINGS, BASELINE_PREDICTORS, recipe="hourly")
+    fitted = fit(data, EvaluationSet(valid, LABEL, valid.count()), variant)
     log.info("Validation AUC per iteration: %s", fitted.valid_auc)
     save_fit(spark, fitted, f"{output_dir}/baseline_model")
-    scores = write_table(score_held_out(rows, fitted), f"{output_dir}/baseline_scores")
+    scores = write_table(score_held_out(rows.where("split <> 'train'"), fitted), f"{output_dir}/baseline_scores")
     write_score_file(scores.where("split = 'test'"), f"{output_dir}/submission.csv", ["seq"], test, single_file)
     report = {"best_iteration": fitted.best_iteration, "valid_auc_per_iteration": list(fitted.valid_auc.values())}
     write_json(spark, report, f"{output_dir}/baseline_report.json")

@@ -90,6 +90,11 @@ class Holdout:
         row_id = F.col("row_id")
         return F.when(row_id < self.train.stop, "train").when(row_id < self.valid.stop, "valid").otherwise("test")
 
+    def rows(self, features: DataFrame, *splits: str) -> DataFrame:
+        """The rows of adjoining splits, chosen by a range of ``row_id`` that reaches the scan."""
+        first, last = getattr(self, splits[0]), getattr(self, splits[-1])
+        return features.where(F.col("row_id").between(first.start, last.stop - 1)).withColumn("split", self.split)
+
     @property
     def sizes(self) -> dict[str, int]:
         """Rows per split."""

@@ -9,12 +9,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Of a categorical predictor's bins, one is for rare values and one for values that training never saw.
-RESERVED_BINS = 2
+_RESERVED_BINS = 2
 
 
-def frequency_rank(count: str, value: str, by: str = "feature") -> Column:
-    """A value's place from 0 among its feature's values, the most frequent first and the smaller on ties."""
-    return F.row_number().over(Window.partitionBy(by).orderBy(F.desc(count), value)) - 1
+def _frequency_rank(count: str, value: str) -> Column:
+    """A code's place from 0 within its feature, which has at most 65,536: the most frequent, then smallest, first."""
+    return F.row_number().over(Window.partitionBy("feature").orderBy(F.desc(count), value)) - 1
+
+
+def learn_vocabulary(rows: DataFrame, columns: Sequence[str], trains: Column, bins: int) -> DataFrame:
+    """The ``bin_no`` of every non-null value of the columns, learned from the rows that meet ``trains``.
+
+    Frequent values get a bin each. The last two bins are for rare values and for those unseen in training.
+    """
+    counts = (
+        rows.unpivot(trains.alias("trains"), list(columns), "feature", "feature_value")
+        .where(F.isnotnull("feature_value"))
+        .groupBy("feature", "feature_value")
+        .agg(F.count_if("trains").alias("train_rows"), F.count_if(~F.col("trains")).alias("other_rows"))
+    )
+    seen_bin = F.least(_frequency_rank("train_rows", "feature_value"), F.lit(bins - _RESERVED_BINS))
+    return counts.withColumn("bin_no", F.when(F.col("train_rows") > 0, seen_bin).otherwise(bins - 1))
+
+
+def apply_vocabulary(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """Replace the columns' values by their bins. Nulls and values that the vocabulary lacks count as unseen."""
+    per_value = vocabulary.groupBy("feature_value").pivot("feature", list(columns)).max("bin_no")
+    lookup = broadcast_if_small(per_value)
+    for name in columns:
+        bins_of_column = lookup.select(F.col("feature_value").alias(name), F.col(name).alias("_bin"))
+        binned = rows.join(bins_of_column, name, "left").withColumn(name, F.coalesce("_bin", F.lit(bins - 1)))
+        rows = binned.select(*rows.columns)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -55,7 +81,7 @@ def learn_bins(rows: DataFrame, predictors: Sequence[str], categorical: Sequence
     so_far, total = F.sum("count").over(ascending), F.sum("count").over(feature)
     fills_a_bin = F.floor(so_far * bins / total) > F.floor((so_far - F.col("count")) * bins / total)
     is_edge = (so_far < total) & (fills_a_bin | (F.count("*").over(feature) <= bins))
-    is_frequent = frequency_rank("count", "value") < bins - RESERVED_BINS
+    is_frequent = _frequency_rank("count", "value") < bins - _RESERVED_BINS
     is_point = F.when(F.col("feature").isin(list(categorical)), is_frequent).otherwise(is_edge)
     points = defaultdict(list)
     for row in counts.withColumn("is_point", is_point).where("is_point").collect():

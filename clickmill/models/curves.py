@@ -15,21 +15,33 @@ from clickmill.models.trees import Model
 from clickmill.operators import sizing
 from clickmill.operators.batches import chunks
 from clickmill.operators.ranking import BAND, auc_from_bands
+from clickmill.sources.storage import materialize
 
 _CURVE_POINT = ("model_name", "split", "iteration")
 _BAND_KEY = "model_name string, split string, iteration int, band bigint"
 
-# Rows whose margins place the band edges. They affect the balance of tasks, never a result.
-_EDGE_PROBES = 20_000
+# Rows whose margins place the bands. They affect the balance of tasks, never a result.
+_PROBES = 20_000
 
 
-def _sorted_runs(margins: np.ndarray, edges: np.ndarray) -> dict:
+def _quantiles_of(values: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Each value's rough quantile among the sorted probes. It never falls as the value rises."""
+    if not len(probes):
+        return np.zeros(len(values))
+    knots = np.concatenate([probes[:1] - 1, probes, probes[-1:] + 1])
+    above = knots.searchsorted(values).clip(1, len(knots) - 1)
+    between = (values - knots[above - 1]) / (knots[above] - knots[above - 1])
+    return (above - 1 + between.clip(0, 1)) / len(knots)
+
+
+def _sorted_runs(margins: np.ndarray, probes: np.ndarray, band_count: int) -> dict:
     """The distinct margins with their counts, as one record per band."""
     values, counts = np.unique(margins, return_counts=True)
-    bands, starts = np.unique(edges.searchsorted(values), return_index=True)
+    bands = (_quantiles_of(values, probes) * band_count).astype(np.int64)
+    starts = np.flatnonzero(np.diff(bands, prepend=-1))
     offsets = np.append(starts, len(values)).astype(np.int32)
     return {
-        BAND: bands,
+        BAND: bands[starts],
         "margins": pa.ListArray.from_arrays(offsets, values),
         "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
     }
@@ -53,37 +65,37 @@ def _rank_band(key: tuple, runs: pa.Table) -> pa.Table:
 
 
 def auc_curves(
-    rows: DataFrame, models: Sequence[Model], label: str, row_count: int, first_iteration: float = -math.inf
+    rows: DataFrame,
+    models: Sequence[Model],
+    label: str,
+    row_count: int,
+    first_iteration: float = -math.inf,
+    is_stored: bool = False,
 ) -> DataFrame:
     """The exact ``auc`` per model, ``split`` and iteration, over the rows with a 0/1 label.
 
     There are as many margins as rows times iterations, so they travel as packed, sorted runs rather than as
-    rows. Runs are cut at quantiles into bands of about one task's size. ``row_count`` is an upper bound on
-    the rows; above one task's size they are scanned twice, so they should be stored.
+    rows. Runs are cut at quantiles into bands of about one task's size, for which ``row_count`` is an upper
+    bound on the rows. Finding quantiles takes a second scan, so rows that need it are stored unless they are.
     """
     inputs = model_inputs(models)
     rows = rows.where(F.col(label).isin(0, 1)).select("split", label, *inputs)
     band_count = math.ceil(row_count / sizing.limit(rows.sparkSession, sizing.ROWS_PER_TASK))
-    probes = []
+    probe_rows = []
     if band_count > 1:
-        probes = rows.sample(min(1.0, _EDGE_PROBES / row_count), seed=0).toArrow().combine_chunks().to_batches()
-
-    def band_edges(model: Model) -> Iterator[np.ndarray]:
-        for probe in chunks(probes):
-            for _, margins in model.staged_margins(encode(probe, inputs), len(probe), first_iteration):
-                yield np.sort(np.quantile(margins, np.arange(1, band_count) / band_count))
-        while True:
-            yield np.empty(0)
+        rows = rows if is_stored else materialize(rows, "evaluation-rows")
+        probe_rows = rows.sample(min(1.0, _PROBES / row_count), seed=0).toArrow().combine_chunks().to_batches()
 
     def to_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            predictors = encode(chunk, inputs)
             parts = chunk.select(["split", label]).to_pandas().groupby(["split", label]).indices
+            with_probes = pa.concat_batches([chunk, *(batch.cast(chunk.schema) for batch in probe_rows)])
+            predictors = encode(with_probes, inputs)
             for model in models:
-                stages = model.staged_margins(predictors, len(chunk), first_iteration)
-                for (iteration, margins), edges in zip(stages, band_edges(model)):
+                for iteration, margins in model.staged_margins(predictors, len(with_probes), first_iteration):
+                    probes = np.sort(margins[len(chunk) :])
                     for (split, outcome), members in parts.items():
-                        runs = _sorted_runs(margins[members], edges)
+                        runs = _sorted_runs(margins[members], probes, band_count)
                         key = zip(("label", *_CURVE_POINT), (np.int32(outcome), model.name, split, np.int32(iteration)))
                         yield pa.record_batch({name: pa.repeat(value, len(runs[BAND])) for name, value in key} | runs)
 

@@ -1,5 +1,7 @@
 """Combining the two logs, and holding out validation rows by position."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,9 @@ def tail_split(order: RowOrder, valid_rows: int | None = None) -> Column:
 def head_split(order: RowOrder) -> Column:
     """'valid' on positions 0 to a fifth of the row count, both included, and 'train' on the others."""
     return F.when(order.before(order.row_count // 5 + 1), "valid").otherwise("train")
+
+
+def combine_with_split(train: DataFrame, test: DataFrame, scheme: Callable[[RowOrder], Column]) -> DataFrame:
+    """Both logs with ``split``: the labelled log divided by ``tail_split`` or ``head_split``, the other 'test'."""
+    train = train.withColumn("split", scheme(RowOrder(train, ["seq"])))
+    return combine_logs(train, test.withColumn("split", F.lit("test")))

@@ -12,7 +12,7 @@ from clickmill.models.store import save_fit
 from clickmill.models.training_data import TrainingData
 from clickmill.operators.features import add_features
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.splits import combine_logs, head_split
+from clickmill.operators.splits import combine_with_split, head_split
 from clickmill.plans.catalogue import BASELINE_PREDICTORS, HOURLY_CLICKS
 from clickmill.plans.presets import BASELINE_SETTINGS
 from clickmill.plans.scoring_job import ScoringRun, score_held_out, take_rows
@@ -26,19 +26,17 @@ log = logging.getLogger(__name__)
 
 def baseline_table(train: DataFrame, test: DataFrame) -> DataFrame:
     """Both logs with ``split`` and the baseline's predictors. The first fifth of the labelled log validates."""
-    train = train.withColumn("split", head_split(RowOrder(train, ["seq"])))
-    clicks = with_calendar(combine_logs(train, test.withColumn("split", F.lit("test")))).drop("click_time")
+    clicks = with_calendar(combine_with_split(train, test, head_split)).drop("click_time")
     rows = add_features(clicks, [HOURLY_CLICKS], RowOrder(clicks, FILE_ORDER), shard_key="ip")
     return rows.select("split", "seq", "click_id", *BASELINE_PREDICTORS, LABEL)
 
 
-def run_baseline(
-    spark: SparkSession, train_path: str, test_path: str, output_dir: str, skip_rows: int = 0, single_file: bool = False
+def score_baseline_logs(
+    train: DataFrame, test: DataFrame, output_dir: str, skip_rows: int = 0, single_file: bool = False
 ) -> ScoringRun:
     """Train on the labelled log after its first ``skip_rows`` rows, and write ``submission.csv`` and a report."""
-    train = take_rows(read_table(spark, train_path, schemas.TRAIN_LOG), start=skip_rows)
-    test = read_table(spark, test_path, schemas.TEST_LOG)
-    rows = materialize(baseline_table(train, test), "baseline-features")
+    spark = train.sparkSession
+    rows = materialize(baseline_table(take_rows(train, start=skip_rows), test), "baseline-features")
     valid = rows.where("split = 'valid'")
     data = TrainingData.prepare(
         rows.where("split = 'train'"), BASELINE_PREDICTORS, (), LABEL, "seq", BASELINE_SETTINGS.bins
@@ -54,6 +52,22 @@ def run_baseline(
     return ScoringRun(scores, report)
 
 
+def score_baseline_tables(
+    spark: SparkSession, train_path: str, test_path: str, output_dir: str, skip_rows: int = 0, single_file: bool = False
+) -> ScoringRun:
+    """Run the baseline on two Parquet logs."""
+    train, test = read_table(spark, train_path, schemas.TRAIN_LOG), read_table(spark, test_path, schemas.TEST_LOG)
+    return score_baseline_logs(train, test, output_dir, skip_rows, single_file)
+
+
+def score_baseline_csv_folders(
+    spark: SparkSession, train_dir: str, test_dir: str, output_dir: str, skip_rows: int = 0, single_file: bool = False
+) -> ScoringRun:
+    """Run the baseline on two folders of headed CSV files."""
+    train, test = load_logs(read_lines(spark, train_dir), read_lines(spark, test_dir), f"{output_dir}/work")
+    return score_baseline_logs(train, test, output_dir, skip_rows, single_file)
+
+
 def hourly_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's table: every click with its split and its address's clicks in that hour of its own log."""
     tables = ClickTables(spark, data_dir)
@@ -63,4 +77,4 @@ def hourly_baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_baseline_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the baseline on the whole labelled log, and return the validation and test scores."""
     paths = map(ClickTables(spark, data_dir).path, ("train_log", "test_log"))
-    return run_baseline(spark, *paths, output_folder(spark, output_dir)).scores
+    return score_baseline_tables(spark, *paths, output_folder(spark, output_dir)).scores

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.narrowing import narrow, type_limit
 from clickmill.functions.statistics import class_weight
-from clickmill.functions.times import with_time_fields
-from clickmill.models.binning import RESERVED_BINS, frequency_rank
+from clickmill.functions.times import epoch_seconds, with_calendar, with_time_fields
+from clickmill.models.binning import learn_vocabulary
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import learn_group_stats
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.splits import combine_logs, tail_split, training_size
+from clickmill.operators.splits import combine_with_split, tail_split, training_size
 from clickmill.plans import catalogue
 from clickmill.schemas import FILE_ORDER, KEY_COLUMNS, LABEL
 from clickmill.session import run_concurrently
@@ -139,6 +139,18 @@ def add_cached_next_click(clicks: DataFrame, folder: str, start: int = 0, length
     return clicks.join(values, list(FILE_ORDER)).withColumn("from_cache", F.lit(from_cache))
 
 
+def combined_click_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return both logs as one table, which leads from a ``row_id`` back to its click, time and split."""
+    clicks = ClickTables(spark, data_dir).clicks()
+    combined = with_calendar(RowOrder(clicks, FILE_ORDER).number(clicks)).select(
+        "row_id",
+        Holdout.of(clicks).split.alias("split"),
+        *(*FILE_ORDER, "click_id", *KEY_COLUMNS, "click_time", LABEL, "hour", "day"),
+        epoch_seconds().alias("epoch_second"),
+    )
+    return write_output(combined, output_dir, "combined_click_log")
+
+
 def click_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every click of both logs with its calendar, group, rate and next-click features."""
     features = add_click_features(ClickTables(spark, data_dir).clicks(), rates=True)
@@ -201,20 +213,8 @@ def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, bins: int = 100
 ) -> DataFrame:
-    """Write and return the bin of every value of the categorical predictors, learned from training rows alone.
-
-    Frequent values get a bin each. The last two bins are for rare values and for those unseen in training.
-    """
+    """Write and return the bin of every value of the categorical predictors, learned from training rows alone."""
     tables = ClickTables(spark, data_dir)
-    train = tables.train_log()
-    train = train.withColumn("trains", tail_split(RowOrder(train, ["seq"])) == "train")
-    clicks = with_time_fields(combine_logs(train, tables.test_log().withColumn("trains", F.lit(False))))
-    counts = (
-        clicks.unpivot("trains", list(catalogue.CATEGORICAL), "feature", "feature_value")
-        .where(F.isnotnull("feature_value"))
-        .groupBy("feature", "feature_value")
-        .agg(F.count_if("trains").alias("train_rows"), F.count_if(~F.col("trains")).alias("other_rows"))
-    )
-    seen_bin = F.least(frequency_rank("train_rows", "feature_value"), F.lit(bins - RESERVED_BINS))
-    vocabulary = counts.withColumn("bin_no", F.when(F.col("train_rows") > 0, seen_bin).otherwise(bins - 1))
+    clicks = with_time_fields(combine_with_split(tables.train_log(), tables.test_log(), tail_split))
+    vocabulary = learn_vocabulary(clicks, catalogue.CATEGORICAL, F.col("split") == "train", bins)
     return write_output(vocabulary, output_dir, "category_vocabulary")

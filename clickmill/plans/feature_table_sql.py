@@ -2,6 +2,12 @@
 
 from clickmill.plans.shared_sql import CLICKS, FEATURES, NUMERIC_PREDICTORS, PLAIN_PREDICTORS, next_gap, stacked
 
+COMBINED_CLICK_LOG = f"""
+WITH {CLICKS}
+SELECT row_id, split, is_test, seq, click_id, ip, app, device, os, channel, click_time, is_attributed, hour, day,
+       second AS epoch_second
+FROM clicks"""
+
 CLICK_FEATURES = f"""
 WITH {FEATURES}
 SELECT row_id, is_test, click_id, ip, app, device, os, channel, is_attributed, hour, day,

@@ -20,7 +20,7 @@ from clickmill.operators.group_stats import (
 )
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import NextGap
-from clickmill.operators.splits import combine_logs, tail_split
+from clickmill.operators.splits import combine_with_split, tail_split
 from clickmill.plans import catalogue
 from clickmill.schemas import FILE_ORDER, KEY_COLUMNS, LABEL
 from clickmill.sources.storage import write_output
@@ -79,10 +79,9 @@ def multi_key_attributed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_safe_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give validation and test clicks the conversion rates of the training split, so that no held-out label leaks."""
     tables = ClickTables(spark, data_dir)
-    train = tables.train_log()
-    train = train.withColumn("split", tail_split(RowOrder(train, ["seq"])))
-    attach = learn_group_stats(train.where("split = 'train'"), catalogue.ATTRIBUTED_RATES)
-    held_out = combine_logs(train.where("split = 'valid'"), tables.test_log().withColumn("split", F.lit("test")))
+    clicks = combine_with_split(tables.train_log(), tables.test_log(), tail_split)
+    attach = learn_group_stats(clicks.where("split = 'train'"), catalogue.ATTRIBUTED_RATES)
+    held_out = clicks.where("split <> 'train'")
     return attach(held_out).select("split", "seq", *[rate.name for rate in catalogue.ATTRIBUTED_RATES])
 
 

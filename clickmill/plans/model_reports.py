@@ -141,3 +141,12 @@ def score_recalibration(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = f"{output_folder(spark, output_dir)}/calibrated_models"
     save_models(spark, models, folder, model_corrections=corrections)
     return spark.read.parquet(ClickTables(spark, folder).path("model_corrections"))
+
+
+def calibrated_test_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every test click each plain model's corrected conversion ``probability``; null without a correction."""
+    tables = ClickTables(spark, data_dir)
+    corrections = broadcast_if_small(score_recalibration(spark, data_dir, output_dir))
+    scored = score(with_calendar(spread(tables.test_log())), load_saved_models(tables, "plain"), ["click_id"])
+    probability = logistic(F.col("intercept") + F.col("slope") * F.col("margin")).alias("probability")
+    return scored.join(corrections, "model_name").select("model_name", "click_id", "score", probability)

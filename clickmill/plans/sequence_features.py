@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.keys import KEY_BUCKETS, composite_key, hash_bucket
 from clickmill.functions.times import epoch_micros, epoch_seconds, from_epoch_seconds
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import SmallIntVariance, WeightedRate
@@ -35,6 +36,18 @@ def coarse_next_click(spark: SparkSession, data_dir: str, stand_in: int | None =
     return features_per_click(ClickTables(spark, data_dir).clicks(), features)
 
 
+def hashed_next_click(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Give every click its exact next-click gap beside the gap that a table of hashed keys would report.
+
+    The two differ only where keys share a bucket, which shows what a fixed-size lookup at serving time costs.
+    """
+    bucket = hash_bucket(composite_key(CLICK_KEY), buckets)
+    clicks = ClickTables(spark, data_dir).clicks().withColumns({"bucket": bucket, "second": epoch_seconds()})
+    gaps = [NextGap("nextclick", ("bucket", *CLICK_KEY), "second"), NextGap("hashed_nextclick", ("bucket",), "second")]
+    rows = add_features(clicks, gaps, RowOrder(clicks, FILE_ORDER), shard_key="bucket")
+    return rows.select(*FILE_ORDER, "bucket", *[gap.name for gap in gaps])
+
+
 def past_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build count, distinct, variance and rate features from earlier clicks only, as live scoring knows them."""
     features = [

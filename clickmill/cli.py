@@ -24,8 +24,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
-    functions = [member for module in modules for member in inspect.getmembers(module, inspect.isfunction)]
-    return {name: job for name, job in functions if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]}
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
 def _setting(text: str) -> tuple[str, object]:

@@ -58,7 +58,8 @@ def staged_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str])
             for model in models:
                 name = pa.repeat(model.name, len(chunk))
                 for iteration, margins in model.staged_margins(predictors, len(chunk)):
-                    yield pa.record_batch([*kept, name, np.full(len(chunk), iteration, np.int32), margins], schema.names)
+                    iterations = np.full(len(chunk), iteration, np.int32)
+                    yield pa.record_batch([*kept, name, iterations, margins], schema.names)
 
     margins = rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(add_margins, schema)
     return margins.withColumn("score", logistic(F.col("margin")))

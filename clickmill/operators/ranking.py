@@ -22,13 +22,9 @@ def _sum_before(column: str, window) -> Column:
     return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def _with_band(counts: DataFrame) -> DataFrame:
-    """Bands are even on a logarithmic scale, so they suit scores of any size; more cores get finer ones."""
-    per_doubling = counts.sparkSession.sparkContext.defaultParallelism
-    score = F.col("score").cast("double")
-    doublings = F.least(F.log2(F.abs(score)), F.lit(1024.0)) + 1075
-    band = F.signum(score).cast("bigint") * F.floor(doublings * per_doubling)
-    return counts.withColumn(BAND, F.when(score == 0, 0).otherwise(band))
+def _with_band(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spark's range partitions serve as bands, so they are even however the scores and groups are distributed."""
+    return counts.repartitionByRange(*by, "score").withColumn(BAND, F.spark_partition_id())
 
 
 def class_counts(label: str) -> list[Column]:
@@ -59,7 +55,7 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The AUC per group, from one row per distinct ``score`` with its ``positives`` and ``negatives``."""
     lower_scores = _sum_before("negatives", Window.partitionBy(BAND, *by).orderBy("score"))
     points = F.col("positives").cast("double") * (lower_scores * 2 + F.col("negatives"))
-    bands = _with_band(counts).withColumn("points", points).groupBy(BAND, *by)
+    bands = _with_band(counts, by).withColumn("points", points).groupBy(BAND, *by)
     return auc_from_bands(bands.agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "points")]), by)
 
 
@@ -76,7 +72,7 @@ def with_counts_above(counts: DataFrame, by: Sequence[str], columns: Sequence[st
 
     The first adds up the rows with a strictly higher score, the second the whole group.
     """
-    counts = checkpoint(_with_band(counts))
+    counts = checkpoint(_with_band(counts, by))
     group = Window.partitionBy(*by).orderBy(F.desc(BAND))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = counts.groupBy(*by, BAND).agg(*[F.sum(name).alias(name) for name in columns])

@@ -1,7 +1,7 @@
 """Scratch space and all-or-nothing output on the cluster's shared file system.
 
-Output is written under ``_staging`` and renamed into place, so a path either holds a whole result or
-does not exist. Nothing is deleted: output that a rerun replaces is kept under ``_replaced``.
+Output is written under ``_staging`` and renamed into place, so a path either holds a whole result or does not
+exist. Output that a rerun replaces is kept under ``_replaced``; only a run's own intermediate data is deleted.
 """
 
 import json
@@ -28,13 +28,17 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_checkpoint_root(spark)}/clickmill-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A new path for intermediate data under ``spark.checkpoint.dir``. It is removed when the application ends."""
+    path = f"{_checkpoint_root(spark)}/clickmill-scratch/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{path}/data"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir``, or a new folder in scratch space if the caller only wants the returned rows."""
-    return output_dir or scratch_path(spark, "output")
+    """``output_dir``, or else a new folder under ``spark.checkpoint.dir`` that outlives the application."""
+    return output_dir or f"{_checkpoint_root(spark)}/clickmill-output/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -43,6 +47,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def discard_checkpoint(rows: DataFrame) -> None:
+    """Free the files behind a result of ``checkpoint`` that nothing will read again."""
+    folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, whose readers can skip columns and row groups."""
     path = scratch_path(rows.sparkSession, purpose)
@@ -116,7 +127,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_output(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish the rows as the table ``name`` in ``output_dir``, or in scratch space without one."""
+    """Publish the rows as the table ``name`` in ``output_dir``, or in a new folder without one."""
     return write_table(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}", partition_by)
 
 

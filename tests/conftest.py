@@ -15,8 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Test queries end long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -40,10 +39,16 @@ def configure(spark):
         spark.conf.unset(name)
 
 
-@pytest.fixture
-def tiny_tasks(configure):
-    """Make a few hundred rows take the routes of a huge log: many blocks, heavy keys and shuffled joins."""
-    configure({ROWS_PER_TASK: 150, MAX_BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session in which a few hundred rows take the routes of a huge log: blocks, heavy keys and shuffled joins."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, 150)
+    session.conf.set(MAX_BROADCAST_ROWS, 10)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,12 +21,29 @@ STATEMENTS = {
 }
 
 
+def run_ahead(request, spark, data_dir):
+    """Start the selected tests' queries a few at a time. On so few rows, each alone would leave most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, small_dir):
+    yield from run_ahead(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, cramped_spark, odd_dir):
+    yield from run_ahead(request, cramped_spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_logs(spark, small_dir, name):
-    assert_same_rows(JOBS[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
+def test_on_ordinary_logs(ordinary_results, small_dir, name):
+    assert_same_rows(ordinary_results[name].result(), run_sql(STATEMENTS[name], small_dir))
 
 
-@pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_by_the_routes_for_huge_logs(spark, odd_dir, name):
-    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir))
+def test_on_odd_rows_by_the_routes_for_huge_logs(odd_results, odd_dir, name):
+    assert_same_rows(odd_results[name].result(), run_sql(STATEMENTS[name], odd_dir))

@@ -14,7 +14,8 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    summary = checkpoint(summary)
+    # A checkpoint keeps the column identities of its source, which can clash when it is joined back to it.
+    summary = checkpoint(summary).toDF(*summary.columns)
     is_small = summary.count() <= sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
     return F.broadcast(summary) if is_small else summary
 

@@ -9,7 +9,8 @@ import bisect
 import itertools
 import json
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,8 +78,7 @@ class RowOrder:
         """Add each row's block number, found by a binary search over the edges."""
         rows = rows.withColumn(BLOCK, F.lit(0))
         for level in reversed(range(len(self._edges).bit_length())):
-            midpoints = _array_literal(self._edges[2**level - 1 :: 2 ** (level + 1)], self._positions.schema)
-            is_beyond = self.position > F.get(midpoints, F.col(BLOCK))
+            is_beyond = ~self._up_to(self._edge_of_block(self._edges[2**level - 1 :: 2 ** (level + 1)]))
             rows = rows.withColumn(BLOCK, F.col(BLOCK) * 2 + F.when(is_beyond, 1).otherwise(0))
         return rows
 
@@ -101,8 +101,8 @@ class RowOrder:
             wanted = F.col(name).between(span.start, span.stop - 1)
         rows = self.with_block(rows).withColumn("_guest", F.lit(0))
         if lags and self._edges:
-            edge = F.get(_array_literal(self._edges, self._positions.schema), F.col(BLOCK))
-            copies = F.when(self.position == edge, F.lit([0, 1])).otherwise(F.lit([0]))
+            matches = [F.col(name) == value for name, value in self._edge_of_block(self._edges).items()]
+            copies = F.when(reduce(and_, matches), F.lit([0, 1])).otherwise(F.lit([0]))
             rows = rows.withColumn("_guest", F.explode(copies)).withColumn(BLOCK, F.col(BLOCK) + F.col("_guest"))
         in_block = Window.partitionBy(BLOCK).orderBy(*self.columns)
         so_far = F.sum(1 - F.col("_guest")).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
@@ -126,6 +126,13 @@ class RowOrder:
             raise ValueError(f"A row range needs a start and a length of 0 or more, not {start} and {length}.")
         return ~self.before(start) if length is None else ~self.before(start) & self.before(start + length)
 
+    def _edge_of_block(self, edges: Sequence[Mapping]) -> dict[str, Column]:
+        """The one of ``edges`` that a row's block number indexes; nulls beyond the last."""
+        return {
+            field.name: F.get(_array_literal([edge[field.name] for edge in edges], field.dataType), F.col(BLOCK))
+            for field in self._positions.schema
+        }
+
     def _up_to(self, position: Mapping) -> Column:
         *leading, last = self.columns
         condition = F.col(last) <= position[last]

@@ -1,10 +1,10 @@
 """Features of where a click lies on its key's timeline, at a resolution of one second.
 
-Clicks of the same key and second get the same values. A heavy key is therefore first folded to one row
-per second, which caps its window at 86,400 rows a day however often it clicks.
+The first key shards the work. A heavy one is folded to a row per stretch of time before any window sees it,
+and the result is joined back, so no task's share grows with how often that key clicks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,21 +13,6 @@ from clickmill.operators.joins import broadcast_if_small, join_on
 from clickmill.operators.skew import by_key_size
 
 
-def _on_timeline(
-    rows: DataFrame, keys: Sequence[str], second: str, compute: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply ``compute``, which sees rows that each stand for ``_clicks`` clicks. The first key shards the work."""
-
-    def per_click(part: DataFrame) -> DataFrame:
-        return compute(part.withColumn("_clicks", F.lit(1))).drop("_clicks")
-
-    def per_second(part: DataFrame) -> DataFrame:
-        seconds = compute(part.groupBy(*keys, second).agg(F.count("*").alias("_clicks"))).drop("_clicks")
-        return join_on(part, broadcast_if_small(seconds), [*keys, second])
-
-    return by_key_size(rows, keys[0], rows.count(), light=per_click, heavy=per_second)
-
-
 def add_range_counts(
     rows: DataFrame, keys: Sequence[str], second: str, ranges: Mapping[str, tuple[int, int]]
 ) -> DataFrame:
@@ -36,13 +21,30 @@ def add_range_counts(
     A row without a time gets nulls and is counted nowhere. Each count is the difference of two running
     totals, so the work is linear; a sliding frame would recount the whole range for every row.
     """
-    timeline = Window.partitionBy(*keys).orderBy(second)
+    reach = max(abs(offset) for bounds in ranges.values() for offset in bounds) + 1
+
+    def counts(clicks: Column, *within: str) -> dict[str, Column]:
+        timeline = Window.partitionBy(*within).orderBy(second)
 
-    def up_to(offset: int) -> Column:
-        return F.zeroifnull(F.sum("_clicks").over(timeline.rangeBetween(Window.unboundedPreceding, offset)))
+        def up_to(offset: int) -> Column:
+            return F.zeroifnull(F.sum(clicks).over(timeline.rangeBetween(Window.unboundedPreceding, offset)))
 
-    counts = {name: up_to(last) - up_to(first - 1) for name, (first, last) in ranges.items()}
-    timed = _on_timeline(rows.where(F.isnotnull(second)), keys, second, lambda part: part.withColumns(counts))
+        return {name: up_to(last) - up_to(first - 1) for name, (first, last) in ranges.items()}
+
+    def tile(offset: int) -> Column:
+        return F.floor((F.col(second) + offset) / (4 * reach))
+
+    def by_tile(part: DataFrame) -> DataFrame:
+        """Each tile of time also gets the seconds within reach of it, so that it can be counted on its own."""
+        seconds = part.groupBy(*keys, second).count()
+        tiles = seconds.withColumn("_tile", F.explode(F.sequence(tile(-reach), tile(reach))))
+        counted = tiles.withColumns(counts(F.col("count"), *keys, "_tile")).where(F.col("_tile") == tile(0))
+        return join_on(part, broadcast_if_small(counted.select(*keys, second, *ranges)), [*keys, second])
+
+    def directly(part: DataFrame) -> DataFrame:
+        return part.withColumns(counts(F.lit(1), *keys))
+
+    timed = by_key_size(rows.where(F.isnotnull(second)), keys[0], rows.count(), light=directly, heavy=by_tile)
     return timed.unionByName(rows.where(F.isnull(second)), allowMissingColumns=True)
 
 
@@ -51,12 +53,21 @@ def add_burst_start(rows: DataFrame, keys: Sequence[str], second: str, max_pause
 
     Rows without a time belong to no burst and are left out.
     """
-    timeline = Window.partitionBy(*keys).orderBy(second)
-    continues = F.col(second) - F.lag(second).over(timeline) <= max_pause
 
-    def compute(part: DataFrame) -> DataFrame:
-        starts = part.withColumn("burst_start", F.when(continues, None).otherwise(F.col(second)))
-        so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
-        return starts.withColumn("burst_start", F.max("burst_start").over(so_far))
+    def with_start(spans: DataFrame, first: str, last: str) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy(first)
+        continues = F.col(first) - F.lag(last).over(timeline) <= max_pause
+        starts = spans.withColumn("burst_start", F.when(continues, None).otherwise(F.col(first)))
+        return starts.withColumn("burst_start", F.max("burst_start").over(timeline))
+
+    def by_cell(part: DataFrame) -> DataFrame:
+        """No pause fits into a cell of time this short, so all its clicks belong to one burst."""
+        part = part.withColumn("_cell", F.floor(F.col(second) / (max_pause + 1)))
+        cells = part.groupBy(*keys, "_cell").agg(F.min(second).alias("_first"), F.max(second).alias("_last"))
+        starts = with_start(cells, "_first", "_last").drop("_first", "_last")
+        return join_on(part, broadcast_if_small(starts), [*keys, "_cell"]).drop("_cell")
+
+    def directly(part: DataFrame) -> DataFrame:
+        return with_start(part, second, second)
 
-    return _on_timeline(rows.where(F.isnotnull(second)), keys, second, compute)
+    return by_key_size(rows.where(F.isnotnull(second)), keys[0], rows.count(), light=directly, heavy=by_cell)

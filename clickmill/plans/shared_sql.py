@@ -48,7 +48,7 @@ clicks AS (
            CASE WHEN is_test THEN 'test' WHEN row_id < n - n // 10 THEN 'train' ELSE 'valid' END AS split,
            CASE WHEN is_test THEN 'test' WHEN row_id <= n // 5 THEN 'valid' ELSE 'train' END AS head_split
     FROM (
-        SELECT *, row_number() OVER (ORDER BY is_test, seq) - 1 AS row_id, count(*) FILTER (NOT is_test) OVER () AS n
+        SELECT *, row_number() OVER (ORDER BY is_test, seq) - 1 AS row_id, (SELECT count(*) FROM train_log) AS n
         FROM (SELECT false AS is_test, * FROM train_log UNION ALL BY NAME SELECT true AS is_test, * FROM test_log)
     )
 )"""

@@ -14,9 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feature plan alone has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Training runs many short Python tasks, each of which would wait on TCP acknowledgements.
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

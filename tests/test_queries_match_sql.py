@@ -9,6 +9,7 @@ import pytest
 from clickmill import plans, streaming
 from clickmill.cli import find_jobs
 from tests.comparison import assert_same_rows, run_sql
+from tests.made_up_tables import write_made_up_tables
 
 JOBS = find_jobs()
 STATEMENTS = {
@@ -47,3 +48,11 @@ def test_on_ordinary_logs(ordinary_results, small_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows_by_the_routes_for_huge_logs(odd_results, odd_dir, name):
     assert_same_rows(odd_results[name].result(), run_sql(STATEMENTS[name], odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("log_column_profile", 12), ("train_test_drift", 7), ("grouping_search", 31), ("feature_overflow_report", 16)],
+)
+def test_reports_with_fixed_rows_keep_them_on_empty_logs(spark, tmp_path, name, rows):
+    assert JOBS[name](spark, write_made_up_tables(tmp_path, train_log=[], test_log=[])).count() == rows

@@ -11,8 +11,9 @@ _DEFAULTS = {ROWS_PER_TASK: 2_000_000, MAX_BROADCAST_ROWS: 1_000_000}
 # Bounds everything that is kept per task while planning: range edges, offsets and heavy keys.
 MAX_TASKS = 65_536
 
-# A task with fewer rows spends more time starting than working.
-_MIN_ROWS_PER_TASK = 10_000
+# A task with fewer rows spends more time starting than working, and more so if it starts Python.
+MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_ARROW_TASK = 60_000
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -20,7 +21,7 @@ def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
-def task_count(spark: SparkSession, rows: int, min_rows_per_task: int = _MIN_ROWS_PER_TASK) -> int:
+def task_count(spark: SparkSession, rows: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
     """Tasks for a stage over ``rows`` rows: enough to keep each small and every core busy."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows_per_task))
     to_stay_small = math.ceil(rows / limit(spark, ROWS_PER_TASK))
@@ -33,3 +34,10 @@ def spread(scan: DataFrame) -> DataFrame:
     if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
+
+
+def rebalance(stretch: DataFrame, row_count: int, min_rows_per_task: int = MIN_ROWS_PER_ARROW_TASK) -> DataFrame:
+    """Like ``spread`` for a stretch of an ordered table, which lies in only a few partitions unless it is long."""
+    spark = stretch.sparkSession
+    tasks = task_count(spark, row_count, min_rows_per_task)
+    return stretch.repartition(tasks) if 2 < tasks <= spark.sparkContext.defaultParallelism else stretch

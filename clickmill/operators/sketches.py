@@ -50,7 +50,7 @@ def heavy_groups(rows: DataFrame, key_sets: Sequence[Sequence[str]], one_in: int
     (candidates,) = hashes.coalesce(_MAX_PARTIAL_SKETCHES).freqItems(names, 1 / (one_in + 1)).collect()
 
     def members(keys: Sequence[str], name: str, found: list[int]) -> DataFrame:
-        chosen = rows.where(row_hash(keys).isin(found))
+        chosen = rows.withColumn("_hash", row_hash(keys)).where(f"_hash IN ({', '.join(map(str, found)) or 'NULL'})")
         return chosen.select(F.lit(name).alias("key_set"), composite_key(keys).alias("group_key"))
 
     counts = reduce(DataFrame.union, map(members, key_sets, names, candidates)).groupBy("key_set", "group_key").count()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import join_on
 from clickmill.sources.keyed_table import KeyedTable
 from clickmill.sources.storage import materialize
 
@@ -15,5 +14,5 @@ def totals_after(table: KeyedTable, changes: DataFrame) -> DataFrame:
     if table.next_version == 0:
         return net
     net = materialize(net, "net-changes")
-    stored = join_on(table.read().select(*net.columns), net.select(*table.keys), table.keys, "left_semi")
+    stored = table.read(among=net.select(*table.keys)).select(*net.columns)
     return stored.unionByName(net).groupBy(*table.keys).agg(*sums)

@@ -11,7 +11,7 @@ from clickmill.operators.group_stats import by_keys
 from clickmill.operators.sizing import spread
 from clickmill.operators.sketches import binned_auc, distinct_sketch, heavy_groups, quantile_edges
 from clickmill.plans import catalogue
-from clickmill.plans.feature_table import Holdout, add_click_features
+from clickmill.plans.feature_table import split_features
 from clickmill.plans.saved_scoring import score_with_plain_models
 from clickmill.schemas import LABEL
 from clickmill.sources.storage import write_output
@@ -52,8 +52,8 @@ def approx_audience_rollup(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_predictor_bins(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """Find the edges that cut each numeric predictor's training values into bins of about equal size."""
-    clicks = ClickTables(spark, data_dir).clicks()
-    return quantile_edges(add_click_features(clicks, span=Holdout.of(clicks).train), catalogue.NUMERIC, bins)
+    rows, _ = split_features(ClickTables(spark, data_dir).clicks(), "train")
+    return quantile_edges(rows, catalogue.NUMERIC, bins)
 
 
 def approx_daily_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports that help to choose features without training a model."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,44 +10,56 @@ from clickmill.functions.statistics import count_where
 from clickmill.operators.correlation import pairwise_correlations
 from clickmill.operators.ranking import auc_from_counts, class_counts
 from clickmill.plans import catalogue
-from clickmill.plans.feature_table import Holdout, add_click_features
-from clickmill.schemas import KEY_COLUMNS, LABEL
+from clickmill.plans.feature_table import add_click_features, split_features
+from clickmill.schemas import CODE_COLUMNS, KEY_COLUMNS, LABEL
 from clickmill.sources.storage import checkpoint
 from clickmill.sources.tables import ClickTables, small_table
 
 
+def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    return [keys for size in range(1, len(columns) + 1) for keys in combinations(columns, size)]
+
+
+def _key_set_id(keys: Sequence[str]) -> int:
+    return sum(2 ** KEY_COLUMNS.index(key) for key in keys)
+
+
+def _group_sizes(cells: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Roll counted cells up to every key set, and count the groups of each size, which becomes their ``score``."""
+    columns = max(key_sets, key=len)
+    key_set_id = sum((1 - F.grouping(key)) * _key_set_id([key]) for key in columns)
+    class_sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    groups = cells.groupingSets(key_sets, *columns)
+    groups = groups.agg(key_set_id.alias("id"), F.sum("size").alias("score"), *class_sums)
+    return groups.groupBy("id", "score").agg(F.count("*").alias("groups"), *class_sums)
+
+
 def grouping_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each of the 31 combinations of the five keys as a count feature, and measure its AUC."""
-    key_sets = [keys for size in range(1, len(KEY_COLUMNS) + 1) for keys in combinations(KEY_COLUMNS, size)]
-    class_sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-    finest = ClickTables(spark, data_dir).clicks().groupBy(*KEY_COLUMNS)
-    finest = finest.agg(F.count("*").alias("size"), *class_counts(LABEL))
-    groups = finest.groupingSets(key_sets, *KEY_COLUMNS)
-    groups = groups.agg(F.grouping_id().alias("left_out"), F.sum("size").alias("score"), *class_sums)
-    sizes = checkpoint(groups.groupBy("left_out", "score").agg(F.count("*").alias("groups"), *class_sums))
-
-    def left_out(keys: tuple[str, ...]) -> int:
-        return sum(2**bit for bit, name in enumerate(reversed(KEY_COLUMNS)) if name not in keys)
-
-    names = [("_".join(keys), left_out(keys)) for keys in key_sets]
-    named = small_table(spark, names, {"key_set": "string", "left_out": "bigint"}).join(sizes, "left_out", "left")
-    shapes = named.groupBy("key_set", "left_out").agg(
+    clicks, key_sets = ClickTables(spark, data_dir).clicks(), _subsets(KEY_COLUMNS)
+    counts = [F.count("*").alias("size"), *class_counts(LABEL)]
+    # Combinations without the address roll up from far fewer cells than those with it.
+    with_ip = _group_sizes(clicks.groupBy(*KEY_COLUMNS).agg(*counts), [keys for keys in key_sets if "ip" in keys])
+    without_ip = _group_sizes(clicks.groupBy(*CODE_COLUMNS).agg(*counts), _subsets(CODE_COLUMNS))
+    sizes = checkpoint(with_ip.unionByName(without_ip))
+
+    names = [("_".join(keys), _key_set_id(keys)) for keys in key_sets]
+    named = small_table(spark, names, {"key_set": "string", "id": "int"}).join(sizes, "id", "left")
+    shapes = named.groupBy("key_set", "id").agg(
         F.zeroifnull(F.sum("groups")).alias("group_count"),
         count_where(F.col("score") == 1, "groups").alias("single_groups"),
         F.max("score").alias("largest_group"),
     )
-    auc = auc_from_counts(sizes, ["left_out"]).select("left_out", "auc")
-    return shapes.join(auc, "left_out", "left").drop("left_out")
+    auc = auc_from_counts(sizes, ["id"]).select("id", "auc")
+    return shapes.join(auc, "id", "left").drop("id")
 
 
 def predictor_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engineered feature's AUC on its own, per split. Near 0.5 is useless; far above the rest is a leak."""
-    clicks, by = ClickTables(spark, data_dir).clicks(), ["feature", "split"]
-    holdout = Holdout.of(clicks)
-    names = [*catalogue.NUMERIC, *(rate.name for rate in catalogue.ATTRIBUTED_RATES)]
-    features = add_click_features(clicks, rates=True, span=holdout.labelled).where(F.isnotnull(LABEL))
+    by, names = ["feature", "split"], [*catalogue.NUMERIC, *(rate.name for rate in catalogue.ATTRIBUTED_RATES)]
+    features, _ = split_features(ClickTables(spark, data_dir).clicks(), "train", "valid", rates=True)
     # Single precision keeps rounding noise from breaking ties.
-    features = features.select(holdout.split.alias("split"), LABEL, *[F.col(name).cast("float") for name in names])
+    features = features.where(F.isnotnull(LABEL)).withColumns({name: F.col(name).cast("float") for name in names})
     values = features.unpivot(["split", LABEL], names, "feature", "score").groupBy(*by, "score")
     counts = checkpoint(values.agg(F.count("*").alias("size"), *class_counts(LABEL)))
     sizes = counts.groupBy(*by).agg(

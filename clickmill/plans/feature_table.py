@@ -79,10 +79,9 @@ class Holdout:
         training = training_size(labelled, valid_rows)
         return cls(range(training), range(training, labelled), range(labelled, total))
 
-    @property
-    def labelled(self) -> range:
-        """The 'train' and 'valid' rows together."""
-        return range(self.valid.stop)
+    def span(self, *splits: str) -> range:
+        """The ``row_id`` range of one split, or of adjoining ones."""
+        return range(getattr(self, splits[0]).start, getattr(self, splits[-1]).stop)
 
     @property
     def split(self) -> Column:
@@ -92,8 +91,8 @@ class Holdout:
 
     def rows(self, features: DataFrame, *splits: str) -> DataFrame:
         """The rows of adjoining splits, chosen by a range of ``row_id`` that reaches the scan."""
-        first, last = getattr(self, splits[0]), getattr(self, splits[-1])
-        return features.where(F.col("row_id").between(first.start, last.stop - 1)).withColumn("split", self.split)
+        span = self.span(*splits)
+        return features.where(F.col("row_id").between(span.start, span.stop - 1)).withColumn("split", self.split)
 
     @property
     def sizes(self) -> dict[str, int]:
@@ -101,6 +100,13 @@ class Holdout:
         return {"train": len(self.train), "valid": len(self.valid), "test": len(self.test)}
 
 
+def split_features(clicks: DataFrame, *splits: str, rates: bool = False) -> tuple[DataFrame, int]:
+    """The features of the rows in some adjoining splits, with ``split``, and the number of those rows."""
+    holdout = Holdout.of(clicks)
+    span = holdout.span(*splits)
+    return add_click_features(clicks, rates, span=span).withColumn("split", holdout.split), len(span)
+
+
 class NextClickCache:
     """The saved ``nextclick`` of one input and row range, in a folder that many runs may share.
 

@@ -14,10 +14,10 @@ from clickmill.models.store import save_models, split_counts
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.ranking import roc_auc, score_counts, with_counts_above
-from clickmill.operators.sizing import spread
-from clickmill.operators.splits import tail_split
+from clickmill.operators.sizing import MIN_ROWS_PER_TASK, rebalance, spread
+from clickmill.operators.splits import training_size
 from clickmill.plans.catalogue import POSITIVE_WEIGHT
-from clickmill.plans.feature_table import Holdout, add_click_features
+from clickmill.plans.feature_table import split_features
 from clickmill.plans.saved_scoring import load_saved_models, score_with_plain_models
 from clickmill.schemas import LABEL
 from clickmill.sources.storage import output_folder
@@ -29,16 +29,16 @@ SEGMENTS = ("app", "channel", "device", "hour")
 def _validation_clicks(tables: ClickTables) -> DataFrame:
     """The labelled validation rows, with the predictors of plain models."""
     train = tables.train_log()
-    rows = with_calendar(spread(train)).withColumn("split", tail_split(RowOrder(train, ["seq"])))
-    return rows.where((F.col("split") == "valid") & F.isnotnull(LABEL))
+    order = RowOrder(train, ["seq"])
+    training = training_size(order.row_count)
+    valid = train.where(order.between(training) & F.isnotnull(LABEL)).withColumn("split", F.lit("valid"))
+    return with_calendar(rebalance(valid, order.row_count - training, MIN_ROWS_PER_TASK))
 
 
 def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's exact AUC on the training and validation splits."""
     tables = ClickTables(spark, data_dir)
-    clicks = tables.clicks()
-    holdout = Holdout.of(clicks)
-    rows = add_click_features(clicks, span=holdout.labelled).withColumn("split", holdout.split)
+    rows, _ = split_features(tables.clicks(), "train", "valid")
     scored = score(rows.where(F.isnotnull(LABEL)), load_saved_models(tables), ["split", LABEL])
     return roc_auc(scored, ["model_name", "split"], "margin", LABEL)
 
@@ -46,23 +46,19 @@ def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-feature models' training and validation AUC after each of their stored trees."""
     tables = ClickTables(spark, data_dir)
-    clicks = tables.clicks()
-    holdout = Holdout.of(clicks)
-    rows = add_click_features(clicks, span=holdout.labelled).withColumn("split", holdout.split)
-    curves = auc_curves(rows, load_saved_models(tables, "full"), LABEL, len(holdout.labelled))
+    rows, row_count = split_features(tables.clicks(), "train", "valid")
+    curves = auc_curves(rows, load_saved_models(tables, "full"), LABEL, row_count)
     return curves.select("model_name", "split", "iteration", "auc")
 
 
 def early_stopping_rounds(spark: SparkSession, data_dir: str, patiences: Sequence[int] = (10, 20, 30)) -> DataFrame:
     """Where early stopping on validation AUC would end each saved model, and its best iteration, per patience."""
     tables = ClickTables(spark, data_dir)
-    clicks, models = tables.clicks(), load_saved_models(tables)
-    holdout = Holdout.of(clicks)
-    rows = add_click_features(clicks, span=holdout.valid).withColumn("split", holdout.split)
+    rows, row_count = split_features(tables.clicks(), "valid")
+    curves = auc_curves(rebalance(rows, row_count), load_saved_models(tables), LABEL, row_count)
     iterations = tables.model_nodes().join(tables.saved_models(), "model_name", "left_semi")
     iterations = iterations.select("model_name", F.col("tree_no").alias("iteration")).distinct()
-    curves = iterations.join(auc_curves(rows, models, LABEL, len(holdout.valid)), ["model_name", "iteration"], "left")
-    return early_stopping(curves, ["model_name"], patiences)
+    return early_stopping(iterations.join(curves, ["model_name", "iteration"], "left"), ["model_name"], patiences)
 
 
 def custom_metric_history(spark: SparkSession, data_dir: str, metrics: Mapping[str, Metric] | None = None) -> DataFrame:
@@ -81,9 +77,8 @@ def split_importance(spark: SparkSession, data_dir: str, top: int = 100) -> Data
 def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each predictor moves the full-feature models' margins on the test clicks."""
     tables = ClickTables(spark, data_dir)
-    clicks = tables.clicks()
-    rows = add_click_features(clicks, span=Holdout.of(clicks).test)
-    return mean_contributions(rows, load_saved_models(tables, "full"))
+    rows, row_count = split_features(tables.clicks(), "test")
+    return mean_contributions(rebalance(rows, row_count), load_saved_models(tables, "full"))
 
 
 def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:

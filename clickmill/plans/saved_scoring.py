@@ -11,9 +11,9 @@ from clickmill.functions.times import with_calendar
 from clickmill.models.scoring import score
 from clickmill.models.store import load_models
 from clickmill.models.trees import Model
-from clickmill.operators.sizing import spread
+from clickmill.operators.sizing import rebalance, spread
 from clickmill.plans import catalogue
-from clickmill.plans.feature_table import Holdout, add_click_features
+from clickmill.plans.feature_table import split_features
 from clickmill.schemas import LABEL
 from clickmill.session import run_concurrently
 from clickmill.sources.score_files import read_score_file, write_score_file
@@ -40,8 +40,8 @@ def score_with_plain_models(tables: ClickTables, keep: Sequence[str] = ()) -> Da
 def saved_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write by model, and return, every saved model's margin and score for every test click."""
     tables = ClickTables(spark, data_dir)
-    clicks = tables.clicks()
-    scores = score(add_click_features(clicks, span=Holdout.of(clicks).test), load_saved_models(tables), ["click_id"])
+    rows, row_count = split_features(tables.clicks(), "test")
+    scores = score(rebalance(rows, row_count), load_saved_models(tables), ["click_id"])
     scores = scores.select("model_name", "click_id", "margin", "score")
     return write_output(scores, output_dir, "scores", partition_by=["model_name"])
 

@@ -4,13 +4,15 @@ All that a batch needs from the past is each key's *open click*: its latest one,
 click, together with the number of clicks that the key has had.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.times import epoch_seconds
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Total
-from clickmill.operators.joins import broadcast_if_small, join_on
+from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import NO_NEXT_CLICK, Earlier, NextRow
 from clickmill.plans.catalogue import CLICK_KEY, GAPS, RUNNING_COUNTS
@@ -37,9 +39,8 @@ class OpenClicks:
         The open clicks of the batch's addresses are put ahead of it, each weighing as much as its key's past.
         """
         rows = batch.select(self.position, *CLICK_KEY, epoch_seconds().alias("second"), F.lit(1).alias("clicks"))
-        past = self.table.read(before=batch_no)
-        if self.table.next_version > 0:
-            past = join_on(past, broadcast_if_small(batch.select("ip").distinct()), ["ip"], "left_semi")
+        addresses = broadcast_if_small(batch.select("ip").distinct()) if self.table.next_version else None
+        past = self.table.read(before=batch_no, among=addresses)
         rows = materialize(past.unionByName(rows, allowMissingColumns=True), "sequence-input")
         features = [
             *(Earlier(f"{count.name}_now", count.keys, "clicks", Total) for count in RUNNING_COUNTS),
@@ -96,25 +97,26 @@ class SequenceStore:
         return self.features.upserted(batch_no).select("row_id", outcome.alias("outcome"), *_COUNTS, *GAPS)
 
     def _with_shifts(self, changes: DataFrame, batch_no: int, new_ids: range, last_gap: int | None) -> DataFrame:
-        """Pass each new gap on to the following row, and keep the rows that are new or now differ."""
-        own_values = F.struct(*_COUNTS, "nextclick")
-        shift_from = [(F.col("row_id") + 1).alias("row_id"), F.struct(F.col("nextclick").alias("gap")).alias("shift")]
-        patches = changes.select("row_id", own_values.alias("own")).join(changes.select(*shift_from), "row_id", "full")
-
-        closed = changes.where(F.col("row_id") < new_ids.start)
-        affected = closed.select(F.explode(F.array("row_id", F.col("row_id") + 1)).alias("row_id"))
-        stored = self.features.read(before=batch_no).join(broadcast_if_small(affected), "row_id", "left_semi")
-        stored = stored.select("row_id", own_values.alias("old_own"), F.col("nextclick_shift").alias("old_shift"))
-
-        unpatched_shift = F.when(F.col("row_id") == new_ids.start, F.lit(last_gap)).otherwise(F.col("old_shift"))
-        rows = patches.where(F.col("row_id") < new_ids.stop).join(stored, "row_id", "left")
-        rows = rows.withColumns(
-            {
-                "own": F.coalesce("own", "old_own"),
-                "nextclick_shift": F.when(F.isnull("shift"), unpatched_shift).otherwise(F.col("shift.gap")),
-            }
-        )
-        return rows.where("NOT (own <=> old_own AND nextclick_shift <=> old_shift)").select("*", "own.*")
+        """Pass each new gap on to the following row, and keep the rows that are new or now differ.
+
+        A row's new values, its predecessor's new gap and what is stored for it meet in one grouping.
+        """
+        row_id = F.col("row_id")
+        affected = changes.where(row_id < new_ids.start).select(F.explode(F.array(row_id, row_id + 1)).alias("row_id"))
+        stored = self.features.read(before=batch_no, among=affected)
+        parts = [
+            changes.selectExpr("row_id", *_COUNTS, "nextclick AS new_gap", "true AS has_new_gap"),
+            changes.selectExpr("row_id + 1 AS row_id", "nextclick AS new_shift", "true AS has_new_shift"),
+            stored.withColumnsRenamed({"nextclick": "old_gap", "nextclick_shift": "old_shift"}),
+        ]
+        parts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+        rows = parts.groupBy("row_id").agg(*[F.max(name).alias(name) for name in parts.columns if name != "row_id"])
+
+        kept_shift = F.when(row_id == new_ids.start, F.lit(last_gap)).otherwise(F.col("old_shift"))
+        gap = F.when(F.col("has_new_gap"), F.col("new_gap")).otherwise(F.col("old_gap"))
+        shift = F.when(F.col("has_new_shift"), F.col("new_shift")).otherwise(kept_shift)
+        is_same = (row_id < new_ids.start) & gap.eqNullSafe(F.col("old_gap")) & shift.eqNullSafe(F.col("old_shift"))
+        return rows.where((row_id < new_ids.stop) & ~is_same).withColumns({"nextclick": gap, "nextclick_shift": shift})
 
 
 def append_next_click(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

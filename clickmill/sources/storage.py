@@ -47,11 +47,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def discard_checkpoint(rows: DataFrame) -> None:
-    """Free the files behind a result of ``checkpoint`` that nothing will read again."""
-    folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    file_system, location = _locate(rows.sparkSession, folder)
-    file_system.delete(location, True)
+class RollingCheckpoint:
+    """The checkpoints of an iterative job. Each one frees its predecessor, so that they do not pile up."""
+
+    def __init__(self):
+        self._latest_folder = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint the rows. What the previous call returned cannot be read afterwards."""
+        stored = checkpoint(rows)
+        if self._latest_folder:
+            file_system, location = _locate(rows.sparkSession, self._latest_folder)
+            file_system.delete(location, True)
+        self._latest_folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return stored
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Applying models to batch or streaming rows.
 
-Trees are walked with NumPy on Arrow chunks. As one SQL ``CASE`` expression, an ensemble of ordinary size
-is too large for the JVM to compile well, and a long one too large to plan.
+Trees are walked with NumPy on Arrow chunks. As a SQL ``CASE`` expression, even a few dozen trees run at half
+that speed, and the plan grows with every node.
 """
 
 from collections import defaultdict

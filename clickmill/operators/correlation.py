@@ -1,7 +1,8 @@
 """Pearson correlations of many columns in one pass, each pair over the rows where both have a value."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +17,51 @@ _MOMENTS = ("products", *(f"{moment}_{side}" for side in "ab" for moment in _SID
 _PAIR = ("feature_a", "feature_b")
 
 
+class _Moments(NamedTuple):
+    """Of some columns over rows in which all have a value. ``products`` are centred on the means."""
+
+    rows: int
+    means: np.ndarray
+    products: np.ndarray
+    least: np.ndarray
+    greatest: np.ndarray
+
+    @classmethod
+    def of(cls, columns: np.ndarray) -> "_Moments":
+        means = columns.mean(axis=1)
+        centred = columns - means[:, None]
+        return cls(columns.shape[1], means, centred @ centred.T, columns.min(axis=1), columns.max(axis=1))
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        rows, shift = self.rows + other.rows, other.means - self.means
+        products = self.products + other.products + np.outer(shift, shift) * (self.rows * other.rows / rows)
+        extremes = np.minimum(self.least, other.least), np.maximum(self.greatest, other.greatest)
+        return _Moments(rows, self.means + shift * (other.rows / rows), products, *extremes)
+
+
+def _by_present_columns(chunk: pa.RecordBatch) -> Iterator[tuple[tuple[str, ...], np.ndarray]]:
+    """The chunk's rows grouped by which columns have a value: those columns' names and values."""
+    values = np.stack([as_floats(column) for column in chunk.columns])
+    present = ~np.isnan(values)
+    packed = np.ascontiguousarray(np.packbits(present, axis=0).T)
+    _, examples, patterns = np.unique(packed.view(f"S{packed.shape[1]}"), return_index=True, return_inverse=True)
+    for pattern, example in enumerate(examples):
+        columns = present[:, example]
+        yield tuple(compress(chunk.schema.names, columns)), values[np.ix_(columns, patterns.ravel() == pattern)]
+
+
 def _pair_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Centred moments of every pair, once per chunk and pattern of missing values."""
+    """A partition's moments of every pair, once per pattern of missing values."""
+    totals = {}
     for chunk in chunks(batches):
-        names = np.array(chunk.schema.names)
-        values = np.stack([as_floats(column) for column in chunk.columns])
-        present = ~np.isnan(values)
-        packed = np.ascontiguousarray(np.packbits(present, axis=0).T)
-        _, examples, patterns = np.unique(packed.view(f"S{packed.shape[1]}"), return_index=True, return_inverse=True)
-        for pattern, example in enumerate(examples):
-            columns = np.flatnonzero(present[:, example])
-            block = values[columns].compress(patterns.ravel() == pattern, axis=1)
-            means = block.mean(axis=1)
-            centred = block - means[:, None]
-            products = centred @ centred.T
-            a, b = np.triu_indices(len(columns), 1)
-            sides = [means, products.diagonal(), block.min(axis=1), block.max(axis=1)]
-            moments = [products[a, b], *(moment[side] for side in (a, b) for moment in sides)]
-            pair = [pa.array(names[columns[side]], pa.string()) for side in (a, b)]
-            yield pa.record_batch([*pair, np.full(len(a), block.shape[1]), *moments], [*_PAIR, "rows", *_MOMENTS])
+        for names, columns in _by_present_columns(chunk):
+            moments = _Moments.of(columns)
+            totals[names] = totals[names].merge(moments) if names in totals else moments
+    for names, (rows, means, products, least, greatest) in totals.items():
+        a, b = np.triu_indices(len(names), 1)
+        pair = [pa.array(names, pa.string()).take(side) for side in (a, b)]
+        sides = [moment[side] for side in (a, b) for moment in (means, products.diagonal(), least, greatest)]
+        yield pa.record_batch([*pair, np.full(len(a), rows), products[a, b], *sides], [*_PAIR, "rows", *_MOMENTS])
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

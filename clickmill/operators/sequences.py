@@ -107,7 +107,7 @@ class PreviousRow(NextRow):
 
 @dataclass(frozen=True)
 class NextGap(NextRow):
-    """The next row's value minus the row's own; null if either is null.
+    """The next row's integer value minus the row's own; null if either is null.
 
     ``stand_in`` replaces the next value on a group's last row. None leaves that gap null.
     """
@@ -115,6 +115,8 @@ class NextGap(NextRow):
     stand_in: int | None = NO_NEXT_CLICK
 
     def over(self, value, window, carried=()):
+        if not carried:
+            return F.lead(value.cast("bigint"), 1, self.stand_in).over(window) - value
         last_resort = self._boxed(F.lit(self.stand_in).cast("bigint"))
         return F.coalesce(super().over(value, window, carried), last_resort)["value"] - value
 

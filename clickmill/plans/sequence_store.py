@@ -14,7 +14,7 @@ from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Total
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.sequences import NO_NEXT_CLICK, Earlier, NextRow
+from clickmill.operators.sequences import NO_NEXT_CLICK, Earlier, EarlierMax, NextRow
 from clickmill.plans.catalogue import CLICK_KEY, GAPS, RUNNING_COUNTS
 from clickmill.schemas import CLICK
 from clickmill.sources.keyed_table import KeyedTable
@@ -37,19 +37,24 @@ class OpenClicks:
         """The features of the batch's clicks, and those of the open clicks that it closes.
 
         The open clicks of the batch's addresses are put ahead of it, each weighing as much as its key's past.
+        A click that belongs ahead of them would change counts that are already stored, and is an error.
         """
         rows = batch.select(self.position, *CLICK_KEY, epoch_seconds().alias("second"), F.lit(1).alias("clicks"))
         addresses = broadcast_if_small(batch.select("ip").distinct()) if self.table.next_version else None
         past = self.table.read(before=batch_no, among=addresses)
         rows = materialize(past.unionByName(rows, allowMissingColumns=True), "sequence-input")
+        rows = rows.withColumn("is_new", F.isnull(_COUNTS[0]))
         features = [
             *(Earlier(f"{count.name}_now", count.keys, "clicks", Total) for count in RUNNING_COUNTS),
             Earlier("clicks_before", CLICK_KEY, "clicks", Total),
             NextRow("following", CLICK_KEY, "second"),
+            EarlierMax("follows_new", ("ip",), "is_new"),
         ]
         rows = add_features(rows, features, RowOrder(rows, [self.position]), shard_key="ip")
-        is_new, is_open = F.isnull(_COUNTS[0]), F.isnull("following")
-        changes = rows.where(is_new | ~is_open).select(
+        is_open = F.isnull("following")
+        out_of_order = F.raise_error(f"Batch {batch_no} has a click that lies before a stored one of its address.")
+        changes = rows.where(F.when(F.col("is_new"), True).when(F.col("follows_new"), out_of_order).otherwise(~is_open))
+        changes = changes.select(
             self.position,
             *CLICK_KEY,
             "second",

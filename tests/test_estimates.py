@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from clickmill.operators.ranking import roc_auc
-from clickmill.operators.sketches import binned_auc
+from clickmill.operators.sketches import binned_auc, heavy_groups
 from clickmill.plans import estimates, shared_sql
 from clickmill.plans.catalogue import DISTINCT_COUNTS, NUMERIC
 from tests.comparison import run_sql
@@ -93,3 +93,8 @@ def test_exactly_the_heavy_keys_are_reported(spark, data_dir):
         )
     ]
     assert sorted(estimates.approx_heavy_click_keys(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_a_barely_heavy_key_is_found_behind_any_number_of_rare_ones(spark):
+    rows = spark.range(0, 20_000, numPartitions=3).selectExpr("IF(id < 399, -1 - id DIV 200, id) AS k")
+    assert heavy_groups(rows, [["k"]], one_in=100).collect() == [("k", "-1", 200)]

@@ -9,7 +9,7 @@ from clickmill.plans import backfill, log_updates
 from clickmill.plans.backfill_sql import DAILY_FEATURE_BACKFILL
 from clickmill.plans.feature_table_sql import CLICK_FEATURES
 from clickmill.plans.log_updates_sql import MERGE_LOG_UPDATES, REFRESH_GROUP_STATS
-from clickmill.plans.sequence_store import SequenceStore
+from clickmill.plans.sequence_store import OpenClicks, SequenceStore
 from clickmill.sources.tables import ClickTables, read_if_written
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stop_before_publishing
@@ -46,6 +46,13 @@ def test_appended_batches_give_the_features_of_the_whole_log(spark, tables, tmp_
     assert_same_rows(store.features.read(), run_sql(CLICK_FEATURES, tables.folder).select(list(store.features.schema)))
 
 
+def test_a_batch_from_the_past_is_refused(spark, tables, tmp_path):
+    open_clicks, train = OpenClicks(spark, str(tmp_path), "seq"), tables.train_log()
+    open_clicks.advance(open_clicks.changes(train.where("seq >= 2000"), 0), 0)
+    with pytest.raises(Exception, match="lies before a stored one"):
+        open_clicks.changes(train.where("seq < 2000"), 1)
+
+
 def test_a_backfill_resumes_and_redoes_single_dates(spark, tables, tmp_path):
     clicks, path, day = tables.clicks(), str(tmp_path), date(2023, 3, 31)
     with stop_before_publishing(f"_finished/{day}"):

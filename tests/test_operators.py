@@ -153,3 +153,9 @@ def test_correlation_is_precise_far_from_zero_and_null_without_variation(spark):
     result = {row[0] + row[1]: tuple(row[2:]) for row in pairwise_correlations(table, "abcd").collect()}
     assert result.pop("ab") == (50, pytest.approx(-1, abs=1e-9))
     assert result == {"ac": (40, None), "bc": (40, None), "ad": (0, None), "bd": (0, None), "cd": (0, None)}
+
+
+def test_correlation_merges_the_chunks_of_a_large_partition(spark):
+    rows = spark.range(0, 600_000, numPartitions=2).selectExpr("id AS a", "IF(id % 7 = 0, NULL, id % 200000) AS b")
+    expected = rows.agg(F.count("b"), F.corr("a", "b")).first()
+    assert pairwise_correlations(rows, ["a", "b"]).first()[2:] == pytest.approx(expected, rel=1e-12)

@@ -12,7 +12,7 @@ from clickmill.operators.sequences import Earlier
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
 from clickmill.plans.feature_table import add_click_features
 from clickmill.plans.scoring_job import take_rows
-from clickmill.plans.sequence_features import coarse_running_counts
+from clickmill.plans.sequence_features import coarse_running_counts, past_only_features
 from clickmill.sources.tables import ClickTables
 
 
@@ -67,3 +67,14 @@ def test_a_row_range_and_a_projection_reach_the_scan(spark, small_dir):
     assert "LessThanOrEqual(seq," in plan
     assert "ReadSchema: struct<seq:bigint,app:int>" in plan
     assert "Exchange" not in plan
+
+
+def test_results_are_recomputed_alike_after_all_executor_storage_is_lost(cramped_spark, odd_dir):
+    features = past_only_features(cramped_spark, odd_dir)
+    before = sorted(features.collect())
+
+    environment = cramped_spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in cramped_spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(features.collect()) == before

@@ -142,3 +142,13 @@ def test_a_stopped_commit_leaves_the_old_version_and_can_be_redone(spark, tmp_pa
     assert table.read().collect() == [(1, "old")]
     table.commit(1, small_table(spark, [(1, "new")], PAIRS))
     assert table.read().collect() == [(1, "new")]
+
+
+def test_a_rolling_checkpoint_keeps_only_its_latest_state(spark):
+    rolling, start = storage.RollingCheckpoint(), storage.checkpoint(spark.range(3))
+    folder = spark.sparkContext.getCheckpointDir()
+    others, rows = set(storage.list_names(spark, folder)), start
+    for _ in range(3):
+        rows = rolling.advance(rows.withColumn("id", F.col("id") + 1))
+    assert len(set(storage.list_names(spark, folder)) - others) == 1
+    assert sorted(row.id for row in start.union(rows).collect()) == [0, 1, 2, 3, 4, 5]

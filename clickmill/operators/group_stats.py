@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.statistics import variance_from_sums, weighted_rate
-from clickmill.operators.joins import broadcast_if_small, join_on
+from clickmill.operators.joins import group_lookup
 from clickmill.schemas import LABEL
 from clickmill.session import run_concurrently
 
@@ -148,17 +149,12 @@ def learn_group_stats(source: DataFrame, stats: Iterable[GroupStat]) -> Callable
     """
     groups = by_keys(stats)
 
-    def summarise(keys):
-        return broadcast_if_small(source.groupBy(*keys).agg(*[stat.column() for stat in groups[keys]]))
+    def summarise(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        summary = source.groupBy(*keys).agg(F.count("*").alias("_size"), *[stat.column() for stat in groups[keys]])
+        return group_lookup(summary, keys, "_size")
 
-    summaries = run_concurrently(source.sparkSession, summarise, groups)
-
-    def attach(rows: DataFrame) -> DataFrame:
-        for keys, summary in zip(groups, summaries):
-            rows = join_on(rows, summary, keys)
-        return rows
-
-    return attach
+    lookups = run_concurrently(source.sparkSession, summarise, groups)
+    return lambda rows: reduce(DataFrame.transform, lookups, rows)
 
 
 def add_group_stats(rows: DataFrame, stats: Iterable[GroupStat]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins in which null is a key like any other, and broadcasts that are checked first."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,19 @@ from clickmill.operators import sizing
 from clickmill.sources.storage import checkpoint
 
 
+def _measured(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """The summary, computed once, and whether it is within the broadcast limit."""
+    # A checkpoint keeps the column identities of its source, which can clash when it is joined back to it.
+    summary = checkpoint(summary).toDF(*summary.columns)
+    return summary, summary.count() <= sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute a summary once and count it. It is marked for broadcast only within the row limit.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    # A checkpoint keeps the column identities of its source, which can clash when it is joined back to it.
-    summary = checkpoint(summary).toDF(*summary.columns)
-    is_small = summary.count() <= sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
+    summary, is_small = _measured(summary)
     return F.broadcast(summary) if is_small else summary
 
 
@@ -25,3 +30,27 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def group_lookup(summary: DataFrame, keys: Sequence[str], size: str) -> Callable[[DataFrame], DataFrame]:
+    """Compute a summary with one row per group, and return a function that attaches it to any rows.
+
+    A small summary is broadcast. Of a large one, only the biggest groups by the column ``size`` are. Their rows
+    are salted, so that they pass evenly through the shuffle join that serves all other groups.
+    """
+    summary, is_small = _measured(summary)
+    if is_small:
+        return lambda rows: join_on(rows, F.broadcast(summary.drop(size)), keys)
+    values = F.struct(*[name for name in summary.columns if name not in (*keys, size)])
+    # Fewer than n groups can each hold more than an n-th of the rows, which bounds the broadcast.
+    most_hot = min(sizing.MAX_TASKS, sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS))
+    ((row_count,),) = summary.agg(F.sum(size)).collect()
+    hot = F.broadcast(summary.where(F.col(size) * most_hot > row_count).select(*keys, values.alias("_hot")))
+    others = summary.select(*keys, F.lit(-1).alias("_salt"), values.alias("_values"))
+
+    def attach(rows: DataFrame) -> DataFrame:
+        salt = F.when(F.isnull("_hot"), -1).otherwise(F.spark_partition_id())
+        joined = join_on(join_on(rows, hot, keys).withColumn("_salt", salt), others, [*keys, "_salt"])
+        return joined.withColumn("_values", F.coalesce("_hot", "_values")).select(*rows.columns, "_values.*")
+
+    return attach

@@ -54,11 +54,19 @@ def test_blocks_stay_even_when_positions_are_not(spark, configure):
     assert largest_task(RowOrder(rows, ["seq"]).number(rows)) < 3000
 
 
-def test_summaries_are_broadcast_only_within_the_limit(spark, configure):
+def test_summaries_are_broadcast_whole_only_within_the_limit(spark, configure):
     configure({MAX_BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
     rows = spark.range(100).selectExpr("id % 10 AS few", "id % 11 AS many")
-    assert "Broadcast" in plan_of(add_group_stats(rows, [Count("size", ["few"])]))
-    assert "Broadcast" not in plan_of(add_group_stats(rows, [Count("size", ["many"])]))
+    assert "SortMergeJoin" not in plan_of(add_group_stats(rows, [Count("size", ["few"])]))
+    assert "SortMergeJoin" in plan_of(add_group_stats(rows, [Count("size", ["many"])]))
+
+
+def test_a_hot_group_is_spread_over_a_shuffle_join_without_adaptive_execution(spark, configure):
+    configure({MAX_BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(0, 30_000, numPartitions=40).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    counted = add_group_stats(rows, [Count("group_size", ["key"])])
+    assert dict(counted.groupBy("group_size").count().collect()) == {10_000: 10_000, 1: 20_000}
+    assert largest_task(counted) < 6000
 
 
 def test_a_row_range_and_a_projection_reach_the_scan(spark, small_dir):

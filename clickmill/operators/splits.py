@@ -39,3 +39,8 @@ def combine_with_split(train: DataFrame, test: DataFrame, scheme: Callable[[RowO
     """Both logs with ``split``: the labelled log divided by ``tail_split`` or ``head_split``, the other 'test'."""
     train = train.withColumn("split", scheme(RowOrder(train, ["seq"])))
     return combine_logs(train, test.withColumn("split", F.lit("test")))
+
+
+def fold_starts(row_count: int, folds: int) -> list[int]:
+    """The positions at which equal, consecutive folds begin, followed by the end of the last."""
+    return [-(-fold * row_count // folds) for fold in range(folds + 1)]

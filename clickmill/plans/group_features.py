@@ -1,6 +1,7 @@
 """Further per-click group statistics, mostly over keys where a few groups hold most of the log."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,17 @@ from clickmill.operators.group_stats import (
     Mean,
     SmallIntVariance,
     Variance,
+    WeightedRate,
+    add_group_stats,
     attributed_rate,
     learn_group_stats,
 )
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import NextGap
-from clickmill.operators.splits import combine_with_split, tail_split
+from clickmill.operators.splits import combine_with_split, fold_starts, tail_split, training_size
 from clickmill.plans import catalogue
 from clickmill.schemas import FILE_ORDER, KEY_COLUMNS, LABEL
+from clickmill.session import run_concurrently
 from clickmill.sources.storage import write_output
 from clickmill.sources.tables import ClickTables
 
@@ -85,6 +89,30 @@ def holdout_safe_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(held_out).select("split", "seq", *[rate.name for rate in catalogue.ATTRIBUTED_RATES])
 
 
+def out_of_fold_rates(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Give training clicks the conversion rates of the other training folds, so that a model may learn from them.
+
+    Together with ``holdout_safe_rates`` this covers every click. Folds are stretches of the file rather than
+    random draws, which keeps a burst of near-identical clicks from vouching for itself.
+    """
+    train = ClickTables(spark, data_dir).train_log()
+    order = RowOrder(train, ["seq"]).measure()
+    ends = fold_starts(training_size(order.row_count), folds)[1:]
+    *inner_ends, is_training = run_concurrently(spark, order.before, ends)
+    rows = train.where(is_training).withColumn("fold", sum(((~before).cast("int") for before in inner_ends), F.lit(0)))
+    without_each_fold = {
+        rate.name: [
+            WeightedRate(f"{rate.name}_{fold}", rate.keys, f"CASE WHEN fold <> {fold} THEN {LABEL} END")
+            for fold in range(folds)
+        ]
+        for rate in catalogue.ATTRIBUTED_RATES
+    }
+    own_rates = [
+        F.get(F.array(*[rate.name for rate in rates]), "fold").alias(name) for name, rates in without_each_fold.items()
+    ]
+    return add_group_stats(rows, chain(*without_each_fold.values())).select("seq", "fold", *own_rates)
+
+
 def attributed_rate_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return lookup tables of the conversion rate of every address, app, device, system and channel."""
     clicks, labelled = ClickTables(spark, data_dir).clicks(), F.col("labelled")

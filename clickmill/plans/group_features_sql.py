@@ -1,6 +1,12 @@
 """The further group statistics in DuckDB SQL."""
 
-from clickmill.plans.shared_sql import CLICKS, GROUP_RATE, KEYS, LABEL_COUNTS, rate_over, stacked
+from clickmill.plans.shared_sql import CLICKS, GROUP_RATE, KEYS, LABEL_COUNTS, rate, rate_over, stacked
+
+
+def _outside_fold(aggregate: str, key: str) -> str:
+    whole, own = (f"{aggregate}(is_attributed) OVER (PARTITION BY {keys})" for keys in (key, f"{key}, fold"))
+    return f"({whole} - coalesce({own}, 0))"
+
 
 COARSE_GROUP_COUNTS = f"""
 WITH {CLICKS}
@@ -42,6 +48,15 @@ SELECT * FROM (
     FROM (SELECT * REPLACE (CASE WHEN split = 'train' THEN is_attributed END AS is_attributed) FROM clicks)
 ) WHERE split <> 'train'"""
 
+_OUT_OF_FOLD = ", ".join(
+    f"{rate(_outside_fold('sum', key), _outside_fold('count', key))} AS {key}_attributed_rate" for key in KEYS
+)
+
+OUT_OF_FOLD_RATES = f"""
+WITH {CLICKS}, training AS (SELECT * FROM clicks WHERE split = 'train')
+SELECT seq, fold, {_OUT_OF_FOLD}
+FROM (SELECT *, (5 * row_id // (SELECT count(*) FROM training))::INT AS fold FROM training)"""
+
 ATTRIBUTED_RATE_TABLES = f"""
 WITH {CLICKS}
 SELECT key_name, key_value, count(*) AS clicks, {LABEL_COUNTS},

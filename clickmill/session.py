@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,5 +38,5 @@ def run_concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable
     if len(items) <= 1:
         return [job(item) for item in items]
     with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_JOBS)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

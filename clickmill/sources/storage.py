@@ -10,10 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The scratch folders made so far in the innermost ``temporary_scratch`` block; None outside any.
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,9 +37,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (folders := _temporary_folders.get()) is not None:
+        folders.append(path)
     return f"{path}/data"
 
 
+def _remove_scratch(spark: SparkSession, folders: Sequence[str]) -> None:
+    for folder in folders:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def _recording_scratch() -> Iterator[list[str]]:
+    folders = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield folders
+    finally:
+        _temporary_folders.reset(token)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes as soon as it ends, so it must write out whatever it keeps."""
+    with _recording_scratch() as folders:
+        try:
+            yield
+        finally:
+            _remove_scratch(spark, folders)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or else a new folder under ``spark.checkpoint.dir`` that outlives the application."""
     return output_dir or f"{_checkpoint_root(spark)}/clickmill-output/{uuid.uuid4().hex}"

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators import sizing
-from clickmill.sources.storage import checkpoint
+from clickmill.sources.storage import compute_once
 
 
-def _measured(summary: DataFrame) -> tuple[DataFrame, bool]:
-    """The summary, computed once, and whether it is within the broadcast limit."""
+def measured(summary: DataFrame, stored_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """The summary, computed once, and whether it is within the broadcast limit.
+
+    ``stored_rows`` is its number of rows, if it is already stored and counted.
+    """
     # A checkpoint keeps the column identities of its source, which can clash when it is joined back to it.
-    summary = checkpoint(summary).toDF(*summary.columns)
-    return summary, summary.count() <= sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
+    summary = (compute_once(summary) if stored_rows is None else summary).toDF(*summary.columns)
+    row_count = summary.count() if stored_rows is None else stored_rows
+    return summary, row_count <= sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    summary, is_small = _measured(summary)
+    summary, is_small = measured(summary)
     return F.broadcast(summary) if is_small else summary
 
 
@@ -32,18 +36,20 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def group_lookup(summary: DataFrame, keys: Sequence[str], size: str) -> Callable[[DataFrame], DataFrame]:
+def group_lookup(
+    summary: DataFrame, keys: Sequence[str], size: str, stored_rows: int | None = None
+) -> Callable[[DataFrame], DataFrame]:
     """Compute a summary with one row per group, and return a function that attaches it to any rows.
 
     A small summary is broadcast. Of a large one, only the biggest groups by the column ``size`` are. Their rows
     are salted, so that they pass evenly through the shuffle join that serves all other groups.
     """
-    summary, is_small = _measured(summary)
+    summary, is_small = measured(summary, stored_rows)
     if is_small:
         return lambda rows: join_on(rows, F.broadcast(summary.drop(size)), keys)
     values = F.struct(*[name for name in summary.columns if name not in (*keys, size)])
     # Fewer than n groups can each hold more than an n-th of the rows, which bounds the broadcast.
-    most_hot = min(sizing.MAX_TASKS, sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS))
+    most_hot = sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
     ((row_count,),) = summary.agg(F.sum(size)).collect()
     hot = F.broadcast(summary.where(F.col(size) * most_hot > row_count).select(*keys, values.alias("_hot")))
     others = summary.select(*keys, F.lit(-1).alias("_salt"), values.alias("_values"))

@@ -1,13 +1,13 @@
 """Reusing costly results between runs without ever serving those of other input."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.keys import row_hash
-from clickmill.sources.storage import is_complete, write_table
+from clickmill.sources.storage import is_complete, read_json, write_json, write_table
 
 
 def digest(*parts: object) -> str:
@@ -15,14 +15,29 @@ def digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
 
 
+def content_totals(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that change with the content of the columns, whatever the row order. The first is the row count."""
+    hashed = row_hash(columns)
+    # The sum keeps 16 bits of each hash so that it cannot overflow; it notices pairs that cancel in the XOR.
+    return [F.count("*"), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 48))]
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A name for the table's content, whatever its files and row order. It costs one scan and no shuffle of rows."""
-    hashes = rows.select(row_hash(rows.columns).alias("hash"))
-    # The sum keeps 16 bits of each hash so that it cannot overflow; it notices pairs that cancel in the XOR.
-    (totals,) = hashes.agg(F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 48))).collect()
+    (totals,) = rows.agg(*content_totals(rows.columns)).collect()
     return digest(rows.dtypes, tuple(totals))
 
 
+def claim_input(spark: SparkSession, folder: str, role: str, input_id: str) -> None:
+    """Record which input plays a role in a folder's stored state, or raise if another input already does."""
+    path = f"{folder}/_inputs/{role}.json"
+    recorded = read_json(spark, path)
+    if recorded is None:
+        write_json(spark, input_id, path)
+    elif recorded != input_id:
+        raise ValueError(f"{folder} was built from another {role}. Give this input a folder of its own.")
+
+
 def load_or_compute(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
     """The table at ``path``, computed and saved first unless a whole one is there, and whether it was."""
     if is_complete(spark, path):

@@ -80,22 +80,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class RollingCheckpoint:
-    """The checkpoints of an iterative job. Each one frees its predecessor, so that they do not pile up."""
-
-    def __init__(self):
-        self._latest_folder = None
-
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Checkpoint the rows. What the previous call returned cannot be read afterwards."""
-        stored = checkpoint(rows)
-        if self._latest_folder:
-            file_system, location = _locate(rows.sparkSession, self._latest_folder)
-            file_system.delete(location, True)
-        self._latest_folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        return stored
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, whose readers can skip columns and row groups."""
     path = scratch_path(rows.sparkSession, purpose)
@@ -103,6 +87,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def compute_once(rows: DataFrame) -> DataFrame:
+    """A checkpoint, or inside ``temporary_scratch`` a scratch table, which unlike a checkpoint can be removed again."""
+    return checkpoint(rows) if _temporary_folders.get() is None else materialize(rows, "summary")
+
+
+class RollingTable:
+    """The stored states of an iterative job. Each one frees its predecessor, so that they do not pile up."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows. What the previous call returned cannot be read afterwards."""
+        with _recording_scratch() as folders:
+            stored = materialize(rows, "state")
+        self.close()
+        self._folders = folders
+        return stored
+
+    def close(self) -> None:
+        """Free the latest state."""
+        _remove_scratch(self._spark, self._folders)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -127,6 +135,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How far below its file system's root lies the folder that holds whatever a folder, file or glob path names."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    while not (file_system.isDirectory(location) or location.isRoot()):
+        location = location.getParent()
+    return location.depth()
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, target)
     file_system.mkdirs(location.getParent())

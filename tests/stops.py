@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Stopping a job at a chosen write, as a crash would, and seeing what a job leaves behind."""
 
 from contextlib import contextmanager
 from unittest import mock
@@ -20,3 +20,9 @@ def stop_before_publishing(target: str):
 
     with mock.patch.object(storage, "_move", move_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def scratch_entries(spark) -> set[str]:
+    """The names of all scratch tables and checkpoints that exist."""
+    folders = f"{storage._checkpoint_root(spark)}/clickmill-scratch", spark.sparkContext.getCheckpointDir()
+    return {name for folder in folders for name in storage.list_names(spark, folder)}

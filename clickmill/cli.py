@@ -48,6 +48,8 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> dict:
         fileno=arguments.fileno,
         trial=arguments.trial,
         single_file=arguments.single_file,
+        compact_features=arguments.compact_features,
+        training_curve=not arguments.no_training_curve,
         boosting=replace(presets.MAIN_SETTINGS, **dict(arguments.set)),
     )
     job = scoring_job.score_csv_folders if arguments.csv else scoring_job.score_tables
@@ -76,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--train", required=True, help="the labelled log")
     logs.add_argument("--test", required=True, help="the log to score")
     logs.add_argument("--output", required=True, help="folder for the score file, the report and reusable stages")
-    logs.add_argument("--csv", action="store_true", help="the logs are headed CSV files or folders, not Parquet")
+    logs.add_argument("--csv", action="store_true", help="the logs are headed CSV files, folders or globs")
     logs.add_argument("--start", type=int, default=0, help="leading rows of the labelled log to skip")
     logs.add_argument("--single-file", action="store_true", help="write the scores as one file, by one task")
 
@@ -85,6 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--valid-rows", type=int, help="how many of them validate (default: a tenth)")
     score.add_argument("--fileno", type=int, default=0, help="N in the name of the score file, sub_itN.csv")
     score.add_argument("--trial", action="store_true", help="use the head of each log and write nothing")
+    score.add_argument("--compact-features", action="store_true", help="train on the features in their compact types")
+    score.add_argument("--no-training-curve", action="store_true", help="report the validation AUC curve only")
     score.add_argument("--set", help="override a model setting, e.g. learning_rate=0.1", **overrides)
     score.set_defaults(action=_score)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import broadcast_if_small
+from clickmill.operators.ranking import with_counts_above
 
 # Of a categorical predictor's bins, one is for rare values and one for values that training never saw.
 _RESERVED_BINS = 2
@@ -73,19 +74,20 @@ class Bins:
 def learn_bins(rows: DataFrame, predictors: Sequence[str], categorical: Sequence[str], bins: int) -> dict[str, Bins]:
     """At most ``bins`` bins per predictor: the most frequent categories, or ranges with about equally many rows.
 
-    One task ranks each predictor's distinct values, so pass a bounded number of rows.
+    Every row counts. Values are tallied exactly, and the tallies are ranked range by range, never in one task.
     """
     values = rows.select(*[F.col(name).cast("double") for name in predictors]).unpivot([], None, "feature", "value")
     counts = values.where(~F.isnan("value") & F.isnotnull("value")).groupBy("feature", "value").count()
-    counts = counts.repartition(min(len(predictors), rows.sparkSession.sparkContext.defaultParallelism), "feature")
-    ascending = Window.partitionBy("feature").orderBy("value")
-    feature = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far, total = F.sum("count").over(ascending), F.sum("count").over(feature)
+    is_category, value = F.col("feature").isin(list(categorical)), F.col("value")
+    score = F.struct(F.when(is_category, F.col("count")), F.when(is_category, -value).otherwise(value))
+    ranked = with_counts_above(counts.withColumns({"score": score, "one": F.lit(1)}), ["feature"], ["count", "one"])
+
+    total = F.col("count_total")
+    so_far = total - F.col("count_above")
     fills_a_bin = F.floor(so_far * bins / total) > F.floor((so_far - F.col("count")) * bins / total)
-    is_edge = (so_far < total) & (fills_a_bin | (F.count("*").over(feature) <= bins))
-    is_frequent = _frequency_rank("count", "value") < bins - _RESERVED_BINS
-    is_point = F.when(F.col("feature").isin(list(categorical)), is_frequent).otherwise(is_edge)
+    is_edge = (so_far < total) & (fills_a_bin | (F.col("one_total") <= bins))
+    is_frequent = F.col("one_above") < bins - _RESERVED_BINS
     points = defaultdict(list)
-    for row in counts.withColumn("is_point", is_point).where("is_point").collect():
+    for row in ranked.where(F.when(is_category, is_frequent).otherwise(is_edge)).select("feature", "value").collect():
         points[row.feature].append(row.value)
     return {name: Bins(tuple(sorted(points[name])), name in categorical) for name in predictors}

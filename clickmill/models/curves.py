@@ -1,7 +1,9 @@
 """Learning curves: a metric after every boosting iteration, and where early stopping ends them."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +17,25 @@ from clickmill.models.trees import Model
 from clickmill.operators import sizing
 from clickmill.operators.batches import chunks
 from clickmill.operators.ranking import BAND, auc_from_bands
-from clickmill.sources.storage import materialize
+from clickmill.session import freeing_shuffles
+from clickmill.sources.storage import RollingTable, materialize, temporary_scratch
+from clickmill.sources.tables import small_table
 
 _CURVE_POINT = ("model_name", "split", "iteration")
-_BAND_KEY = "model_name string, split string, iteration int, band bigint"
+_CURVE = {"model_name": "string", "split": "string", "iteration": "int"}
+_CURVE |= {"positives": "bigint", "negatives": "bigint", "auc": "double"}
+_RUN_KEY = ("model", "split", "iteration")
+_BAND_KEY = "model int, split string, iteration int, band bigint"
+
+# Iterations whose margins share one shuffle.
+ROUNDS_PER_SHUFFLE = 64
+
+# Rows whose margins are merged into runs before any is sent.
+_RUN_ROWS = 524_288
 
 # Rows whose margins place the bands. They affect the balance of tasks, never a result.
-_PROBES = 20_000
+_PROBES_PER_BAND = 16
+_MIN_PROBES, _MAX_PROBES = 20_000, 1_000_000
 
 
 def _quantiles_of(values: np.ndarray, probes: np.ndarray) -> np.ndarray:
@@ -59,11 +73,55 @@ def _rank_band(key: tuple, runs: pa.Table) -> pa.Table:
     at_or_above = np.append(positives[order][::-1].cumsum(dtype=np.int64)[::-1], 0)
     sides = (positive_margins[order].searchsorted(negative_margins, side) for side in ("left", "right"))
     points = sum(float(np.dot(at_or_above[places].astype(np.float64), negatives)) for places in sides)
-    band = {name: pa.repeat(value, 1) for name, value in zip((*_CURVE_POINT, BAND), key)}
+    band = {name: pa.repeat(value, 1) for name, value in zip((*_RUN_KEY, BAND), key)}
     totals = {"positives": at_or_above[:1], "negatives": [int(negatives.sum())], "points": [points]}
     return pa.table(band | totals)
 
 
+def _staged_margins(
+    chunk: pa.RecordBatch, models: Sequence[Model], first_iteration: float = -math.inf
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each model's index, iteration and margins, going on from those in the chunk's ``_margin_<index>``."""
+    predictors = encode(chunk, model_inputs(models))
+    for index, model in enumerate(models):
+        start = chunk[f"_margin_{index}"].to_numpy()
+        for iteration, margins in model.staged_margins(predictors, len(chunk), first_iteration, start):
+            yield index, iteration, margins
+
+
+def _with_margins_after(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            latest = {f"_margin_{index}": margins for index, _, margins in _staged_margins(chunk, models)}
+            yield pa.record_batch(dict(zip(chunk.schema.names, chunk.columns)) | latest)
+
+    return rows.mapInArrow(advance, rows.schema)
+
+
+def _stretch_auc(
+    rows: DataFrame, models: Sequence[Model], label: str, first_iteration: int, band_count: int, probe_share: float
+) -> DataFrame:
+    probes = {}
+    for sample in rows.sample(probe_share, seed=0).toArrow().combine_chunks().to_batches() if band_count > 1 else ():
+        for index, iteration, margins in _staged_margins(sample, models, first_iteration):
+            probes[index, iteration] = np.sort(margins)[::_PROBES_PER_BAND].copy()
+
+    def to_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _RUN_ROWS):
+            parts = chunk.select(["split", label]).to_pandas().groupby(["split", label]).indices
+            for index, iteration, margins in _staged_margins(chunk, models, first_iteration):
+                for (split, outcome), members in parts.items():
+                    runs = _sorted_runs(margins[members], probes.get((index, iteration), ()), band_count)
+                    key = zip(("label", *_RUN_KEY), (np.int32(outcome), np.int32(index), split, np.int32(iteration)))
+                    yield pa.record_batch({name: pa.repeat(value, len(runs[BAND])) for name, value in key} | runs)
+
+    runs = rows.mapInArrow(to_runs, f"label int, {_BAND_KEY}, margins array<double>, counts array<int>")
+    bands = runs.groupBy(*_RUN_KEY, BAND).applyInArrow(
+        _rank_band, f"{_BAND_KEY}, positives bigint, negatives bigint, points double"
+    )
+    return auc_from_bands(bands, _RUN_KEY)
+
+
 def auc_curves(
     rows: DataFrame,
     models: Sequence[Model],
@@ -71,39 +129,31 @@ def auc_curves(
     row_count: int,
     first_iteration: float = -math.inf,
     is_stored: bool = False,
+    rounds_per_shuffle: int = ROUNDS_PER_SHUFFLE,
 ) -> DataFrame:
     """The exact ``auc`` per model, ``split`` and iteration, over the rows with a 0/1 label.
 
-    There are as many margins as rows times iterations, so they travel as packed, sorted runs rather than as
-    rows. Runs are cut at quantiles into bands of about one task's size, for which ``row_count`` is an upper
-    bound on the rows. Finding quantiles takes a second scan, so rows that need it are stored unless they are.
+    There are as many margins as rows times iterations. They are therefore ranked a stretch of iterations at a time,
+    each going on from the stored margins of the last, and travel as packed, sorted runs rather than as rows. Runs are
+    cut at quantiles into bands of about one task's size, for which ``row_count`` is an upper bound on the rows.
+    Rows that must be scanned more than once are stored first, unless they are.
     """
-    inputs = model_inputs(models)
-    rows = rows.where(F.col(label).isin(0, 1)).select("split", label, *inputs)
-    band_count = math.ceil(row_count / sizing.limit(rows.sparkSession, sizing.ROWS_PER_TASK))
-    probe_rows = []
-    if band_count > 1:
-        rows = rows if is_stored else materialize(rows, "evaluation-rows")
-        probe_rows = rows.sample(min(1.0, _PROBES / row_count), seed=0).toArrow().combine_chunks().to_batches()
-
-    def to_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            parts = chunk.select(["split", label]).to_pandas().groupby(["split", label]).indices
-            with_probes = pa.concat_batches([chunk, *(batch.cast(chunk.schema) for batch in probe_rows)])
-            predictors = encode(with_probes, inputs)
-            for model in models:
-                for iteration, margins in model.staged_margins(predictors, len(with_probes), first_iteration):
-                    probes = np.sort(margins[len(chunk) :])
-                    for (split, outcome), members in parts.items():
-                        runs = _sorted_runs(margins[members], probes, band_count)
-                        key = zip(("label", *_CURVE_POINT), (np.int32(outcome), model.name, split, np.int32(iteration)))
-                        yield pa.record_batch({name: pa.repeat(value, len(runs[BAND])) for name, value in key} | runs)
-
-    runs = rows.mapInArrow(to_runs, f"label int, {_BAND_KEY}, margins array<double>, counts array<int>")
-    bands = runs.groupBy(*_CURVE_POINT, BAND).applyInArrow(
-        _rank_band, f"{_BAND_KEY}, positives bigint, negatives bigint, points double"
-    )
-    return auc_from_bands(bands, _CURVE_POINT)
+    spark, points = rows.sparkSession, []
+    rows = rows.where(F.col(label).isin(0, 1)).select("split", label, *model_inputs(models))
+    rows = rows.withColumns({f"_margin_{index}": F.lit(0.0) for index in range(len(models))})
+    iterations = sorted({number for model in models for number in model.trees if number >= first_iteration})
+    band_count = math.ceil(row_count / sizing.limit(spark, sizing.ROWS_PER_TASK))
+    probe_share = min(1.0, min(max(_MIN_PROBES, _PROBES_PER_BAND * band_count), _MAX_PROBES) / max(row_count, 1))
+    with temporary_scratch(spark), freeing_shuffles(spark), closing(RollingTable(spark)) as state:
+        if not is_stored and (band_count > 1 or len(iterations) > rounds_per_shuffle):
+            rows = materialize(rows, "evaluation-rows")
+        done = -math.inf
+        for stretch in itertools.batched(iterations, rounds_per_shuffle):
+            current, done = [model.stretch(done, stretch[-1]) for model in models], stretch[-1]
+            points += _stretch_auc(rows, current, label, stretch[0], band_count, probe_share).collect()
+            if done < iterations[-1]:
+                rows = state.advance(_with_margins_after(rows, current))
+    return small_table(spark, [(models[index].name, *point) for index, *point in points], _CURVE)
 
 
 class Prediction(NamedTuple):
@@ -136,9 +186,15 @@ def brier(prediction: Prediction) -> Column:
     return F.avg(error * error)
 
 
-def metric_curves(rows: DataFrame, models: Sequence[Model], label: str, metrics: Mapping[str, Metric]) -> DataFrame:
-    """``metric_value`` per model, ``split``, iteration and named ``metric``, over the labelled rows."""
-    staged = staged_scores(rows.where(F.isnotnull(label)), models, ["split", label])
+# The losses that a fit can stop on by name.
+LOSSES: Mapping[str, Metric] = {"log_loss": log_loss(), "brier": brier}
+
+
+def metric_curves(
+    rows: DataFrame, models: Sequence[Model], label: str, metrics: Mapping[str, Metric], first: float = -math.inf
+) -> DataFrame:
+    """``metric_value`` per model, ``split``, iteration from ``first`` and named ``metric``, over the labelled rows."""
+    staged = staged_scores(rows.where(F.isnotnull(label)), models, ["split", label], first)
     prediction = Prediction(F.col(label), F.col("score"), F.col("margin"))
     values = F.map_from_arrays(
         F.lit(list(metrics)), F.array(*[metric(prediction).cast("double") for metric in metrics.values()])

@@ -4,6 +4,7 @@ Trees are walked with NumPy on Arrow chunks. As a SQL ``CASE`` expression, even
 that speed, and the plan grows with every node.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -48,8 +49,8 @@ def score(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> Data
     return margins.withColumn("score", logistic(F.col("margin")))
 
 
-def staged_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """Like ``score``, with a row for each ``iteration`` of all stored trees. Aggregate it before any shuffle."""
+def staged_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], first: float = -math.inf) -> DataFrame:
+    """Like ``score``, with a row for each stored ``iteration`` from ``first`` on. Aggregate it before any shuffle."""
     inputs, schema = model_inputs(models), _extended(rows, keep, "model_name string, iteration int, margin double")
 
     def add_margins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,7 @@ def staged_scores(rows: DataFrame, models: Sequence[Model], keep: Sequence[str])
             predictors, kept = encode(chunk, inputs), [chunk[name] for name in keep]
             for model in models:
                 name = pa.repeat(model.name, len(chunk))
-                for iteration, margins in model.staged_margins(predictors, len(chunk)):
+                for iteration, margins in model.staged_margins(predictors, len(chunk), first):
                     iterations = np.full(len(chunk), iteration, np.int32)
                     yield pa.record_batch([*kept, name, iterations, margins], schema.names)
 

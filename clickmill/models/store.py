@@ -76,11 +76,11 @@ def save_models(spark: SparkSession, models: Sequence[Model], folder: str, **ext
 
 
 def save_fit(spark: SparkSession, fitted: Fit, folder: str) -> None:
-    """Like ``save_models`` for a fitted model, with its predictors and validation curve in ``fit.json``."""
+    """Like ``save_models`` for a fitted model, with its predictors and validation curves in ``fit.json``."""
     with publishing(spark, folder) as staged:
         _write_tables(spark, [fitted.model], staged, {})
-        details = {"predictors": fitted.model.predictors, "valid_auc": list(fitted.valid_auc.values())}
-        write_json(spark, details, f"{staged}/fit.json")
+        curves = {"valid_auc": list(fitted.valid_auc.values()), "valid_loss": list(fitted.valid_loss.values())}
+        write_json(spark, {"predictors": fitted.model.predictors, **curves}, f"{staged}/fit.json")
 
 
 def load_fit(spark: SparkSession, folder: str) -> Fit | None:
@@ -89,7 +89,7 @@ def load_fit(spark: SparkSession, folder: str) -> Fit | None:
     if details is None:
         return None
     (model,) = load_models(tables.saved_models(), tables.model_nodes(), {}, details["predictors"])
-    return Fit(model, dict(enumerate(details["valid_auc"], 1)))
+    return Fit(model, *(dict(enumerate(details.get(curve, ()), 1)) for curve in ("valid_auc", "valid_loss")))
 
 
 def load_or_fit(spark: SparkSession, folder: str, train: Callable[[], Fit]) -> tuple[Fit, bool]:

@@ -89,7 +89,11 @@ class Model:
 
     def in_use(self) -> "Model":
         """The model without the trees that scoring leaves out."""
-        return replace(self, trees={number: tree for number, tree in self.trees.items() if number <= self.use_rounds})
+        return self.stretch(-math.inf, self.use_rounds)
+
+    def stretch(self, after: float, last: float) -> "Model":
+        """The model with only the trees after one iteration and up to another."""
+        return replace(self, trees={number: tree for number, tree in self.trees.items() if after < number <= last})
 
     def inputs(self) -> list[str]:
         """The predictors that some split needs."""
@@ -101,10 +105,10 @@ class Model:
         return {name: column for name, column in predictors.items() if name in self.predictors}
 
     def staged_margins(
-        self, predictors: Mapping[str, Coded], rows: int, first: float = -math.inf
+        self, predictors: Mapping[str, Coded], rows: int, first: float = -math.inf, start: np.ndarray | float = 0.0
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each iteration from ``first`` on, with the rows' margins after it."""
-        predictors, margins = self.own(predictors), np.zeros(rows)
+        """Each iteration from ``first`` on, with the rows' margins after it, beginning at ``start``."""
+        predictors, margins = self.own(predictors), np.zeros(rows) + start
         for number, tree in self.trees.items():
             margins = margins + tree_output(tree, predictors, rows)
             if number >= first:

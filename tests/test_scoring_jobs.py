@@ -2,15 +2,17 @@
 
 import json
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import cli
+from clickmill.models.binning import learn_vocabulary
 from clickmill.operators.ranking import roc_auc
-from clickmill.plans import baseline_job, presets, scoring_job
+from clickmill.plans import baseline_job, catalogue, presets, scoring_job
 from clickmill.plans.ingest_sql import INGEST_TEST_CSV, INGEST_TRAIN_CSV
-from clickmill.plans.mllib_job import mllib_boosted_scores
+from clickmill.plans.mllib_job import mllib_boosted_scores, mllib_input
 from clickmill.plans.saved_scoring import load_saved_models
 from clickmill.sources.score_files import read_score_file
 from clickmill.sources.tables import ClickTables
@@ -47,6 +49,9 @@ def test_the_main_job_ranks_held_out_clicks_and_reports_its_run(spark, medium_di
     assert dict(sizes.collect()) == {"valid": 6000, "test": 12_000}
     assert validation_auc(scores) == pytest.approx(report["valid_auc"]) and report["valid_auc"] > 0.8
     assert len(model.trees) == report["best_iteration"] + 30 == scores.first().best_iteration + 30
+    curves = report["learning_curves"]
+    assert len(curves["train_auc"]) == len(curves["valid_auc"]) == len(model.trees)
+    assert curves["train_auc"][-1] > max(curves["valid_auc"]) == report["valid_auc"]
     assert report["feature_maxima"]["x2"] == 24 and "app" in report["splits_per_predictor"]
     assert_file_holds_test_scores(spark, tmp_path / "sub_it0.csv", scores)
 
@@ -135,3 +140,22 @@ def test_mllib_trees_score_every_held_out_click(spark, medium_dir):
     scores = mllib_boosted_scores(spark, medium_dir)
     assert scores.where("score BETWEEN 0 AND 1").count() == 18_000
     assert validation_auc(scores) > 0.75
+
+
+def test_mllib_tells_a_missing_gap_from_any_real_one(spark):
+    rows = spark.range(3).withColumns(dict.fromkeys(catalogue.PREDICTORS, F.lit(0)) | {"is_attributed": F.lit(0)})
+    rows = rows.withColumn("nextclick", F.lit([None, -10_000 * 365 * 86_400, -1])[F.col("id")])
+    vocabulary = learn_vocabulary(rows, catalogue.CATEGORICAL, F.lit(True), 100)
+    missing, far_back, just_back = mllib_input(rows, vocabulary, presets.MAIN_SETTINGS).orderBy("id").collect()
+    assert missing.nextclick < far_back.nextclick < just_back.nextclick == -1
+
+
+def test_a_model_on_compact_features_sees_their_wrapped_values(spark, tmp_path):
+    # Address 1 reaches 257 channels, which the compact type wraps to 1. The other address reaches 2.
+    train = [{"seq": n, "ip": n % 2, "channel": n % (257 if n % 2 else 4), "is_attributed": n % 2} for n in range(600)]
+    data_dir = write_made_up_tables(tmp_path, train_log=train, test_log=[])
+    with mock.patch.object(scoring_job, "fit", wraps=scoring_job.fit) as fit:
+        for compact in (False, True):
+            options = replace(SHORT, compact_features=compact, training_curve=False)
+            scoring_job.click_scoring_job(spark, data_dir, f"{tmp_path}/out", options)
+    assert [call.args[0].bins["x0"].points for call in fit.call_args_list] == [(2,), (1,)]

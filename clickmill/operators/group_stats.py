@@ -1,8 +1,10 @@
 """Statistics of a row's whole group. Null keys form a group of their own, and null values are skipped."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.statistics import variance_from_sums, weighted_rate
 from clickmill.operators.joins import group_lookup
 from clickmill.schemas import LABEL
-from clickmill.session import run_concurrently
+from clickmill.sources.storage import compute_once
 
 
 @dataclass(frozen=True)
@@ -141,19 +143,60 @@ def by_keys(features: Iterable[Feature]) -> dict[tuple[str, ...], list]:
     return groups
 
 
+def _all_summaries(source: DataFrame, groups: Mapping[tuple[str, ...], Sequence[GroupStat]]) -> DataFrame:
+    """In one scan, a row per group of each key list: the ``_list`` number, the keys, ``_size`` and the statistics.
+
+    A distinct count needs a finer grouping set, which has its value as one more key. Its groups are then counted.
+    """
+    stats = [stat for own in groups.values() for stat in own]
+    distinct = [stat for stat in stats if isinstance(stat, DistinctCount)]
+    keys = sorted({key for own in groups for key in own})
+    columns = sorted({*keys, *(stat.value for stat in distinct)})
+
+    def is_set(*names: str) -> Column:
+        return F.col("_set") == sum(2**bit for bit, name in enumerate(reversed(columns)) if name not in names)
+
+    sets_of = {own: [own, *((*own, stat.value) for stat in distinct if tuple(stat.keys) == own)] for own in groups}
+    sets = sorted({tuple(sorted(names)) for own in sets_of.values() for names in own})
+    cells = source.groupingSets(sets, *columns).agg(
+        F.grouping_id().alias("_set"),
+        F.count("*").alias("_size"),
+        *[stat.column() for stat in stats if stat not in distinct],
+    )
+
+    def use(number: int, own: tuple[str, ...]) -> Column:
+        masked = [F.when(F.lit(key in own), F.col(key)).alias(key) for key in keys]
+        group = F.struct(F.lit(number).alias("_list"), *masked)
+        is_needed = reduce(or_, (is_set(*names) for names in sets_of[own]))
+        return F.when(is_needed, F.struct(group.alias("group"), is_set(*own).alias("is_whole")))
+
+    def total(stat: GroupStat) -> Column:
+        if stat in distinct:
+            return F.count(F.when(is_set(*stat.keys, stat.value), F.col(stat.value))).alias(stat.name)
+        return F.max(F.when(F.col("_use.is_whole"), F.col(stat.name))).alias(stat.name)
+
+    uses = cells.withColumn("_use", F.explode(F.array(*starmap(use, enumerate(groups))))).where(F.isnotnull("_use"))
+    grouped = uses.groupBy(*[F.col(f"_use.group.{name}").alias(name) for name in ("_list", *keys)])
+    return grouped.agg(*map(total, [Count("_size", ()), *stats]))
+
+
 def learn_group_stats(source: DataFrame, stats: Iterable[GroupStat]) -> Callable[[DataFrame], DataFrame]:
-    """Summarise ``source`` once per key list, and return a function that attaches the result to any rows.
+    """Summarise ``source`` for all key lists in one scan, and return a function that attaches the result to any rows.
 
     Groups are aggregated before they are shuffled, so their size does not matter. The rows themselves
     are not shuffled as long as the summaries can be broadcast. Unseen groups get nulls.
     """
     groups = by_keys(stats)
+    if not groups:
+        return lambda rows: rows
+    summaries = compute_once(_all_summaries(source, groups))
+    sizes = dict(summaries.groupBy("_list").count().collect())
 
-    def summarise(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        summary = source.groupBy(*keys).agg(F.count("*").alias("_size"), *[stat.column() for stat in groups[keys]])
-        return group_lookup(summary, keys, "_size")
+    def lookup(number: int, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        own = summaries.where(F.col("_list") == number).select(*keys, "_size", *[stat.name for stat in groups[keys]])
+        return group_lookup(own, keys, "_size", sizes.get(number, 0))
 
-    lookups = run_concurrently(source.sparkSession, summarise, groups)
+    lookups = list(starmap(lookup, enumerate(groups)))
     return lambda rows: reduce(DataFrame.transform, lookups, rows)
 
 

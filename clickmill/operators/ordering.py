@@ -8,6 +8,7 @@ within blocks, and only one summary per block crosses between them.
 import bisect
 import itertools
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 from operator import and_
@@ -18,6 +19,8 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 
 from clickmill.operators import sizing
 
+log = logging.getLogger(__name__)
+
 BLOCK = "_block"
 
 # Positions drawn to place the block edges. They affect the balance of tasks, never a result.
@@ -52,8 +55,12 @@ class RowOrder:
 
     @cached_property
     def _edges(self) -> list[dict]:
-        """The position of the last row of every block but the final one; fewer than ``MAX_TASKS``."""
-        blocks = sizing.task_count(self._positions.sparkSession, self.row_count)
+        """The position of the last row of every block but the final one. Edges are held in the plan, hence a limit."""
+        spark = self._positions.sparkSession
+        blocks, most = sizing.task_count(spark, self.row_count), sizing.limit(spark, sizing.MAX_BLOCKS)
+        if blocks > most:
+            log.warning("Blocks will hold %d rows each; raise %s for fewer.", self.row_count // most, sizing.MAX_BLOCKS)
+            blocks = most
         if blocks == 1:
             return []
         share = min(1.0, max(_MIN_PROBES, _PROBES_PER_BLOCK * blocks) / self.row_count)
@@ -87,14 +94,22 @@ class RowOrder:
         return rows.repartitionById(len(self._edges) + 1, BLOCK)
 
     def number(
-        self, rows: DataFrame, name: str = "row_id", lags: Mapping[str, str] | None = None, span: range | None = None
+        self,
+        rows: DataFrame,
+        name: str = "row_id",
+        lags: Mapping[str, str] | None = None,
+        span: range | None = None,
+        attach: DataFrame | None = None,
     ) -> DataFrame:
         """Add the dense position from 0, in one shuffle.
 
         ``lags`` maps new columns to the columns whose value they take from the previous row of the
         whole table. The last row of each block is also sent to the next block for that purpose.
         With a ``span``, only those positions are returned, and only their blocks are shuffled.
+        ``attach`` has the order columns and further ones for every row, which join it in the same shuffle.
         """
+        if attach is not None:
+            rows = rows.unionByName(attach.withColumn("_attached", F.lit(True)), allowMissingColumns=True)
         wanted = F.lit(True)
         if span is not None:
             rows = rows.where(self._in_blocks(self._block_of(span.start - 1), self._block_of(span.stop - 1)))
@@ -108,8 +123,12 @@ class RowOrder:
         so_far = F.sum(1 - F.col("_guest")).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
         columns = {name: F.get(_array_literal(self._offsets, LongType()), F.col(BLOCK)) + so_far - 1}
         columns |= {lagged: F.lag(source).over(in_block) for lagged, source in (lags or {}).items()}
-        numbered = self.by_block(rows).withColumns(columns)
-        return numbered.where(wanted & (F.col("_guest") == 0)).drop(BLOCK, "_guest")
+        rows = self.by_block(rows)
+        if attach is not None:
+            paired = Window.partitionBy(BLOCK).orderBy(*self.columns, F.asc_nulls_last("_attached"))
+            values = {column: F.lag(column).over(paired) for column in attach.columns if column not in self.columns}
+            rows = rows.withColumns(values).where(F.isnull("_attached")).drop("_attached")
+        return rows.withColumns(columns).where(wanted & (F.col("_guest") == 0)).drop(BLOCK, "_guest")
 
     def before(self, index: int) -> Column:
         """A condition that holds on the first ``index`` rows.

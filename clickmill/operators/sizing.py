@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.clickmill.rowsPerTask"
 MAX_BROADCAST_ROWS = "spark.clickmill.maxBroadcastRows"
-_DEFAULTS = {ROWS_PER_TASK: 2_000_000, MAX_BROADCAST_ROWS: 1_000_000}
-
-# Bounds everything that is kept per task while planning: range edges, offsets and heavy keys.
-MAX_TASKS = 65_536
+MAX_BLOCKS = "spark.clickmill.maxBlocks"
+_DEFAULTS = {ROWS_PER_TASK: 2_000_000, MAX_BROADCAST_ROWS: 1_000_000, MAX_BLOCKS: 262_144}
 
 # A task with fewer rows spends more time starting than working, and more so if it starts Python.
 MIN_ROWS_PER_TASK = 10_000
@@ -17,7 +15,7 @@ MIN_ROWS_PER_ARROW_TASK = 60_000
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of ``ROWS_PER_TASK`` or ``MAX_BROADCAST_ROWS``."""
+    """The session's value of ``ROWS_PER_TASK``, ``MAX_BROADCAST_ROWS`` or ``MAX_BLOCKS``."""
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
@@ -25,7 +23,7 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int = MIN_ROWS
     """Tasks for a stage over ``rows`` rows: enough to keep each small and every core busy."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows_per_task))
     to_stay_small = math.ceil(rows / limit(spark, ROWS_PER_TASK))
-    return min(MAX_TASKS, max(1, to_fill_cores, to_stay_small))
+    return max(1, to_fill_cores, to_stay_small)
 
 
 def spread(scan: DataFrame) -> DataFrame:

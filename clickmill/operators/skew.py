@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators import sizing
+from clickmill.operators.joins import group_lookup
 
 # Splitting a smaller key costs more in extra stages than it saves.
 _MIN_HEAVY_ROWS = 100_000
@@ -13,25 +14,35 @@ _MIN_HEAVY_ROWS = 100_000
 # Rows of a key at the threshold that the probe expects to see, which sizes keys to within about 7%.
 _PROBE_HITS = 200
 
+# So many heavy keys are named in a condition, which reaches the scan. More are found by a join.
+_MOST_NAMED_KEYS = 1000
 
-def heavy_key_filter(rows: DataFrame, key: str, row_count: int) -> Column | None:
-    """A condition that holds on the rows of keys filling over half a task; None if no key does.
+
+def heavy_threshold(spark: SparkSession, row_count: int) -> int:
+    """The size from which a key is heavy: half a task, however large the table is."""
+    floor = min(_MIN_HEAVY_ROWS, sizing.limit(spark, sizing.ROWS_PER_TASK))
+    return max(floor, row_count // (2 * sizing.task_count(spark, row_count)))
+
+
+def mark_heavy_keys(rows: DataFrame, key: str, row_count: int) -> DataFrame | None:
+    """The rows with ``_heavy``, which is true on keys that fill over half a task; None if no key does.
 
     Sizes come from a random probe of the key column. They only choose how a key's rows are processed,
-    never the result. About ``2 * MAX_TASKS`` keys at most can reach the threshold.
+    never the result.
     """
-    spark = rows.sparkSession
-    floor = min(_MIN_HEAVY_ROWS, sizing.limit(spark, sizing.ROWS_PER_TASK))
-    threshold = max(floor, row_count // (2 * sizing.task_count(spark, row_count)))
+    threshold = heavy_threshold(rows.sparkSession, row_count)
     if row_count <= threshold:
         return None
     share = min(1.0, _PROBE_HITS / threshold)
-    probe = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    heavy = [row[key] for row in probe.where(F.col("count") > threshold * share).collect()]
-    if not heavy:
+    heavy = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > threshold * share)
+    named = [row[key] for row in heavy.take(_MOST_NAMED_KEYS + 1)]
+    if not named:
         return None
-    listed = F.col(key).isin([value for value in heavy if value is not None])
-    return F.when(F.isnull(key), None in heavy).otherwise(listed)
+    if len(named) > _MOST_NAMED_KEYS:
+        marked = group_lookup(heavy.withColumn("_heavy", F.lit(True)), [key], "count")(rows)
+        return marked.withColumn("_heavy", F.isnotnull("_heavy"))
+    listed = F.col(key).isin([value for value in named if value is not None])
+    return rows.withColumn("_heavy", F.when(F.isnull(key), None in named).otherwise(listed))
 
 
 def by_key_size(
@@ -47,7 +58,8 @@ def by_key_size(
     ``heavy`` must spread a key over many tasks.
     """
     tasks = sizing.task_count(rows.sparkSession, row_count)
-    is_heavy = heavy_key_filter(rows, key, row_count)
-    if is_heavy is None:
+    marked = mark_heavy_keys(rows, key, row_count)
+    if marked is None:
         return light(rows.repartition(tasks, key))
-    return light(rows.where(~is_heavy).repartition(tasks, key)).unionByName(heavy(rows.where(is_heavy)))
+    ordinary, outsized = (marked.where(side).drop("_heavy") for side in ("NOT _heavy", "_heavy"))
+    return light(ordinary.repartition(tasks, key)).unionByName(heavy(outsized))

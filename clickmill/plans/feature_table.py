@@ -45,8 +45,8 @@ def add_click_features(
     Groups span both logs, so a click's features also reflect later clicks. The rows are shuffled twice: by
     address, for everything grouped by it, and by file position, for ``row_id`` and ``nextclick_shift``.
 
-    ``next_clicks`` supplies saved values of ``nextclick`` by file position. ``span`` limits the result to a
-    range of ``row_id``; its features still come from all clicks.
+    ``next_clicks`` supplies saved values of ``nextclick`` by file position, which travel in the second shuffle.
+    ``span`` limits the result to a range of ``row_id``; its features still come from all clicks.
     """
     clicks = with_time_fields(clicks)
     order = RowOrder(clicks, FILE_ORDER)
@@ -59,9 +59,8 @@ def add_click_features(
         order.measure,
     ]
     rows, attach_code_stats, _ = run_concurrently(clicks.sparkSession, lambda prepare: prepare(), preparations)
-    if next_clicks is not None:
-        rows = rows.join(next_clicks, list(FILE_ORDER))
-    return attach_code_stats(order.number(rows.drop("second"), lags={"nextclick_shift": "nextclick"}, span=span))
+    lags = {"nextclick_shift": "nextclick"}
+    return attach_code_stats(order.number(rows.drop("second"), lags=lags, span=span, attach=next_clicks))
 
 
 @dataclass(frozen=True)
@@ -135,14 +134,13 @@ class NextClickCache:
 
 
 def add_cached_next_click(clicks: DataFrame, folder: str, start: int = 0, length: int | None = None) -> DataFrame:
-    """Add ``nextclick``, computing and saving it only on a miss, and tell which it was in ``from_cache``."""
-    cache = NextClickCache(folder, clicks, start, length)
+    """Add ``row_id`` and ``nextclick``, which is computed and saved only on a miss, as ``from_cache`` tells."""
+    cache, order = NextClickCache(folder, clicks, start, length), RowOrder(clicks, FILE_ORDER)
     values = cache.load()
     from_cache = values is not None
     if not from_cache:
-        order = RowOrder(clicks, FILE_ORDER)
         values = cache.save(add_features(with_time_fields(cache.clicks), [catalogue.NEXT_CLICK], order, "ip"))
-    return clicks.join(values, list(FILE_ORDER)).withColumn("from_cache", F.lit(from_cache))
+    return order.number(clicks, attach=values).withColumn("from_cache", F.lit(from_cache))
 
 
 def combined_click_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -197,8 +195,7 @@ def next_click_cache(spark: SparkSession, data_dir: str, output_dir: str | None
     clicks, folder = ClickTables(spark, data_dir).clicks(), output_folder(spark, output_dir)
     add_cached_next_click(clicks.where("NOT is_test"), folder)
     add_cached_next_click(clicks, folder)
-    served = RowOrder(clicks, FILE_ORDER).number(add_cached_next_click(clicks, folder))
-    return served.select("row_id", *catalogue.CLICK_KEY, "nextclick", "from_cache")
+    return add_cached_next_click(clicks, folder).select("row_id", *catalogue.CLICK_KEY, "nextclick", "from_cache")
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

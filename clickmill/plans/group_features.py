@@ -84,7 +84,9 @@ def holdout_safe_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give validation and test clicks the conversion rates of the training split, so that no held-out label leaks."""
     tables = ClickTables(spark, data_dir)
     clicks = combine_with_split(tables.train_log(), tables.test_log(), tail_split)
-    attach = learn_group_stats(clicks.where("split = 'train'"), catalogue.ATTRIBUTED_RATES)
+    # Held-out clicks take part without their labels, so that a key which floods only them is known to be hot.
+    masked = clicks.withColumn(LABEL, F.when(F.col("split") == "train", F.col(LABEL)))
+    attach = learn_group_stats(masked, catalogue.ATTRIBUTED_RATES)
     held_out = clicks.where("split <> 'train'")
     return attach(held_out).select("split", "seq", *[rate.name for rate in catalogue.ATTRIBUTED_RATES])
 

@@ -2,18 +2,22 @@
 
 import io
 from contextlib import redirect_stdout
+from unittest import mock
 
 from pyspark.sql import functions as F
 
+from clickmill.operators import skew
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Count, DistinctCount, add_group_stats
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import Earlier
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
-from clickmill.plans.feature_table import add_click_features
+from clickmill.plans.feature_table import NextClickCache, add_click_features
+from clickmill.plans.group_features import holdout_safe_rates
 from clickmill.plans.scoring_job import take_rows
 from clickmill.plans.sequence_features import coarse_running_counts, past_only_features
 from clickmill.sources.tables import ClickTables
+from tests.made_up_tables import write_made_up_tables
 
 
 def plan_of(rows, mode="simple") -> str:
@@ -86,3 +90,46 @@ def test_results_are_recomputed_alike_after_all_executor_storage_is_lost(cramped
     for cached in cramped_spark._jsc.getPersistentRDDs().values():
         cached.unpersist(True)
     assert sorted(features.collect()) == before
+
+
+def test_a_key_is_heavy_from_half_a_task_at_any_size(spark):
+    assert [skew.heavy_threshold(spark, 10**power) for power in (9, 11, 13)] == [1_000_000] * 3
+
+
+def test_heavy_keys_that_are_too_many_to_name_are_all_found(cramped_spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_NAMED_KEYS", 3)
+    rows = cramped_spark.range(5000).selectExpr("id", "IF(id < 4000, nullif(id % 20, 0), id) AS key")
+    marked = skew.mark_heavy_keys(rows, "key", 5000)
+    assert sorted(marked.select("id", "_heavy").collect()) == [(number, number < 4000) for number in range(5000)]
+
+
+def test_all_summaries_share_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("id % 2 AS a", "id % 3 AS b", "id % 5 AS c")
+    stats = [Count("of_a", ["a"]), Count("of_both", ["b", "a"]), DistinctCount("bs", ["a"], "b"), Count("of_c", ["c"])]
+    enriched = add_group_stats(rows.mapInArrow(counting, rows.schema), stats)
+    assert scanned.value == 100
+    assert enriched.select("of_a", "of_both", "bs", "of_c").where("a + b + c = 0").collect() == [(50, 17, 3, 20)] * 4
+
+
+def test_saved_gaps_add_no_shuffle(spark, medium_dir, tmp_path):
+    clicks = ClickTables(spark, medium_dir).clicks()
+    saved = NextClickCache(str(tmp_path), clicks).save(clicks.withColumn("nextclick", F.col("seq")))
+    plan = plan_of(add_click_features(clicks, next_clicks=saved))
+    assert (plan.count("- Exchange "), plan.count("Join ")) == (2, 1)
+
+
+def test_an_address_that_floods_only_the_test_log_is_spread(spark, configure, tmp_path):
+    train = [{"seq": number, "ip": number, "is_attributed": 0} for number in range(1, 100)]
+    data_dir = write_made_up_tables(tmp_path / "data", train_log=train)
+    test = spark.range(0, 9000, numPartitions=40).selectExpr("id AS seq", "IF(id % 2 = 0, 0, id) AS ip")
+    test = test.unionByName(ClickTables(spark, data_dir).test_log().limit(0), allowMissingColumns=True)
+    configure({MAX_BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    with mock.patch.object(ClickTables, "test_log", return_value=test):
+        assert largest_task(holdout_safe_rates(spark, data_dir)) < 2500

@@ -1,36 +1,51 @@
 """Reading text files as a table of numbered lines, so that file order survives a parallel scan."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.operators.joins import broadcast_if_small
-from clickmill.sources.storage import materialize
+from clickmill.sources.storage import folder_depth, materialize
 
+_SPLIT = ["file_path", "split_start"]
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text scan into ``file_name``, ``split_start`` and ``line_text``."""
-    url_encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(url_encoded_name).alias("file_name"),
+
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``file_path``, ``split_start`` and ``line_text`` of a file, a glob, or all files anywhere below a folder."""
+    return reader.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the output of ``with_origin`` from 1 within each file, without shuffling the lines.
+def _path_below(depth: int) -> Column:
+    """``file_path``, which is a URL, as a plain path without its first ``depth`` folders."""
+    rest = F.regexp_replace("file_path", f"^[^:/]+:(//[^/]*)?+/([^/]+/){{{depth}}}", "")
+    return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+
+
+def number_lines(text: DataFrame, path: str) -> DataFrame:
+    """Number the output of ``scan_text`` from 1 within each file, without shuffling the lines.
 
-    A task reads each split of a file front to back, so only the splits' line counts have to be added up.
-    The lines are stored first, because Spark need not cut a file the same way in two scans.
+    A task reads each split of a file front to back, so only the splits' line counts have to be added up. It is an
+    error if they do not add up. The lines are stored first, because Spark need not cut a file the same way twice.
     """
     text = materialize(text.withColumn("read_at", F.monotonically_increasing_id()), "lines")
-    splits = text.groupBy("file_name", "split_start").agg(F.count("*").alias("lines"), F.max("read_at").alias("end"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select("file_name", "split_start", (last_line - F.col("end")).alias("shift"))
-    numbered = text.join(broadcast_if_small(shifts), ["file_name", "split_start"])
+    splits = text.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.min("read_at").alias("start"), F.max("read_at").alias("end")
+    )
+    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    miscounted = F.raise_error(F.format_string("The lines of %s were not read once and in order.", "file_path"))
+    shift = F.when(F.col("end") - F.col("start") + 1 == F.col("lines"), last_line - F.col("end")).otherwise(miscounted)
+    file_name = _path_below(folder_depth(text.sparkSession, path))
+    numbered = text.join(broadcast_if_small(splits.withColumns({"shift": shift, "file_name": file_name})), _SPLIT)
     return numbered.select("file_name", (F.col("read_at") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of a text file, or of the files directly in a folder."""
-    return number_lines(with_origin(spark.read.text(path)))
+    """``file_name``, ``line_no`` and ``line_text`` of a file, a glob, or all files anywhere below a folder.
+
+    ``file_name`` is the path below that folder, or below the fixed part of the glob: ``day=1/clicks.csv``.
+    """
+    return number_lines(scan_text(spark.read, path), path)

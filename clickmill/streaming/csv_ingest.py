@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.schemas import LABEL, LABELLED_CLICK
 from clickmill.session import run_concurrently
-from clickmill.sources.csv_lines import number_lines, with_origin
+from clickmill.sources.csv_lines import number_lines, scan_text
 from clickmill.sources.csv_logs import parse_log
 from clickmill.sources.storage import is_complete, output_folder, write_table
 from clickmill.sources.tables import ClickTables, read_if_written
-from clickmill.streaming.replay import in_any_order, replay
+from clickmill.streaming.replay import for_each_batch, in_any_order, replay
 
 _LINE = {"file_name": "string", "line_no": "bigint"}
 TABLES = {
@@ -56,13 +56,15 @@ class CsvIngest:
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job for a stream of numbered lines, in which no file spans two micro-batches."""
-        return lines.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return for_each_batch(lines, self.process, self.folder)
 
     def folder_writer(self, csv_dir: str) -> DataStreamWriter:
-        """The job for a folder into which finished CSV files are moved."""
-        text = with_origin(self.spark.readStream.text(csv_dir))
-        writer = text.writeStream.foreachBatch(lambda batch, batch_id: self.process(number_lines(batch), batch_id))
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        """The job for a folder into which, or into whose subfolders, finished CSV files are moved."""
+
+        def process_files(text: DataFrame, batch_id: int) -> None:
+            self.process(number_lines(text, csv_dir), batch_id)
+
+        return for_each_batch(scan_text(self.spark.readStream, csv_dir), process_files, self.folder)
 
     def read(self, table: str) -> DataFrame:
         """One of 'clicks', 'quarantine' and 'ledger'."""

@@ -11,15 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.schemas import Schema, ddl
-from clickmill.sources.storage import exists, is_complete, list_names, publish, write_table
+from clickmill.sources.cache import claim_input, fingerprint
+from clickmill.sources.storage import exists, is_complete, list_names, publish, temporary_scratch, write_table
 
 # Deliveries into which a replay cuts a table.
 REPLAY_BATCHES = 3
 
+# Input per micro-batch of the jobs whose results do not depend on which rows arrive together.
+BATCH_BYTES = 64 << 30
 
-def read_arrivals(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The Parquet files that land anywhere below ``folder``, as a stream."""
-    return spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(folder)
+
+def read_arrivals(spark: SparkSession, folder: str, schema: Schema, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land anywhere below ``folder``, as a stream.
+
+    ``batch_bytes`` limits a micro-batch. It can cut a delivery anywhere, so it suits only jobs that need no order.
+    """
+    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
+
+
+def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], folder: str) -> DataStreamWriter:
+    """A writer that keeps its checkpoint in ``folder``, and frees each micro-batch's scratch tables after it."""
+
+    def process_and_free(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            process(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(process_and_free).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -39,16 +57,24 @@ def in_order_of(rows: DataFrame, column: str, batches: int = REPLAY_BATCHES) ->
     return sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def replay(rows: DataFrame, delivery: Column, folder: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(
+    rows: DataFrame,
+    delivery: Column,
+    folder: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    batch_bytes: int | None = None,
+) -> None:
     """Land the rows in ``folder`` one delivery at a time, running the job from its checkpoint after each.
 
-    A replay that was stopped goes on with what is left to do.
+    A replay that was stopped goes on with what is left to do, and other rows in the same folder are an error.
+    ``batch_bytes`` is passed to ``read_arrivals``.
     """
     spark, waiting, landed = rows.sparkSession, f"{folder}/waiting", f"{folder}/landed"
 
     def catch_up() -> None:
-        drain(job(read_arrivals(spark, landed, dict(rows.dtypes))))
+        drain(job(read_arrivals(spark, landed, dict(rows.dtypes), batch_bytes)))
 
+    claim_input(spark, folder, "table", fingerprint(rows))
     if not is_complete(spark, waiting):
         write_table(rows.withColumn("delivery", delivery), waiting, partition_by=["delivery"])
     if exists(spark, landed):

@@ -10,7 +10,8 @@ from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Count, DistinctCount, SmallIntVariance
 from clickmill.operators.ordering import RowOrder
 from clickmill.schemas import FILE_ORDER
-from clickmill.sources.storage import list_names, output_folder, publish, staging_path, write_json
+from clickmill.sources.cache import content_totals, digest
+from clickmill.sources.storage import list_names, output_folder, publish, read_json, staging_path, write_json
 from clickmill.sources.tables import ClickTables, read_if_written
 
 DAILY_FEATURES = (
@@ -33,14 +34,14 @@ def _partition(day: date | None) -> str:
 
 
 def _marker(day: date | None) -> str:
-    return f"{day or 'undated'}.json"
+    return f"_finished/{day or 'undated'}.json"
 
 
 def _on_dates(days: Collection[date | None]) -> Column:
     """The range lets the scan skip row groups; the list makes the condition exact."""
     known, click_date = [day for day in days if day is not None], F.col("click_date")
     dated = click_date.between(min(known), max(known)) & click_date.isin(known) if known else F.lit(False)
-    return dated | F.isnull("click_time") if None in days else dated
+    return dated | F.isnull("click_date") if None in days else dated
 
 
 def backfill(
@@ -48,27 +49,37 @@ def backfill(
 ) -> list[date | None]:
     """Write the dates that are not recorded as finished, and those in ``redo``. Return the dates written.
 
+    A date's record holds the number and a fingerprint of its clicks, so a late or corrected click redoes its date.
     None stands for the clicks without a time. One pass covers several dates, but each date is published and
     recorded on its own, so no other date's files are touched.
     """
     spark = clicks.sparkSession
     clicks = clicks.withColumns({"click_date": F.col("click_time").cast("date"), "hour": F.hour("click_time")})
-    days = sorted((row.click_date for row in clicks.select("click_date").distinct().collect()), key=_partition)
-    finished, present = set(list_names(spark, f"{path}/_finished")), set(list_names(spark, path))
-    pending = [day for day in days if day in redo or _marker(day) not in finished or _partition(day) not in present]
+    clicks = clicks.select(*FILE_ORDER, "ip", "channel", "click_date", "hour")
+    totals = clicks.groupBy("click_date").agg(*content_totals(clicks.columns)).collect()
+    contents = {day: {"clicks": count, "fingerprint": digest(hashes, DAILY_FEATURES)} for day, count, *hashes in totals}
+    present = set(list_names(spark, path))
+    pending = [
+        day
+        for day in sorted(contents, key=_partition)
+        if day in redo or _partition(day) not in present or read_json(spark, f"{path}/{_marker(day)}") != contents[day]
+    ]
     for first in range(0, len(pending), dates_per_pass):
         in_pass, staged = pending[first : first + dates_per_pass], staging_path(f"{path}/pass")
-        rows = clicks.where(_on_dates(in_pass)).select(*FILE_ORDER, "ip", "channel", "click_date", "hour")
+        rows = clicks.where(_on_dates(in_pass))
         rows = add_features(rows, DAILY_FEATURES, RowOrder(rows, FILE_ORDER), shard_key="ip")
         rows.select(*DAILY_TABLE).write.partitionBy("click_date").parquet(staged)
         for day in in_pass:
+            if _partition(day) in present:
+                write_json(spark, {"being_replaced": True}, f"{path}/{_marker(day)}")
             publish(spark, f"{staged}/{_partition(day)}", f"{path}/{_partition(day)}")
-            write_json(spark, {"partition": _partition(day)}, f"{path}/_finished/{_marker(day)}")
+            write_json(spark, contents[day], f"{path}/{_marker(day)}")
     return pending
 
 
 def daily_feature_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the per-date features of both logs, resuming after a stop, and return the finished table."""
-    path = f"{output_folder(spark, output_dir)}/daily_features"
-    backfill(ClickTables(spark, data_dir).clicks(), path)
-    return read_if_written(spark, path, DAILY_TABLE)
+    """Backfill the per-date features of both logs, redoing only new or changed dates, and return the logs' dates."""
+    clicks, path = ClickTables(spark, data_dir).clicks(), f"{output_folder(spark, output_dir)}/daily_features"
+    backfill(clicks, path)
+    days = [day for (day,) in clicks.select(F.col("click_time").cast("date")).distinct().collect()]
+    return read_if_written(spark, path, DAILY_TABLE).where(_on_dates(days))

@@ -12,14 +12,7 @@ FROM corrected now LEFT JOIN train_log was ON was.seq = now.seq"""
 
 CORRECTED_LOG_EXPORT = f"""
 WITH {CORRECTED_LOG}
-SELECT *, CASE {" ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in _FIELDS)} END AS reason
-FROM (
-    SELECT row_number() OVER (ORDER BY seq) - 1 AS row_id, CASE WHEN ip BETWEEN 0 AND 4294967295 THEN ip END AS ip,
-           {", ".join(f"CASE WHEN {code} BETWEEN 0 AND 65535 THEN {code} END AS {code}" for code in KEYS[1:])},
-           make_timestamp(floor(epoch(click_time))::BIGINT * 1000000) AS click_time,
-           CASE WHEN is_attributed IN (0, 1) THEN is_attributed END AS is_attributed
-    FROM corrected
-)"""
+SELECT row_number() OVER (ORDER BY seq) - 1 AS row_id, *, NULL::VARCHAR AS reason FROM corrected"""
 
 REFRESH_GROUP_STATS = f"""
 WITH {CORRECTED_LOG}

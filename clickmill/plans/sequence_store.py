@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from clickmill.functions.times import epoch_seconds
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Total
-from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import NO_NEXT_CLICK, Earlier, EarlierMax, NextRow
 from clickmill.plans.catalogue import CLICK_KEY, GAPS, RUNNING_COUNTS
 from clickmill.schemas import CLICK
+from clickmill.sources.cache import claim_input, fingerprint
 from clickmill.sources.keyed_table import KeyedTable
-from clickmill.sources.storage import materialize, output_folder
+from clickmill.sources.storage import materialize, output_folder, temporary_scratch
 from clickmill.sources.tables import ClickTables
 
 _COUNTS = tuple(feature.name for feature in RUNNING_COUNTS)
@@ -40,8 +40,7 @@ class OpenClicks:
         A click that belongs ahead of them would change counts that are already stored, and is an error.
         """
         rows = batch.select(self.position, *CLICK_KEY, epoch_seconds().alias("second"), F.lit(1).alias("clicks"))
-        addresses = broadcast_if_small(batch.select("ip").distinct()) if self.table.next_version else None
-        past = self.table.read(before=batch_no, among=addresses)
+        past = self.table.read(before=batch_no, among=batch.select("ip"))
         rows = materialize(past.unionByName(rows, allowMissingColumns=True), "sequence-input")
         rows = rows.withColumn("is_new", F.isnull(_COUNTS[0]))
         features = [
@@ -79,28 +78,38 @@ class SequenceStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = dict.fromkeys(["row_id", *_COUNTS, *GAPS], "bigint")
+        self.folder = folder
         self.features = KeyedTable(spark, f"{folder}/features", schema, ["row_id"])
         self.open_clicks = OpenClicks(spark, f"{folder}/open_clicks", "row_id")
 
     def append(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Append a log, ordered by ``seq``, and return the rows that this inserted or updated.
 
-        Batches are numbered upwards. Appending a number again changes nothing and returns the same rows.
+        Batches are numbered upwards. Appending a batch again changes nothing and returns the same rows, and
+        appending other clicks under a number that is taken is an error.
         """
-        open_clicks = self.open_clicks.table.read(before=batch_no)
-        ((last_id, last_second),) = open_clicks.agg(F.max("row_id"), F.max_by("second", "row_id")).collect()
-        first_id = 0 if last_id is None else last_id + 1
+        spark = batch.sparkSession
+        claim_input(spark, self.folder, f"batch-{batch_no}", fingerprint(batch.select("seq", *CLICK_KEY, "click_time")))
+        first_id, last_gap = self._end_before(batch_no)
         if not self.open_clicks.has_seen(batch_no):
-            order = RowOrder(batch, ["seq"])
-            numbered = order.number(batch).withColumn("row_id", F.col("row_id") + first_id)
-            changes = self.open_clicks.changes(numbered, batch_no)
-            last_gap = None if last_second is None else NO_NEXT_CLICK - last_second
-            new_ids = range(first_id, first_id + order.row_count)
-            self.features.commit(batch_no, self._with_shifts(changes, batch_no, new_ids, last_gap))
-            self.open_clicks.advance(changes, batch_no)
+            with temporary_scratch(spark):
+                order = RowOrder(batch, ["seq"])
+                numbered = order.number(batch).withColumn("row_id", F.col("row_id") + first_id)
+                changes = self.open_clicks.changes(numbered, batch_no)
+                new_ids = range(first_id, first_id + order.row_count)
+                self.features.commit(batch_no, self._with_shifts(changes, batch_no, new_ids, last_gap))
+                self.open_clicks.advance(changes, batch_no)
         outcome = F.when(F.col("row_id") >= first_id, "inserted").otherwise("updated")
         return self.features.upserted(batch_no).select("row_id", outcome.alias("outcome"), *_COUNTS, *GAPS)
 
+    def _end_before(self, batch_no: int) -> tuple[int, int | None]:
+        """The number of rows ahead of a batch and the gap of the last one, which the last non-empty batch left open."""
+        table = self.open_clicks.table
+        for version in reversed([version for version in table.versions if version < batch_no]):
+            for last in table.upserted(version).orderBy(F.desc("row_id")).take(1):
+                return last.row_id + 1, None if last.second is None else NO_NEXT_CLICK - last.second
+        return 0, None
+
     def _with_shifts(self, changes: DataFrame, batch_no: int, new_ids: range, last_gap: int | None) -> DataFrame:
         """Pass each new gap on to the following row, and keep the rows that are new or now differ.
 

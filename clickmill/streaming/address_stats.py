@@ -14,7 +14,7 @@ from clickmill.schemas import LABEL
 from clickmill.sources.keyed_table import KeyedTable
 from clickmill.sources.storage import output_folder
 from clickmill.sources.tables import ClickTables
-from clickmill.streaming.replay import in_order_of, replay
+from clickmill.streaming.replay import BATCH_BYTES, for_each_batch, in_order_of, replay
 
 
 class _AggregateJob:
@@ -33,8 +33,7 @@ class _AggregateJob:
 
     def writer(self, clicks: DataFrame) -> DataStreamWriter:
         """The job for a stream of labelled clicks."""
-        changed = self.aggregate(clicks).writeStream.outputMode("update")
-        return changed.foreachBatch(self._upsert).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return for_each_batch(self.aggregate(clicks), self._upsert, self.folder).outputMode("update")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         if batch_id < self.table.next_version:
@@ -85,7 +84,7 @@ class AddressProfiles(_AggregateJob):
 
 
 def _replay_log(job: _AggregateJob, train: DataFrame) -> DataFrame:
-    replay(train, in_order_of(train, "seq"), f"{job.folder}/replay", job.writer)
+    replay(train, in_order_of(train, "seq"), f"{job.folder}/replay", job.writer, BATCH_BYTES)
     return job.table.read()
 
 

@@ -11,7 +11,7 @@ from clickmill.schemas import CODE_COLUMNS
 from clickmill.sources.keyed_table import KeyedTable
 from clickmill.sources.storage import output_folder
 from clickmill.sources.tables import ClickTables
-from clickmill.streaming.replay import in_any_order, replay
+from clickmill.streaming.replay import BATCH_BYTES, for_each_batch, in_any_order, replay
 
 _KEYS = {"key_name": "string", "key_value": "int"}
 _COUNTS = dict.fromkeys(["clicks", "labelled", "positives"], "bigint")
@@ -34,7 +34,7 @@ class LiveRates:
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         """The job for a stream of late and corrected rows."""
-        return updates.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return for_each_batch(updates, self.process, self.folder)
 
     def _follow_log(self) -> None:
         for version in range(self.table.next_version, self.log.next_version):
@@ -48,5 +48,5 @@ def stream_attributed_rates(spark: SparkSession, data_dir: str, output_dir: str
     """Stream the updates, out of order, over the labelled log, and return the final conversion rates."""
     tables = ClickTables(spark, data_dir)
     job = LiveRates(tables.train_log(), f"{output_folder(spark, output_dir)}/live_rates")
-    replay(tables.train_updates(), in_any_order("update_no"), f"{job.folder}/replay", job.writer)
+    replay(tables.train_updates(), in_any_order("update_no"), f"{job.folder}/replay", job.writer, BATCH_BYTES)
     return job.table.read()

@@ -7,7 +7,7 @@ from clickmill.plans.sequence_store import OpenClicks
 from clickmill.sources.keyed_table import KeyedTable
 from clickmill.sources.storage import output_folder
 from clickmill.sources.tables import ClickTables
-from clickmill.streaming.replay import in_order_of, replay
+from clickmill.streaming.replay import for_each_batch, in_order_of, replay
 
 
 class SequenceFeatures:
@@ -32,7 +32,7 @@ class SequenceFeatures:
 
     def writer(self, clicks: DataFrame) -> DataStreamWriter:
         """The job for a stream of clicks."""
-        return clicks.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return for_each_batch(clicks, self.process, self.folder)
 
 
 def stream_sequence_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

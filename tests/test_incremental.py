@@ -1,9 +1,8 @@
 """Stored tables end up the same however their input is cut, repeated or interrupted."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickmill.plans import backfill, log_updates
 from clickmill.plans.backfill_sql import DAILY_FEATURE_BACKFILL
@@ -12,6 +11,7 @@ from clickmill.plans.log_updates_sql import MERGE_LOG_UPDATES, REFRESH_GROUP_STA
 from clickmill.plans.sequence_store import OpenClicks, SequenceStore
 from clickmill.sources.tables import ClickTables, read_if_written
 from tests.comparison import assert_same_rows, run_sql
+from tests.made_up_tables import made_up_tables, write_made_up_tables
 from tests.stops import stop_before_publishing
 
 
@@ -44,6 +44,8 @@ def test_appended_batches_give_the_features_of_the_whole_log(spark, tables, tmp_
         store.append(tables.test_log(), 3)
     assert_same_rows(store.append(tables.test_log(), 3), store.append(tables.test_log(), 3))
     assert_same_rows(store.features.read(), run_sql(CLICK_FEATURES, tables.folder).select(list(store.features.schema)))
+    with pytest.raises(ValueError, match="another batch-3"):
+        store.append(tables.test_log().where("app IS NULL"), 3)
 
 
 def test_a_batch_from_the_past_is_refused(spark, tables, tmp_path):
@@ -62,5 +64,30 @@ def test_a_backfill_resumes_and_redoes_single_dates(spark, tables, tmp_path):
     assert_same_rows(read_if_written(spark, path, backfill.DAILY_TABLE), run_sql(DAILY_FEATURE_BACKFILL, tables.folder))
 
     files = set(tmp_path.glob("click_date=*/*.parquet"))
-    assert backfill.backfill(clicks.withColumn("ip", F.lit(1)), path, redo=[day]) == [day]
+    assert backfill.backfill(clicks, path, redo=[day]) == [day]
     assert {file.parent.name for file in files ^ set(tmp_path.glob("click_date=*/*.parquet"))} == {f"click_date={day}"}
+
+
+def test_a_late_click_redoes_exactly_its_date(spark, tables, tmp_path):
+    late = {"seq": 2**61, "ip": 1, "click_time": datetime(2023, 4, 1, 0, 30)}
+    later_dir = write_made_up_tables(tmp_path / "later", train_log=[*made_up_tables()["train_log"], late])
+    backfill.daily_feature_backfill(spark, tables.folder, output := f"{tmp_path}/out")
+    assert backfill.backfill(ClickTables(spark, later_dir).clicks(), f"{output}/daily_features") == [date(2023, 4, 1)]
+    for data_dir in (later_dir, write_made_up_tables(tmp_path / "one", train_log=[late], test_log=[])):
+        result = backfill.daily_feature_backfill(spark, data_dir, output)
+        assert_same_rows(result, run_sql(DAILY_FEATURE_BACKFILL, data_dir))
+
+
+def test_a_stored_log_refuses_another_base_log(spark, tables, small_dir, tmp_path):
+    runs = [log_updates.merge_log_updates(spark, tables.folder, str(tmp_path)) for _ in range(2)]
+    assert_same_rows(*runs)
+    with pytest.raises(ValueError, match="another base-log"):
+        log_updates.merge_log_updates(spark, small_dir, str(tmp_path))
+
+
+def test_the_export_reads_back_as_the_merged_log_with_microseconds_nulls_and_values_out_of_range(spark, tmp_path):
+    unusual = {"seq": 2**61, "ip": -1, "app": 70_000, "click_time": datetime(1, 1, 1, 0, 0, 0, 1)}
+    data_dir = write_made_up_tables(tmp_path, train_log=[*made_up_tables()["train_log"], unusual])
+    exported = log_updates.corrected_log_export(spark, data_dir)
+    assert exported.where("reason IS NOT NULL").isEmpty()
+    assert_same_rows(exported.drop("row_id", "reason"), log_updates.merge_log_updates(spark, data_dir).drop("outcome"))

@@ -16,7 +16,7 @@ from clickmill.sources.csv_logs import check_lines
 from clickmill.sources.keyed_table import KeyedTable
 from clickmill.sources.score_files import read_score_file, write_score_file
 from clickmill.sources.tables import ClickTables, read_table, small_table
-from tests.stops import stop_before_publishing
+from tests.stops import scratch_entries, stop_before_publishing
 
 PAIRS = {"key": "int", "value": "string"}
 SCORES = {"seq": "bigint", "click_id": "bigint", "score": "double"}
@@ -144,11 +144,47 @@ def test_a_stopped_commit_leaves_the_old_version_and_can_be_redone(spark, tmp_pa
     assert table.read().collect() == [(1, "new")]
 
 
-def test_a_rolling_checkpoint_keeps_only_its_latest_state(spark):
-    rolling, start = storage.RollingCheckpoint(), storage.checkpoint(spark.range(3))
-    folder = spark.sparkContext.getCheckpointDir()
-    others, rows = set(storage.list_names(spark, folder)), start
+def test_a_rolling_table_keeps_only_its_latest_state(spark):
+    rolling, start = storage.RollingTable(spark), storage.checkpoint(spark.range(3))
+    others, rows = scratch_entries(spark), start
     for _ in range(3):
         rows = rolling.advance(rows.withColumn("id", F.col("id") + 1))
-    assert len(set(storage.list_names(spark, folder)) - others) == 1
+    assert len(scratch_entries(spark) - others) == 1
     assert sorted(row.id for row in start.union(rows).collect()) == [0, 1, 2, 3, 4, 5]
+    rolling.close()
+    assert scratch_entries(spark) <= others
+
+
+def test_small_commits_neither_rewrite_nor_scan_nor_shuffle_a_large_table(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.commit(0, spark.range(400_000, numPartitions=40).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for version, changes in enumerate([[(5, "new"), (6, None)], [(399_999, "last")], [(5, "newer")]], 1):
+        table.commit(version, small_table(spark, changes, PAIRS), deleted=F.isnull("value"))
+    assert [folder.name for folder in tmp_path.glob("snapshot-*")] == ["snapshot-00000000"]
+    assert table.read().count() == 399_999
+    table.read().explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+    # With the data of all other files made unreadable, a lookup can only succeed by skipping them.
+    for part in sorted(tmp_path.glob("snapshot-*/part-*"))[1:-1]:
+        content = part.read_bytes()
+        part.write_bytes(content[:4] + bytes(5000) + content[5004:])
+    wanted = small_table(spark, [(4,), (5,), (6,), (399_999,), (None,)], {"key": "int"})
+    assert {key: len(value) for key, value in table.read(among=wanted).collect()} == {4: 32, 5: 5, 399_999: 4}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
+@pytest.mark.parametrize("pattern", ["", "/day=*", "/*/clicks.csv"])
+def test_files_of_one_name_in_dated_folders_load_whole_and_in_path_order(spark, tmp_path, pattern):
+    # Made-up files, in which addresses count up through both days.
+    for day in (1, 2):
+        rows = [f"{100 * day + number - 100},1,1,1,1,2023-05-30 10:00:00,0" for number in range(100)]
+        (folder := tmp_path / "a b" / f"day={day}").mkdir(parents=True)
+        (folder / "clicks.csv").write_text("\n".join([",".join(schemas.LABELLED_CLICK), *rows, "", "broken"]))
+    lines = read_lines(spark, f"{tmp_path}/a b{pattern}")
+    loaded = load_train_lines(lines, f"{tmp_path}/out").select("row_id", "ip", "file_name")
+    assert sorted(loaded.collect()) == [(ip, ip, f"day={1 + ip // 100}/clicks.csv") for ip in range(200)]
+    refused = spark.read.parquet(f"{tmp_path}/out/train_quarantine").count()
+    assert (lines.count(), lines.where("line_no = 1 OR line_text = ''").count(), refused) == (200 + 4 + 2, 4, 2)

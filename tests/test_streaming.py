@@ -5,11 +5,13 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickmill.schemas import LOG_UPDATES
 from clickmill.sources.keyed_table import KeyedTable
+from clickmill.sources.tables import ClickTables
 from clickmill.streaming import address_stats, csv_ingest, rates, results_sql, scores, sequences
-from clickmill.streaming.replay import drain
+from clickmill.streaming.replay import drain, read_arrivals
 from tests.comparison import assert_same_rows, run_sql
-from tests.stops import stop_before_publishing
+from tests.stops import scratch_entries, stop_before_publishing
 
 
 @pytest.mark.parametrize(
@@ -40,6 +42,24 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, small_d
         address_stats.stream_hourly_ip_counts(spark, small_dir, str(tmp_path))
     counts = address_stats.stream_hourly_ip_counts(spark, small_dir, str(tmp_path))
     assert_same_rows(counts, run_sql(results_sql.STREAM_HOURLY_IP_COUNTS, small_dir))
+    assert "RocksDB" in (tmp_path / "hourly_counts/checkpoint/offsets/0").read_text()
+
+
+def test_a_replay_refuses_other_rows_in_its_folder(spark, odd_dir, small_dir, tmp_path):
+    with stop_before_publishing("landed/0"):
+        address_stats.stream_ip_profiles(spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another table"):
+        address_stats.stream_ip_profiles(spark, small_dir, str(tmp_path))
+
+
+def test_twenty_size_limited_batches_leave_no_scratch_behind(spark, odd_dir, tmp_path):
+    tables, before = ClickTables(spark, odd_dir), scratch_entries(spark)
+    tables.train_updates().repartition(20).write.parquet(f"{tmp_path}/arrivals")
+    job = rates.LiveRates(tables.train_log(), f"{tmp_path}/rates")
+    drain(job.writer(read_arrivals(spark, f"{tmp_path}/arrivals", LOG_UPDATES, batch_bytes=1)))
+    assert job.table.versions == list(range(21))
+    assert scratch_entries(spark) <= before
+    assert_same_rows(job.table.read(), run_sql(results_sql.STREAM_ATTRIBUTED_RATES, odd_dir))
 
 
 def test_real_files_are_ingested_once_as_they_arrive(spark, configure, tmp_path):
@@ -47,12 +67,13 @@ def test_real_files_are_ingested_once_as_they_arrive(spark, configure, tmp_path)
     (arrivals := tmp_path / "arrivals").mkdir()
     job = csv_ingest.CsvIngest(spark, f"{tmp_path}/tables")
     # Made-up files, in which each click's address is its line number.
-    for name, size in (("b.csv", 200), ("a.csv", 10)):
+    for name, size in ((late := "day=2/clicks.csv", 200), (early := "day=1/clicks.csv", 10)):
         clicks = [f"{line_no},1,1,1,1,2023-05-30 10:00:00,{int(line_no == 2)}" for line_no in range(2, size + 2)]
         lines = ["ip,app,device,os,channel,click_time,is_attributed", *clicks, "", "broken"]
+        (arrivals / name).parent.mkdir()
         (arrivals / name).write_text("\n".join(lines))
         drain(job.folder_writer(str(arrivals)))
-    assert sorted(row[:5] for row in job.read("ledger").collect()) == [("a.csv", 10, 1, 1, 1), ("b.csv", 200, 1, 1, 1)]
+    assert sorted(row[:5] for row in job.read("ledger").collect()) == [(early, 10, 1, 1, 1), (late, 200, 1, 1, 1)]
     assert job.read("clicks").where("ip = line_no").count() == job.read("clicks").count() == 210
     refused = sorted(job.read("quarantine").collect())
-    assert refused == [("a.csv", 13, "shape", "broken"), ("b.csv", 203, "shape", "broken")]
+    assert refused == [(early, 13, "shape", "broken"), (late, 203, "shape", "broken")]

@@ -4,12 +4,15 @@ Every stage takes the session, the documents that its predecessor kept and the d
 the columns that they were given, with the results for null, empty and repeated rows that their operators state.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm import byte_bpe, line_dedup, mixing, quality, simhash
 from clickmill.llm.queries import STANDARD_MIX, corpus_table, standard_vocabulary
-from clickmill.sources.storage import scratch_path, temporary_scratch
+from clickmill.session import build_session, freeing_shuffles
+from clickmill.sources.storage import scratch_path, temporary_scratch, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +57,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
-        with temporary_scratch(spark):
+        with temporary_scratch(spark), freeing_shuffles(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the table of token ids")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.data), arguments.output)

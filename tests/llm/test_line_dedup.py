@@ -21,7 +21,8 @@ def brute_force(rows) -> Counter:
 
 
 def test_a_line_in_most_documents_stays_in_the_first_only(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     footer = "All Rights Reserved"
     rows = [(number, f"{prose(number % 40, 5)}\n{footer}\n\t{footer.upper()}\r") for number in range(100, 400)]
     rows += [*enumerate(ODD_TEXTS), (None, f"{footer}\nonly without an id"), (None, "only without an id")]

@@ -64,7 +64,8 @@ def test_cutoffs_catch_junk_within_the_budget_and_only_where_proven(spark):
     def made_up(number: int) -> tuple:
         """Every other text is junk with more symbols, but the two kinds overlap."""
         symbols = draw.expovariate(1 / 10) if number % 2 else draw.uniform(20, 200)
-        return number, f"{prose(number, 30)}{'#' * int(symbols)}", "rare" if number < 60 else (None, "en")[number % 4 < 2]
+        lang = "rare" if number < 60 else (None, "en")[number % 4 < 2]
+        return number, prose(number, 30) + "#" * int(symbols), lang
 
     docs = documents(spark, [made_up(number) for number in range(8000)])
     labels = labels_of(spark, [(number, number % 2) for number in range(4000)])
@@ -73,8 +74,9 @@ def test_cutoffs_catch_junk_within_the_budget_and_only_where_proven(spark):
 
     judged = judge_quality(docs, cutoffs)
     assert judged.where("lang = 'rare' AND NOT kept").isEmpty()
-    unseen = judged.where("doc_id >= 4000").groupBy("lang", F.col("doc_id") % 2).agg(F.avg((~F.col("kept")).cast("int")))
-    assert all(0 < rejected <= 0.1 if is_good else rejected > 0.7 for _, is_good, rejected in unseen.collect())
+    unseen = judged.where("doc_id >= 4000").groupBy("lang", F.col("doc_id") % 2)
+    for _, is_good, rejected in unseen.agg(F.avg((~F.col("kept")).cast("int"))).collect():
+        assert 0 < rejected <= 0.1 if is_good else rejected > 0.7
 
 
 def test_copies_of_one_text_prove_nothing(spark):

@@ -32,7 +32,7 @@ def least_reachable(prints: list[int], names: list[int], distance: int = 3) -> l
     return names.tolist()
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "A tie of FOUR", "a b c a b c a b c", pytest.param(prose(1, 70_000), id="long")])
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "A tie of 2", "a b c " * 3, pytest.param(prose(1, 70_000), id="long")])
 def test_fingerprints(text):
     assert simhash((text or "").encode()) == fingerprint(text)
 
@@ -56,7 +56,7 @@ def test_links_connect_what_all_pairs_would(spark, distance, group_limit):
 def test_components_of_a_long_chain_and_a_big_star(spark):
     links = [(node, node + 1) for node in range(40)] + [(999, node) for node in range(100, 400)] + [(7, 7), (500, 500)]
     roots = connected_components(small_table(spark, links, {"a": "bigint", "b": "bigint"}))
-    assert sorted(roots.collect()) == [(node, 0 if node < 100 else 100) for node in (*range(1, 41), *range(101, 400), 999)]
+    assert dict(roots.collect()) == dict.fromkeys(range(1, 41), 0) | dict.fromkeys([*range(101, 400), 999], 100)
 
 
 def test_groups_of_odd_rows_keep_exactly_one(spark):
@@ -65,7 +65,7 @@ def test_groups_of_odd_rows_keep_exactly_one(spark):
     rows += [(20, prose(2, 50), "en"), (20, prose(2, 50), "de"), (20, prose(3, 50)), *[(None, prose(4, 50))] * 2]
     docs, prints = documents(spark, rows), [fingerprint(row[1]) for row in rows]
     leaders = least_reachable(prints, [99 if row[0] is None else row[0] for row in rows])
-    expected = [(row[0], signed(value), None if lead == 99 else lead) for row, value, lead in zip(rows, prints, leaders)]
+    expected = zip((row[0] for row in rows), map(signed, prints), (None if lead == 99 else lead for lead in leaders))
     assert rows_of(near_duplicate_groups(docs), "*") == Counter(expected)
 
     kept = drop_near_duplicates(docs)

@@ -10,7 +10,8 @@ from clickmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from clickmill.sources.tables import small_table
 from tests.llm.corpora import assert_native, assert_passes_through, rows_of, with_clashing_columns
 
-RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(ALLOW, "a.test", "/"), Rule(BLOCK, "test", "/xy")]
+RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/")]
+RULES += [Rule(ALLOW, "a.test", "/"), Rule(BLOCK, "test", "/xy")]
 LISTED = ["https://bad.example/page?a=1&b=2", "http://bad.example/page?b=2&a=1", "http://x.org/", None, "no scheme"]
 
 # A URL, then its host, path, rule and verdict.
@@ -47,7 +48,7 @@ def test_verdicts(spark, capsys):
 
 @pytest.mark.parametrize("max_blocks", [1, 1000])
 def test_false_hits_of_the_filter_never_block(spark, max_blocks):
-    pages = spark.range(20_000).select(F.col("id").alias("page_id"), F.format_string("http://x.test/%d", "id").alias("url"))
+    pages = spark.range(20_000).selectExpr("id AS page_id", "'http://x.test/' || id AS url")
     listed = pages.where("page_id < 5000")
     hits = BlockedBloomFilter.build(listed, "url", max_blocks).probe(pages, F.col("url"), "hit").where("hit").count()
     assert hits == 20_000 if max_blocks == 1 else 5000 <= hits < 5100

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 Spark's higher-order functions fold the ranked merges over the bytes of each distinct word, with the ranks as a
-literal in the plan. Documents are read in blocks. Words that many blocks share are folded once, up front, and
-all others once in their block, so that neither texts nor tokens are ever shuffled.
+literal in the plan. The corpus's frequent words are folded once, up front, and a rare one once in each document that
+holds it. Only word counts are shuffled, never texts or tokens.
 """
 
 import base64
@@ -15,25 +15,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.text import concat_bytes, let, or_empty
 from clickmill.llm.vocabulary import ID_BITS, NO_TOKEN, Vocabulary, merge_with_heap
+from clickmill.llm.word_blocks import SplitTexts, in_blocks, split_texts
 from clickmill.sources.storage import materialize
 
-# Text per block. A larger block repeats more of its words, but is held in memory as one row.
-BLOCK_BYTES = 12 << 20
+# Text that a task cuts into words at once.
+BLOCK_BYTES = 8 << 20
 
-# Bounds on the encoded words that every task gets a copy of: 170 MB at worst, and a fifth of that for prose.
-MAX_SHARED_WORDS = 1_000_000
-_LONGEST_SHARED_WORD = 32
+# Most that the frequent words may take up with their ids, since every task gets a copy of them.
+SHARED_BYTES = 64 << 20
 
 # Arrays are immutable in Spark, so a fold takes time quadratic in its word. Longer words are merged with a heap.
 LONGEST_FOLDED_WORD = 256
 
-_RANK_SLOTS = 2**14
+_SLOT_SHIFT = 6
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -41,16 +40,20 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _slot(left: Column | int, right: Column | int) -> Column | int:
-    return (left * 257 + right) % _RANK_SLOTS
+def _slot_mask(vocabulary: Vocabulary) -> int:
+    return 2 ** (max(vocabulary.ranks.values()) + 1).bit_length() - 1
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of each pair of ids. Spark searches a map entry by entry, so it is cut into small slots."""
-    slots = [{} for _ in range(_RANK_SLOTS)]
+    """The rank of each pair of ids. Spark searches a map entry by entry, so this is an array of tiny maps.
+
+    A hash of the pair picks the slot. Together with that, the left id determines the right one and serves as the key.
+    """
+    mask, slots = _slot_mask(vocabulary), defaultdict(dict)
     for (left, right), rank in vocabulary.merges.items():
-        slots[_slot(left, right)][left << ID_BITS | right] = rank
-    return _literal(slots, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+        slots[(left << _SLOT_SHIFT ^ right) & mask][left] = rank
+    by_slot = _literal([slots.get(slot) for slot in range(mask + 1)], "array<map<string, bigint>>")
+    return by_slot.cast("array<map<bigint, bigint>>")
 
 
 def _fold_merges(word: Column, rank_map: Column, vocabulary: Vocabulary) -> Column:
@@ -59,13 +62,14 @@ def _fold_merges(word: Column, rank_map: Column, vocabulary: Vocabulary) -> Colu
     The state has an entry per part, and a blank at either end. An entry holds the part's id in its low bits and
     the rank of merging it with the next part above them, so the least entry is the next merge.
     """
-    blank = F.lit(NO_TOKEN).cast("long")
+    blank, mask = F.lit(NO_TOKEN).cast("long"), _slot_mask(vocabulary)
 
     def packed(high: Column, low: Column) -> Column:
         return F.shiftleft(high, ID_BITS).bitwiseOR(low)
 
     def entry(left: Column, right: Column) -> Column:
-        return packed(F.coalesce(rank_map[_slot(left, right)][packed(left, right)], blank), left)
+        slot = F.shiftleft(left, _SLOT_SHIFT).bitwiseXOR(right).bitwiseAND(mask)
+        return packed(F.coalesce(rank_map[slot][left], blank), left)
 
     def merge_best_pair(entries: Column, _: Column) -> Column:
         def merge(merged: Column, place: Column) -> Column:
@@ -89,80 +93,66 @@ def _fold_merges(word: Column, rank_map: Column, vocabulary: Vocabulary) -> Colu
     return let(F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)]), fold)
 
 
-def _in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows regrouped so that each block ends with the text that takes it to ``block_bytes``."""
-    held, room = [], block_bytes
-    for batch in batches:
-        while len(batch):
-            # A row counts for a little more than its text, so that a block of empty texts is bounded too.
-            sizes = (pc.binary_length(batch["text"]).to_numpy() + 64).cumsum(dtype=np.int64)
-            count = min(len(batch), sizes.searchsorted(room) + 1)
-            held.append(batch.slice(0, count))
-            batch, room = batch.slice(count), room - sizes[count - 1]
-            if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], block_bytes
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _words_by_text(block: pa.RecordBatch, pattern: str) -> Iterator[list[str]]:
-    find_words = regex.compile(pattern).findall
-    return (find_words(text.as_py(), concurrent=False) for text in block["text"])
-
-
-def _shared_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, most: int) -> pa.Table:
-    """The ``word`` and ``ids`` of at most ``most`` words, those that the most blocks share. They only save work."""
+def _frequent_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, shared_bytes: int) -> pa.Table:
+    """The ``word`` and ``ids`` of the words that occur more than once, or of the most frequent that fit the bound."""
     pattern = vocabulary.pattern
 
-    def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _in_blocks(batches, block_bytes):
-            words = set(itertools.chain.from_iterable(_words_by_text(block, pattern)))
-            yield pa.record_batch({"word": pa.array(words, pa.binary())})
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_bytes):
+            words, indexes, _ = split_texts(block["text"], pattern)
+            yield pa.record_batch({"word": words, "count": np.bincount(indexes)})
 
-    words = texts.select("text").mapInArrow(distinct_words, "word binary")
-    counts = words.where(F.length("word") <= _LONGEST_SHARED_WORD).groupBy("word").count().where("count > 1")
-    counts = materialize(counts.select("word", F.floor(4 * F.log2("count")).alias("tier")), "shared-words")
-    tiers = sorted(counts.groupBy("tier").count().collect(), reverse=True)
+    counts = texts.select("text").mapInArrow(count_words, "word binary, count long")
+    counts = counts.where(F.length("word") <= LONGEST_FOLDED_WORD).groupBy("word")
+    repeated = materialize(counts.agg(F.floor(4 * F.log2(F.sum("count"))).alias("tier")).where("tier > 0"), "words")
+    # At worst, a word takes a four-byte id for each of its bytes, besides itself and two offsets.
+    tiers = sorted(repeated.groupBy("tier").agg(F.sum(5 * F.length("word") + 8)).collect(), reverse=True)
     sizes = itertools.accumulate(size for _, size in tiers)
-    shared = counts.where(F.col("tier").isin([tier for (tier, _), size in zip(tiers, sizes) if size <= most]))
+    frequent = repeated.where(F.col("tier").isin([row.tier for row, size in zip(tiers, sizes) if size <= shared_bytes]))
+    frequent = frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
     ids = let(_rank_map(vocabulary), lambda ranks: _fold_merges(F.col("word"), ranks, vocabulary))
-    shared = shared.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    return shared.select("word", ids.alias("ids")).toArrow()
-
-
-def _as_one_list(**fields: pa.Array) -> pa.ListArray:
-    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays([0, len(entries)], entries)
-
-
-def _word_blocks(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, shared: pa.Table) -> DataFrame:
-    """A row per block: its distinct ``words``, with their ids where known, and its ``docs`` as indexes into them."""
+    return frequent.select("word", ids.alias("ids")).toArrow()
+
+
+def _runs_and_gaps(split: SplitTexts, ids: pa.ListArray) -> dict[str, pa.ListArray]:
+    """Per text, the ``runs`` of known ids, its distinct ``rare_words`` and the ``gaps`` between runs they fill."""
+    (words, indexes, starts), texts = split, np.arange(len(split.starts))
+    by_word = ids.take(indexes)
+    gaps = np.flatnonzero(by_word.is_null())
+    gap_starts, gap_texts = gaps.searchsorted(starts), starts.searchsorted(gaps, "right") - 1
+    runs = pa.ListArray.from_arrays(by_word.offsets.take(np.sort(np.append(starts, gaps))), by_word.values)
+    rare, fillers = np.unique(gap_texts * len(words) + indexes[gaps], return_inverse=True)
+    rare_starts = rare.searchsorted(texts * len(words))
+    return {
+        "runs": pa.ListArray.from_arrays(gap_starts + texts, runs),
+        "rare_words": pa.ListArray.from_arrays(rare_starts, words.take(rare % len(words))),
+        "gaps": pa.ListArray.from_arrays(gap_starts, (fillers - rare_starts[gap_texts]).astype(np.int32)),
+    }
+
+
+def _look_up_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, frequent: pa.Table) -> DataFrame:
     pattern, ranks, whole_word_pieces = vocabulary.pattern, vocabulary.ranks, vocabulary.whole_word_pieces
-    shared_words, shared_ids = (column.combine_chunks() for column in shared.columns)
+    frequent_words, frequent_ids = (column.combine_chunks() for column in frequent.columns)
 
-    def known_ids(words: pa.Array) -> pa.Array:
+    def known_ids(words: pa.Array) -> pa.ListArray:
         long_words = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).to_pylist()
         unfolded = {word: merge_with_heap(word, ranks) for word in long_words}
         unfolded |= {piece: [ranks[piece]] for piece in whole_word_pieces}
-        known_words = pa.concat_arrays([pa.array(list(unfolded), shared_words.type), shared_words])
-        ids = pa.concat_arrays([pa.array(list(unfolded.values()), shared_ids.type), shared_ids])
-        return ids.take(pc.index_in(words, known_words))
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _in_blocks(batches, block_bytes):
-            index = defaultdict(itertools.count().__next__)
-            docs = [np.fromiter(map(index.__getitem__, words), np.int32) for words in _words_by_text(block, pattern)]
-            words = pa.array(list(index), pa.binary())
-            yield pa.record_batch(
-                {
-                    "words": _as_one_list(bytes=words, ids=known_ids(words)),
-                    "docs": _as_one_list(id=block["id"], words=pa.array(docs, pa.list_(pa.int32()))),
-                }
-            )
-
-    docs_type = f"array<struct<id: {texts.schema['id'].dataType.simpleString()}, words: array<int>>>"
-    return texts.mapInArrow(split, f"words array<struct<bytes: binary, ids: array<int>>>, docs {docs_type}")
+        known = pa.concat_arrays([frequent_words, pa.array(list(unfolded), frequent_words.type)])
+        # Searching the other way round would build a far larger hash table for every block.
+        places = pc.index_in(known, words).fill_null(len(words)).to_numpy()
+        sources = np.full(len(words) + 1, -1)
+        np.maximum.at(sources, places, np.arange(len(known)))
+        ids = pa.concat_arrays([frequent_ids, pa.array(list(unfolded.values()), frequent_ids.type)])
+        return ids.take(pa.array(sources[:-1], mask=sources[:-1] < 0))
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, block_bytes):
+            split = split_texts(block["text"], pattern)
+            yield pa.record_batch({"id": block["id"]} | _runs_and_gaps(split, known_ids(split.words)))
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(look_up, f"id {id_type}, runs array<array<int>>, rare_words array<binary>, gaps array<int>")
 
 
 def encode(
@@ -171,29 +161,26 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
-    max_shared_words: int = MAX_SHARED_WORDS,
+    shared_bytes: int = SHARED_BYTES,
 ) -> DataFrame:
     """The id and the ``token_ids`` of every row, repeated rows included. The two sizes never change a result.
 
     A null or empty text has no tokens, and a text of any length is encoded whole. There are no special tokens:
-    their strings are ordinary text.
+    their strings are ordinary text. Bytes that are not valid UTF-8 are read as U+FFFD.
     """
-    texts = docs.select(F.col(id_col).alias("id"), or_empty(F.col(text_col)).alias("text"))
-    shared = _shared_words(texts, vocabulary, block_bytes, max_shared_words)
-
-    def encode_words(ranks: Column) -> Column:
-        fold = partial(_fold_merges, rank_map=ranks, vocabulary=vocabulary)
-        return F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(or_empty(F.col(text_col))).alias("text"))
+    frequent = _frequent_words(texts, vocabulary, block_bytes, shared_bytes)
 
-    def encode_docs(word_ids: Column) -> Column:
-        def encode_doc(doc: Column) -> Column:
-            token_ids = F.flatten(F.transform(doc["words"], lambda word: word_ids[word]))
-            return F.struct(doc["id"].alias(id_col), token_ids.alias("token_ids"))
+    def fold_rare_words(ranks: Column) -> Column:
+        return F.transform("rare_words", lambda word: _fold_merges(word, ranks, vocabulary))
 
-        return F.transform("docs", encode_doc)
+    def fill_gaps(rare_ids: Column) -> Column:
+        pairs = F.zip_with("runs", "gaps", lambda run, gap: F.array(run, F.coalesce(rare_ids[gap], F.array())))
+        return F.flatten(F.flatten(pairs))
 
-    blocks = _word_blocks(texts, vocabulary, block_bytes, shared)
-    return blocks.select(F.inline(let(let(_rank_map(vocabulary), encode_words), encode_docs)))
+    token_ids = let(let(_rank_map(vocabulary), fold_rare_words), fill_gaps)
+    looked_up = _look_up_words(texts, vocabulary, block_bytes, frequent)
+    return looked_up.select(F.col("id").alias(id_col), token_ids.alias("token_ids"))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-The procedure is Learn then Test (Angelopoulos et al., 2021). Rules and candidate cutoffs are fixed in advance, so
-all labelled documents are a holdout. Every step is a DataFrame operation.
+As in Learn then Test (Angelopoulos et al., 2021), rules and candidate cutoffs are fixed in advance, so all
+labelled documents are a holdout. Every step is a DataFrame operation.
 """
 
 import math
@@ -166,10 +166,11 @@ def calibrate_cutoffs(
 ) -> DataFrame:
     """Per ``stratum`` and ``rule``, the ``cutoff`` in thousandths and the holdout counts that support it.
 
-    The rules share the allowed false rejection equally, and strata and rules share the chance of error equally
-    (Bonferroni). A rule's cutoffs are nested, so testing them from the loosest needs no further correction. All
-    that pass are safe at once. Of those, the one with the fewest mistakes on the holdout is taken, and placed midway
-    in the gap below the scores that it rejects. A rule that is unproven or useless in a stratum gets no row.
+    The strata share the chance of error equally (Bonferroni), and an exact binomial bound says how many of a
+    stratum's good texts may be rejected. The rules share that number equally, each being charged one text more for
+    having had its cutoff picked from the data (Tukey's equivalent blocks). All cutoffs within a rule's share are then
+    safe at once. Of those, the one with the fewest mistakes on the holdout is taken, and placed midway in the gap
+    below the scores that it rejects. A rule that is useless in a stratum, or unproven for lack of labels, gets no row.
 
     Label 1 means good and 0 bad. Other labels and null ids are ignored, a document labelled both ways is good,
     and null is a stratum like any other.
@@ -178,7 +179,7 @@ def calibrate_cutoffs(
     verdicts = broadcast_if_small(verdicts.agg(F.bool_or(F.col(label_col) == 1).alias("is_good")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(stratum_col).alias("stratum"))
     holdout = texts.join(verdicts, "id")
-    tests = max(1, holdout.select("stratum").distinct().count()) * len(RULES)
+    strata = max(1, holdout.select("stratum").distinct().count())
 
     strictest_last = Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
     candidates = _holdout_histogram(holdout).select(
@@ -195,7 +196,8 @@ def calibrate_cutoffs(
     rules = candidates.groupBy("stratum", "rule").agg(
         F.sum("good").alias("good"), F.collect_list("candidate").alias("candidates")
     )
-    allowed = most_rejections(F.col("good"), budget.false_rejection / len(RULES), (1 - budget.confidence) / tests)
+    together = most_rejections(F.col("good"), budget.false_rejection, (1 - budget.confidence) / strata)
+    allowed = F.floor((together + 1) / len(RULES)) - 1
     safe = let(allowed, lambda most: F.filter("candidates", lambda candidate: candidate["good_rejected"] <= most))
     best = rules.select("stratum", "rule", "good", F.inline(F.array(F.array_max(safe))))
     return best.where(F.col("gain") > 0).select("stratum", "rule", "cutoff", "good", "good_rejected", "bad_rejected")

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from clickmill.llm.rows import annotate, document_key, salted_join
 from clickmill.llm.suffix_sort import DIGIT_BYTES, anchors_of, find_copies, runs, sort_to_depth
 from clickmill.llm.text import concat_bytes, let, utf8
+from clickmill.llm.word_blocks import flat_bytes
+from clickmill.session import freeing_shuffles
 from clickmill.sources.storage import materialize
 
 WINDOW = 400
@@ -79,11 +81,9 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
     """Cut the suffixes that hold a whole window into runs. Of equal runs that lie close together, only one goes on."""
     reach = _reach(window)
     for batch in batches:
-        texts = batch["text"].cast(pa.large_binary())
-        _, offsets, content = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+        content, offsets = flat_bytes(batch["text"])
         found = []
-        for first in range(offsets[0], offsets[-1] - window + 1, _SCAN_BYTES):
+        for first in range(0, offsets[-1] - window + 1, _SCAN_BYTES):
             size = min(_SCAN_BYTES, offsets[-1] - window + 1 - first)
             data = content.slice(first, size + window - 1).to_pybytes()
             low, high = offsets.searchsorted([first, first + size - 1], "right")
@@ -151,7 +151,7 @@ def _tied_runs(all_runs: DataFrame, cell_runs: int) -> DataFrame:
 
 
 def _with_pieces(tied: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    per_text = tied.groupBy("key").agg(F.collect_set(F.struct(*_TIED_RUN)).alias("runs"))
+    per_text = materialize(tied.groupBy("key").agg(F.collect_set(F.struct(*_TIED_RUN)).alias("runs")), "tied-runs")
 
     def with_piece(text: Column, run: Column) -> Column:
         return run.withField("piece", F.substring(text, run["start"] + 1, run["count"] + window - 1))
@@ -186,7 +186,8 @@ def repeated_spans(
     if window < 2 * DIGIT_BYTES or cell_runs < 4:
         raise ValueError(f"The window must be at least {2 * DIGIT_BYTES} bytes, and a cell at least 4 runs.")
     texts = docs.select(document_key(id_col, text_col).alias("key"), utf8(F.col(text_col)).alias("text"))
-    covered = _repeated_runs(texts.where(F.length("text") >= window), window, cell_runs)
+    with freeing_shuffles(docs.sparkSession):
+        covered = _repeated_runs(texts.where(F.length("text") >= window), window, cell_runs)
     covered = covered.select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end")).distinct()
 
     in_order = Window.partitionBy("key").orderBy("start", "end")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickmill.llm.rows import nulls_last
+from clickmill.llm.rows import nulls_last, typed_like
 from clickmill.llm.text import or_empty
 from clickmill.sources.storage import materialize
 
@@ -116,5 +116,6 @@ def format_chats(
     that share one are ordered by role and then by the MD5 of their text, and a repeated row counts once.
     """
     turns = _turns(log, turns_per_part)
-    rendered = _render(turns.join(_maximal_slots(turns), "slot"), template)
+    kept = _maximal_slots(turns)
+    rendered = _render(turns.withColumn("slot", typed_like(F.col("slot"), kept, "slot")).join(kept, "slot"), template)
     return rendered.select(F.col("slot.conversation.value").alias("conv_id"), "slot.part", *rendered.columns[1:])

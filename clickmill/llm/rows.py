@@ -5,6 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bounds the array from which a row's copies are generated.
+_COPIES_AT_ONCE = 65_536
+
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that the table does not use."""
@@ -52,18 +55,25 @@ def annotate(
     return joined.withColumns(dict(columns(note))).drop(name)
 
 
+def typed_like(key: Column, other: DataFrame, name: str) -> Column:
+    """A struct key with just the type of its match. A join would cast it otherwise, and shuffle its rows once more."""
+    return key.cast(other.schema[name].dataType)
+
+
 def take_copies(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each ``key`` in ``wanted``, one of the rows with that key, repeated ``copies`` times.
 
     The rows are shuffled once. Those that share a key are cut down to one before the shuffle too.
     """
     key_name, rank, copies = (spare_name(rows, stem) for stem in ("key", "rank", "copies"))
-    ranked = rows.withColumn(key_name, key).withColumn(
+    ranked = rows.withColumn(key_name, typed_like(key, wanted, "key")).withColumn(
         rank, F.row_number().over(Window.partitionBy(key_name).orderBy(row_digest(rows)))
     )
     wanted = wanted.where(F.col("copies") > 0).select(F.col("key").alias(key_name), F.col("copies").alias(copies))
     taken = ranked.where(F.col(rank) == 1).join(wanted, key_name)
-    return taken.withColumn(rank, F.explode(F.sequence(F.lit(1), copies))).drop(key_name, rank, copies)
+    portions = taken.withColumn(copies, F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(_COPIES_AT_ONCE))))
+    return portions.withColumn(rank, each_copy).drop(key_name, rank, copies)
 
 
 def _with_salt(rows: DataFrame, spread: Sequence[str]) -> tuple[DataFrame, str]:

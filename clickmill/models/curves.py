@@ -28,7 +28,7 @@ _RUN_KEY = ("model", "split", "iteration")
 _BAND_KEY = "model int, split string, iteration int, band bigint"
 
 # Iterations whose margins share one shuffle.
-ROUNDS_PER_SHUFFLE = 64
+STRETCH_LENGTH = 64
 
 # Rows whose margins are merged into runs before any is sent.
 _RUN_ROWS = 524_288
@@ -129,7 +129,7 @@ def auc_curves(
     row_count: int,
     first_iteration: float = -math.inf,
     is_stored: bool = False,
-    rounds_per_shuffle: int = ROUNDS_PER_SHUFFLE,
+    stretch_length: int = STRETCH_LENGTH,
 ) -> DataFrame:
     """The exact ``auc`` per model, ``split`` and iteration, over the rows with a 0/1 label.
 
@@ -145,10 +145,10 @@ def auc_curves(
     band_count = math.ceil(row_count / sizing.limit(spark, sizing.ROWS_PER_TASK))
     probe_share = min(1.0, min(max(_MIN_PROBES, _PROBES_PER_BAND * band_count), _MAX_PROBES) / max(row_count, 1))
     with temporary_scratch(spark), freeing_shuffles(spark), closing(RollingTable(spark)) as state:
-        if not is_stored and (band_count > 1 or len(iterations) > rounds_per_shuffle):
+        if not is_stored and (band_count > 1 or len(iterations) > stretch_length):
             rows = materialize(rows, "evaluation-rows")
         done = -math.inf
-        for stretch in itertools.batched(iterations, rounds_per_shuffle):
+        for stretch in itertools.batched(iterations, stretch_length):
             current, done = [model.stretch(done, stretch[-1]) for model in models], stretch[-1]
             points += _stretch_auc(rows, current, label, stretch[0], band_count, probe_share).collect()
             if done < iterations[-1]:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # The feature plan alone has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression takes longer than building a large plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state only grows, so it must not lie on the heap, and a batch should upload only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,12 +11,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.llm.rows import nulls_last, salted_join
+from clickmill.llm.rows import salted_join
 from clickmill.llm.text import let, or_empty
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.sources.cache import digest
 from clickmill.sources.storage import list_names, materialize, write_table
-from clickmill.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -51,20 +50,25 @@ DEFAULT_RULES = (
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
 )
 
-# A row lists the rule ``versions`` that a blob was scanned with, or some ``findings`` in it, or both.
-_LEDGER = {
-    "blob": "binary",
-    "versions": "array<string>",
-    "findings": "array<struct<version: string, start: bigint, end: bigint>>",
-}
+# A row lists the rule ``versions`` that a blob was scanned with, or some ``findings`` in it.
+_LEDGER = "blob binary, versions array<string>, findings array<struct<version: string, start: bigint, end: bigint>>"
 
 
 def _blob(text: Column) -> Column:
     return F.unhex(F.sha2(or_empty(text), 256))
 
 
+def _sighting() -> Column:
+    """A short name for a blob under one id. Should two collide, a blob is merely scanned twice."""
+    return F.xxhash64("blob", "id")
+
+
+def _is_pending(place: int) -> Column:
+    return F.bit_get("pending", F.lit(place)) == 1
+
+
 def _matches(text: Column, rule: SecretRule) -> Column:
-    """Per match, in order: the ``gap`` since the match before, its ``length``, and whether it ``counts``."""
+    """Per match: its ``place``, the ``gap`` since the match before, its ``length``, and whether it ``counts``."""
 
     def lengths(pieces: Column) -> Column:
         return F.transform(pieces, lambda piece: F.length(piece))
@@ -73,11 +77,12 @@ def _matches(text: Column, rule: SecretRule) -> Column:
         groups = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else found
         matches = F.arrays_zip(
             F.array_repeat(F.lit(rule.version), F.size(found)),
+            F.sequence(F.lit(1), F.size(found)),
             F.slice(lengths(F.split(text, rule.pattern)), 1, F.size(found)),
             lengths(found),
             F.transform(groups, lambda group: F.length(group) >= rule.min_length),
         )
-        matches = matches.cast("array<struct<version: string, gap: int, length: int, counts: boolean>>")
+        matches = matches.cast("array<struct<version: string, place: int, gap: int, length: int, counts: boolean>>")
         return F.when(F.size(found) > 0, matches)
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), describe)
@@ -86,18 +91,13 @@ def _matches(text: Column, rule: SecretRule) -> Column:
 def _findings(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """The ``findings`` of each ``blob`` that has some, under the rules that its ``pending`` bits name."""
     by_rule = [F.when(_is_pending(place), _matches(F.col("text"), rule)) for place, rule in enumerate(rules)]
-    matches = F.posexplode(F.flatten(F.array_compact(F.array(*by_rule)))).alias("place", "match")
-    matches = blobs.select("blob", matches).select("blob", "place", "match.*").distinct()
+    matches = blobs.select("blob", F.inline(F.flatten(F.array_compact(F.array(*by_rule))))).distinct()
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "version").orderBy("place"))
     finding = F.struct("version", (F.col("end") - F.col("length")).alias("start"), "end")
     spans = matches.withColumn("end", end).where("counts")
     return spans.groupBy("blob", "version").agg(F.collect_list(finding).alias("findings")).drop("version")
 
 
-def _is_pending(place: int) -> Column:
-    return F.bit_get("pending", F.lit(place)) == 1
-
-
 class SecretLedger:
     """What has been scanned so far, in a folder. Each scan adds one whole part to it, or none if it fails."""
 
@@ -107,23 +107,23 @@ class SecretLedger:
     def read(self) -> DataFrame:
         """All entries: per ``blob``, rule ``versions`` that it was scanned with or ``findings`` in it."""
         parts = [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder) if name.startswith("scan-")]
-        return self.spark.read.parquet(*parts) if parts else small_table(self.spark, [], _LEDGER)
+        return self.spark.read.schema(_LEDGER).parquet(*parts)
 
     def _pending(self, paths: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-        """Per blob that some rule has not seen: one ``path`` that holds it, and a ``pending`` bit per such rule."""
+        """Per blob that some rule has not seen: one ``sighting`` of it, and a ``pending`` bit per such rule."""
         has_seen = (F.array_contains("versions", rule.version).cast("long") for rule in rules)
         bits = sum(F.shiftleft(bit, place) for place, bit in enumerate(has_seen))
         seen = self.read().groupBy("blob").agg(F.bit_or(bits).alias("seen"))
-        blobs = paths.groupBy("blob").agg(F.min(F.xxhash64(nulls_last(F.col("id")))).alias("path"))
+        blobs = paths.groupBy("blob").agg(F.min(_sighting()).alias("sighting"))
         pending = 2 ** len(rules) - 1 - F.zeroifnull("seen")
-        return blobs.join(seen, "blob", "left").select("blob", "path", pending.alias("pending")).where("pending != 0")
+        return blobs.join(seen, "blob", "left").withColumn("pending", pending).where("pending != 0")
 
     def _record(self, texts: DataFrame, paths: DataFrame, rules: Sequence[SecretRule]) -> None:
-        pending = broadcast_if_small(self._pending(paths, rules))
+        pending = materialize(self._pending(paths, rules), "pending-blobs")
         if pending.isEmpty():
             return
-        texts = texts.select("blob", F.xxhash64(nulls_last(F.col("id"))).alias("path"), "text")
-        findings = _findings(texts.join(pending, ["blob", "path"]), rules)
+        to_scan = broadcast_if_small(pending.select("sighting", "pending"))
+        findings = _findings(texts.withColumn("sighting", _sighting()).join(to_scan, "sighting"), rules)
         versions = F.array(*[F.when(_is_pending(place), rule.version) for place, rule in enumerate(rules)])
         scanned = pending.select("blob", F.array_compact(versions).alias("versions"))
         write_table(scanned.unionByName(findings, allowMissingColumns=True), f"{self.folder}/scan-{uuid.uuid4().hex}")

@@ -74,8 +74,13 @@ def _fold_merges(word: Column, rank_map: Column, vocabulary: Vocabulary) -> Colu
     def merge_best_pair(entries: Column, _: Column) -> Column:
         def merge(merged: Column, place: Column) -> Column:
             before, after = entries[place - 2].bitwiseAND(blank), entries[place + 1].bitwiseAND(blank)
-            renewed = F.array(entry(before, merged), entry(merged, after))
-            return F.concat(F.slice(entries, 1, place - 2), renewed, F.slice(entries, place + 2, LONGEST_FOLDED_WORD))
+            return F.transform(
+                F.slice(entries, 2, LONGEST_FOLDED_WORD + 1),
+                lambda later, index: F.when(index >= place, later)
+                .when(index < place - 2, entries[index])
+                .when(index < place - 1, entry(before, merged))
+                .otherwise(entry(merged, after)),
+            )
 
         def apply(best: Column) -> Column:
             rank, place = F.shiftright(best, ID_BITS), F.array_position(entries, best).cast("int")
@@ -132,18 +137,18 @@ def _runs_and_gaps(split: SplitTexts, ids: pa.ListArray) -> dict[str, pa.ListArr
 
 def _look_up_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, frequent: pa.Table) -> DataFrame:
     pattern, ranks, whole_word_pieces = vocabulary.pattern, vocabulary.ranks, vocabulary.whole_word_pieces
-    frequent_words, frequent_ids = (column.combine_chunks() for column in frequent.columns)
+    frequent_words, frequent_ids = frequent.columns
 
     def known_ids(words: pa.Array) -> pa.ListArray:
         long_words = words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).to_pylist()
         unfolded = {word: merge_with_heap(word, ranks) for word in long_words}
         unfolded |= {piece: [ranks[piece]] for piece in whole_word_pieces}
-        known = pa.concat_arrays([frequent_words, pa.array(list(unfolded), frequent_words.type)])
+        known = pa.chunked_array([*frequent_words.chunks, pa.array(list(unfolded), frequent_words.type)])
         # Searching the other way round would build a far larger hash table for every block.
         places = pc.index_in(known, words).fill_null(len(words)).to_numpy()
         sources = np.full(len(words) + 1, -1)
         np.maximum.at(sources, places, np.arange(len(known)))
-        ids = pa.concat_arrays([frequent_ids, pa.array(list(unfolded.values()), frequent_ids.type)])
+        ids = pa.concat_arrays([*frequent_ids.chunks, pa.array(list(unfolded.values()), frequent_ids.type)])
         return ids.take(pa.array(sources[:-1], mask=sources[:-1] < 0))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

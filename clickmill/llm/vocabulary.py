@@ -37,7 +37,7 @@ def merge_with_heap(word: bytes, ranks: Mapping[bytes, int], fewest_parts: int =
 class Vocabulary:
     """The rank of every piece, which is also its token id, and the pattern whose matches are encoded one by one.
 
-    As in all common patterns, a space that follows a visible character must begin a new match.
+    As in all common patterns, every character must match, and a space after a visible one must begin a new match.
     """
 
     ranks: Mapping[bytes, int]

@@ -1,6 +1,8 @@
 """What a task does with a block of texts in Arrow: reading their bytes in place, and cutting them into words."""
 
+import itertools
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -42,25 +44,42 @@ class SplitTexts(NamedTuple):
     starts: np.ndarray
 
 
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and every space that follows a visible character."""
+    # Printable ASCII, and the two-byte characters from U+00C0 on, hold no white space.
+    ends_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:-1] = ends_visible & (data[2:] == 0x20)
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _matches(stretches: pa.Array, inner: int, pattern: str) -> pa.ListArray:
+    """Each stretch's matches. The first ``inner`` run from one cut space to another, so they are searched as one."""
+    content, offsets = flat_bytes(stretches)
+    find = partial(regex.compile(pattern).findall, concurrent=False)
+    searched = [str(content[: offsets[inner]], "utf-8"), *stretches[inner:].to_pylist()]
+    matches = pa.array(itertools.chain.from_iterable(map(find, searched)), pa.binary())
+    _, match_offsets = flat_bytes(matches)
+    if match_offsets[-1] != offsets[-1]:
+        raise ValueError("The split pattern must match every character of a text.")
+    return pa.ListArray.from_arrays(match_offsets.searchsorted(offsets), matches)
+
+
 def split_texts(texts: pa.Array, pattern: str) -> SplitTexts:
     """Cut texts into the matches of a pattern under which a space after a visible character always begins a match.
 
     The texts are first cut at such spaces, so the pattern, which is slow, sees each distinct stretch only once.
     """
     content, offsets = flat_bytes(texts)
-    data = np.frombuffer(content, np.uint8)
-    # Printable ASCII, and the two-byte characters from U+00C0 on, hold no white space.
-    ends_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1], is_cut[offsets] = ends_visible & (data[2:] == 0x20), True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _cuts(np.frombuffer(content, np.uint8), offsets)
     stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
+    indexes, firsts = stretches.indices.to_numpy(), cuts.searchsorted(offsets)
+    is_outer = np.zeros(len(stretches.dictionary), bool)
+    is_outer[indexes[firsts[firsts < len(indexes)]]] = is_outer[indexes[firsts[firsts > 0] - 1]] = True
+    inner_first = is_outer.argsort(kind="stable")
 
-    find_words, found, ends = regex.compile(pattern).findall, [], [0]
-    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
-        found += find_words(stretch, concurrent=False)
-        ends.append(len(found))
-    words = pa.array(found, pa.binary()).dictionary_encode()
-    by_stretch = pa.ListArray.from_arrays(ends, words.indices).take(stretches.indices)
-    starts = by_stretch.offsets.to_numpy()[cuts.searchsorted(offsets)]
-    return SplitTexts(words.dictionary, by_stretch.values.to_numpy(), starts)
+    matches = _matches(stretches.dictionary.take(inner_first), np.count_nonzero(~is_outer), pattern)
+    words = matches.values.dictionary_encode()
+    by_stretch = pa.ListArray.from_arrays(matches.offsets, words.indices).take(inner_first.argsort()[indexes])
+    return SplitTexts(words.dictionary, by_stretch.values.to_numpy(), by_stretch.offsets.to_numpy()[firsts])

@@ -4,7 +4,10 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from clickmill.llm.byte_bpe import LONGEST_FOLDED_WORD, decode, encode
 from clickmill.llm.queries import standard_vocabulary
 from clickmill.llm.vocabulary import Vocabulary, merge_with_heap
+from clickmill.llm.word_blocks import split_texts
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 # Made up so that a longer piece outranks its parts, and so that no merge leads to the last piece.
@@ -61,6 +65,13 @@ def test_the_heap_merges_like_tiktoken(word):
     assert merge_with_heap(word.encode(), TANGLED.ranks) == tiktoken_of(TANGLED).encode_ordinary(word)
 
 
+@given(st.lists(st.text("as'9.  \né\u00a0\u2028中", max_size=12), min_size=1, max_size=12))
+def test_splitting_by_distinct_stretches_equals_splitting_each_text(texts):
+    words, indexes, starts = split_texts(pa.array(["skipped", *texts])[1:], TANGLED.pattern)
+    found = [words.take(own).cast(pa.string()).to_pylist() for own in np.split(indexes, starts[1:-1])]
+    assert found == [regex.findall(TANGLED.pattern, text) for text in texts]
+
+
 def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
     def decoded(ids):
         return spark.range(1).select(decode(F.lit(ids).cast("array<int>"), TANGLED).alias("data")).first().data

@@ -14,6 +14,7 @@ from clickmill.models.binning import learn_vocabulary
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import learn_group_stats
 from clickmill.operators.ordering import RowOrder
+from clickmill.operators.sizing import spread
 from clickmill.operators.splits import combine_with_split, tail_split, training_size
 from clickmill.plans import catalogue
 from clickmill.schemas import FILE_ORDER, KEY_COLUMNS, LABEL
@@ -55,7 +56,7 @@ def add_click_features(
         features.append(catalogue.NEXT_CLICK)
     preparations = [
         lambda: add_features(clicks, [feature for feature in features if "ip" in feature.keys], order, "ip"),
-        lambda: learn_group_stats(clicks, [feature for feature in features if "ip" not in feature.keys]),
+        lambda: learn_group_stats(spread(clicks), [feature for feature in features if "ip" not in feature.keys]),
         order.measure,
     ]
     rows, attach_code_stats, _ = run_concurrently(clicks.sparkSession, lambda prepare: prepare(), preparations)

@@ -13,6 +13,7 @@ from clickmill.operators.group_stats import (
     Count,
     DistinctCount,
     Feature,
+    GroupStat,
     Mean,
     SmallIntVariance,
     Variance,
@@ -23,6 +24,7 @@ from clickmill.operators.group_stats import (
 )
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import NextGap
+from clickmill.operators.sizing import spread
 from clickmill.operators.splits import combine_with_split, fold_starts, tail_split, training_size
 from clickmill.plans import catalogue
 from clickmill.schemas import FILE_ORDER, KEY_COLUMNS, LABEL
@@ -38,6 +40,11 @@ def features_per_click(clicks: DataFrame, features: Sequence[Feature]) -> DataFr
     return enriched.select(*FILE_ORDER, *[feature.name for feature in features])
 
 
+def _coarse_stats_per_click(clicks: DataFrame, stats: Sequence[GroupStat]) -> DataFrame:
+    clicks = with_time_fields(clicks)
+    return learn_group_stats(spread(clicks), stats)(clicks).select(*FILE_ORDER, *[stat.name for stat in stats])
+
+
 def coarse_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every click the sizes of its groups by app, channel, handset type and hour."""
     features = [
@@ -46,7 +53,7 @@ def coarse_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         Count("channel_tcount", ("channel", "day", "hour")),
         Count("app_label_count", ("app",), LABEL),
     ]
-    return features_per_click(ClickTables(spark, data_dir).clicks(), features)
+    return _coarse_stats_per_click(ClickTables(spark, data_dir).clicks(), features)
 
 
 def audience_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def audience_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
         DistinctCount("device_os_ips", ("device", "os"), "ip"),
         DistinctCount("app_hour_ips", ("app", "day", "hour"), "ip"),
     ]
-    return features_per_click(ClickTables(spark, data_dir).clicks(), features)
+    return _coarse_stats_per_click(ClickTables(spark, data_dir).clicks(), features)
 
 
 def coarse_mean_variance(spark: SparkSession, data_dir: str) -> DataFrame:

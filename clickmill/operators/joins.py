@@ -51,7 +51,7 @@ def group_lookup(
     # Fewer than n groups can each hold more than an n-th of the rows, which bounds the broadcast.
     most_hot = sizing.limit(summary.sparkSession, sizing.MAX_BROADCAST_ROWS)
     ((row_count,),) = summary.agg(F.sum(size)).collect()
-    hot = F.broadcast(summary.where(F.col(size) > row_count // most_hot).select(*keys, values.alias("_hot")))
+    hot = F.broadcast(summary.where(F.col(size) * float(most_hot) > row_count).select(*keys, values.alias("_hot")))
     others = summary.select(*keys, F.lit(-1).alias("_salt"), values.alias("_values"))
 
     def attach(rows: DataFrame) -> DataFrame:

@@ -89,7 +89,9 @@ def _staged_margins(
             yield index, iteration, margins
 
 
-def _with_margins_after(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+def with_margins_after(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Add the outputs of each model's trees to the rows' ``_margin_<index>``."""
+
     def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             latest = {f"_margin_{index}": margins for index, _, margins in _staged_margins(chunk, models)}
@@ -152,7 +154,7 @@ def auc_curves(
             current, done = [model.stretch(done, stretch[-1]) for model in models], stretch[-1]
             points += _stretch_auc(rows, current, label, stretch[0], band_count, probe_share).collect()
             if done < iterations[-1]:
-                rows = state.advance(_with_margins_after(rows, current))
+                rows = state.advance(with_margins_after(rows, current))
     return small_table(spark, [(models[index].name, *point) for index, *point in points], _CURVE)
 
 
@@ -190,6 +192,11 @@ def brier(prediction: Prediction) -> Column:
 LOSSES: Mapping[str, Metric] = {"log_loss": log_loss(), "brier": brier}
 
 
+def formula(metric: Metric) -> str:
+    """The metric's expression as text, which tells it from another one of the same name."""
+    return str(metric(Prediction(*map(F.col, Prediction._fields))))
+
+
 def metric_curves(
     rows: DataFrame, models: Sequence[Model], label: str, metrics: Mapping[str, Metric], first: float = -math.inf
 ) -> DataFrame:

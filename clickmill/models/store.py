@@ -1,7 +1,7 @@
 """Models at rest: the tables ``saved_models`` (a row per model) and ``model_nodes`` (a row per tree node)."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from clickmill import schemas
 from clickmill.models.boosting import Fit
 from clickmill.models.trees import Model, Node
 from clickmill.session import run_concurrently
+from clickmill.sources.cache import claim_input, digest
 from clickmill.sources.storage import publishing, read_json, write_json
 from clickmill.sources.tables import ClickTables, small_table
 
@@ -92,13 +93,10 @@ def load_fit(spark: SparkSession, folder: str) -> Fit | None:
     return Fit(model, *(dict(enumerate(details.get(curve, ()), 1)) for curve in ("valid_auc", "valid_loss")))
 
 
-def load_or_fit(spark: SparkSession, folder: str, train: Callable[[], Fit]) -> tuple[Fit, bool]:
-    """The fit in ``folder``, trained and saved first unless a whole one is there, and whether it was."""
-    if saved := load_fit(spark, folder):
-        return saved, True
-    fitted = train()
-    save_fit(spark, fitted, folder)
-    return fitted, False
+def claim_models(spark: SparkSession, folder: str, models: Sequence[Model]) -> None:
+    """Tie the scores that are stored in a folder to these models, or raise if they are those of others."""
+    trees = [(model.name, [sorted(tree.items()) for tree in model.in_use().trees.values()]) for model in models]
+    claim_input(spark, folder, "model-set", digest(trees))
 
 
 def split_counts(models: DataFrame, nodes: DataFrame, top: int) -> DataFrame:

@@ -64,6 +64,14 @@ def add_click_features(
     return attach_code_stats(order.number(rows.drop("second"), lags=lags, span=span, attach=next_clicks))
 
 
+def with_compact_types(features: DataFrame) -> DataFrame:
+    """Narrow the numeric predictors to their compact types, and add ``wrapped``: whether a count wrapped around."""
+    types = catalogue.COMPACT_TYPES
+    too_large = [F.col(name) > type_limit(kind) for name, kind in types.items() if type_limit(kind)]
+    narrowed = {name: narrow(F.col(name), kind) for name, kind in types.items()}
+    return features.withColumn("wrapped", reduce(or_, too_large)).withColumns(narrowed)
+
+
 @dataclass(frozen=True)
 class Holdout:
     """Where the combined log divides into 'train', 'valid' and 'test' rows, in terms of ``row_id``."""
@@ -164,14 +172,8 @@ def click_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def compact_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the features in compact types. ``wrapped`` marks rows on which a count wrapped around."""
-    types = catalogue.COMPACT_TYPES
-    too_large = [F.col(name) > type_limit(kind) for name, kind in types.items() if type_limit(kind)]
-    compact = add_click_features(ClickTables(spark, data_dir).clicks()).select(
-        "row_id",
-        *[narrow(F.col(name), kind).alias(name) for name, kind in types.items()],
-        reduce(or_, too_large).alias("wrapped"),
-    )
-    return write_output(compact, output_dir, "compact_features")
+    compact = with_compact_types(add_click_features(ClickTables(spark, data_dir).clicks()))
+    return write_output(compact.select("row_id", *catalogue.COMPACT_TYPES, "wrapped"), output_dir, "compact_features")
 
 
 def feature_overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:

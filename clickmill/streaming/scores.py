@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill.functions.times import with_calendar
 from clickmill.models.scoring import score
+from clickmill.models.store import claim_models
 from clickmill.models.trees import Model
 from clickmill.plans.saved_scoring import load_saved_models
-from clickmill.sources.cache import claim_input, digest
 from clickmill.sources.storage import output_folder
 from clickmill.sources.tables import ClickTables, read_if_written
 from clickmill.streaming.replay import BATCH_BYTES, in_any_order, replay
@@ -40,7 +40,6 @@ def stream_click_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     """Stream the test log through the plain models, and return the final score table."""
     tables = ClickTables(spark, data_dir)
     job = LiveScores(spark, load_saved_models(tables, "plain"), f"{output_folder(spark, output_dir)}/live_scores")
-    trees = [(model.name, [sorted(tree.items()) for tree in model.in_use().trees.values()]) for model in job.models]
-    claim_input(spark, job.folder, "model-set", digest(trees))
+    claim_models(spark, job.folder, job.models)
     replay(tables.test_log(), in_any_order("click_id"), f"{job.folder}/replay", job.writer, BATCH_BYTES)
     return job.read()

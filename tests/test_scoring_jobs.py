@@ -1,6 +1,7 @@
 """The scoring jobs from end to end: accuracy on held-out clicks, outputs, and restarts."""
 
 import json
+import math
 from dataclasses import replace
 from unittest import mock
 
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 
 from clickmill import cli
 from clickmill.models.binning import learn_vocabulary
+from clickmill.models.curves import brier
 from clickmill.operators.ranking import roc_auc
 from clickmill.plans import baseline_job, catalogue, presets, scoring_job
+from clickmill.plans.feature_table_sql import COMPACT_FEATURE_TABLE
 from clickmill.plans.ingest_sql import INGEST_TEST_CSV, INGEST_TRAIN_CSV
 from clickmill.plans.mllib_job import mllib_boosted_scores, mllib_input
 from clickmill.plans.saved_scoring import load_saved_models
+from clickmill.plans.shared_sql import CLICKS
 from clickmill.sources.score_files import read_score_file
 from clickmill.sources.tables import ClickTables
 from tests.comparison import assert_same_rows, run_sql
@@ -154,8 +158,58 @@ def test_a_model_on_compact_features_sees_their_wrapped_values(spark, tmp_path):
     # Address 1 reaches 257 channels, which the compact type wraps to 1. The other address reaches 2.
     train = [{"seq": n, "ip": n % 2, "channel": n % (257 if n % 2 else 4), "is_attributed": n % 2} for n in range(600)]
     data_dir = write_made_up_tables(tmp_path, train_log=train, test_log=[])
-    with mock.patch.object(scoring_job, "fit", wraps=scoring_job.fit) as fit:
+    with mock.patch.object(scoring_job, "fit_all", wraps=scoring_job.fit_all) as fit:
         for compact in (False, True):
             options = replace(SHORT, compact_features=compact, training_curve=False)
             scoring_job.click_scoring_job(spark, data_dir, f"{tmp_path}/out", options)
     assert [call.args[0].bins["x0"].points for call in fit.call_args_list] == [(2,), (1,)]
+
+
+def test_the_compact_job_scores_every_click_and_reports_the_auc_of_those_scores(spark, medium_dir, tmp_path):
+    scores = scoring_job.compact_scoring_job(spark, medium_dir, str(tmp_path))
+    sizes = scores.where("score BETWEEN 0 AND 1 AND wrapped IS NOT NULL").groupBy("split").count()
+    assert dict(sizes.collect()) == {"train": 54_000, "valid": 6000, "test": 12_000}
+    ((train_auc, valid_auc),) = scores.select("train_auc", "valid_auc").distinct().collect()
+    measured = dict(roc_auc(scores, ["split"], "score", "label").select("split", "auc").collect())
+    assert measured.pop("test") is None
+    assert measured == pytest.approx({"train": train_auc, "valid": valid_auc}, rel=1e-9)
+    assert valid_auc >= 0.75
+    marks = ["row_id", "wrapped"]
+    assert_same_rows(scores.select(marks), run_sql(COMPACT_FEATURE_TABLE, medium_dir).select(marks))
+    assert read_score_file(spark, f"{tmp_path}/sub_it0.csv").count() == 12_000
+
+
+def test_each_stopping_metric_ends_its_own_fit(spark, medium_dir, tmp_path):
+    points = scoring_job.metric_stopped_training(spark, medium_dir, str(tmp_path)).orderBy("iteration").collect()
+    bests = {}
+    for fileno, (metric, pick) in enumerate({"auc": max, "weighted_log_loss": min}.items()):
+        curve = [point for point in points if point.stop_metric == metric]
+        best = bests[metric] = pick(curve, key=lambda point: point.valid_value)
+        assert [point for point in curve if point.is_best] == [best]
+        assert [point.iteration for point in curve] == list(range(1, best.iteration + 31))
+        report = json.loads((tmp_path / f"report_it{fileno}.json").read_text())
+        assert report["learning_curves"][f"train_{metric}"] == [point.train_value for point in curve]
+        assert load_saved_models(ClickTables(spark, report["model"]))[0].use_rounds == best.iteration
+
+    weighted = "SELECT 200 * sum(is_attributed) / sum(1 + 199 * is_attributed) FROM clicks WHERE split = 'valid'"
+    share = run_sql(f"WITH {CLICKS} {weighted}", medium_dir)[0][0].as_py()
+    best_constant_loss = -share * math.log(share) - (1 - share) * math.log(1 - share)
+    assert bests["auc"].valid_value >= 0.75 and bests["weighted_log_loss"].valid_value < best_constant_loss
+
+
+def test_a_metric_of_ones_own_can_be_maximised(spark, odd_dir, tmp_path):
+    tables, metrics = ClickTables(spark, odd_dir), {"closeness": lambda prediction: -brier(prediction)}
+    settings = {
+        "down": replace(SHORT.boosting, stopping_metric="brier"),
+        "up": replace(SHORT.boosting, stopping_metric="closeness", higher_is_better=True),
+    }
+    runs = scoring_job.score_with_each(tables.train_log(), tables.test_log(), str(tmp_path), settings, SHORT, metrics)
+    curve = runs["up"].report["learning_curves"]["valid_closeness"]
+    assert min(curve) < max(curve)
+    assert runs["up"].fitted.best_iteration == runs["down"].fitted.best_iteration == curve.index(max(curve)) + 1
+
+
+def test_without_labels_the_curves_are_null_and_the_first_round_is_best(spark, tmp_path):
+    data_dir = write_made_up_tables(tmp_path, train_log=[{"seq": seq} for seq in range(20)])
+    points = scoring_job.metric_stopped_training(spark, data_dir, options=SHORT).drop("stop_metric").collect()
+    assert points == [(1, None, None, True), (2, None, None, False), (3, None, None, False)] * 2

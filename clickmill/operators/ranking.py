@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.operators.joins import broadcast_if_small, join_on
+from clickmill.operators.joins import broadcast_if_small, group_lookup, join_on
 from clickmill.sources.storage import checkpoint
 
 BAND = "band"
@@ -85,3 +85,17 @@ def with_counts_above(counts: DataFrame, by: Sequence[str], columns: Sequence[st
     in_band = Window.partitionBy(BAND, *by).orderBy(F.desc("score"))
     above = {f"{name}_above": F.col(f"{name}_above") + _sum_before(name, in_band) for name in columns}
     return join_on(counts, broadcast_if_small(bands), [*by, BAND]).withColumns(above).drop(BAND)
+
+
+def mean_rank_share(scores: DataFrame, by: Sequence[str], ranking: str, name: str) -> DataFrame:
+    """Merge the rows that differ only in ``ranking`` and ``score`` into one, with their mean rank share as ``name``.
+
+    A row's share is the part of its ranking and ``by`` group that scores lower, with ties, itself among them, counting
+    half. Every ranking must hold the same rows. The ranks are added up as integers, so their order cannot matter.
+    """
+    group = [ranking, *by]
+    counts = with_counts_above(scores.groupBy(*group, "score").agg(F.count("*").alias("_ties")), group, ["_ties"])
+    halves = (2 * (F.col("_ties_total") - F.col("_ties_above")) - F.col("_ties")).alias("_halves")
+    attach = group_lookup(counts.select(*group, "score", "_ties", "_ties_total", halves), [*group, "score"], "_ties")
+    rows = attach(scores).groupBy(*[column for column in scores.columns if column not in (ranking, "score")])
+    return rows.agg((F.sum("_halves") / (2 * F.sum("_ties_total"))).alias(name))

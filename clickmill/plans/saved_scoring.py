@@ -11,13 +11,14 @@ from clickmill.functions.times import with_calendar
 from clickmill.models.scoring import score
 from clickmill.models.store import load_models
 from clickmill.models.trees import Model
+from clickmill.operators.ranking import mean_rank_share, roc_auc
 from clickmill.operators.sizing import rebalance, spread
 from clickmill.plans import catalogue
 from clickmill.plans.feature_table import split_features
 from clickmill.schemas import LABEL
 from clickmill.session import run_concurrently
 from clickmill.sources.score_files import read_score_file, write_score_file
-from clickmill.sources.storage import output_folder, write_output
+from clickmill.sources.storage import materialize, output_folder, write_json, write_output, write_table
 from clickmill.sources.tables import ClickTables, small_table
 
 _EXPORTED_LINES = {"model_name": "string", "click_id": "bigint", "line_no": "bigint", "score_text": "string"}
@@ -37,6 +38,12 @@ def score_with_plain_models(tables: ClickTables, keep: Sequence[str] = ()) -> Da
     return score(labelled, load_saved_models(tables, "plain"), [LABEL, *keep])
 
 
+def auc_by_model(scored: DataFrame, names: Sequence[str], column: str = "margin") -> dict[str, float | None]:
+    """The AUC of a column per ``model_name``; None if a label is absent."""
+    measured = roc_auc(scored, ["model_name"], column, LABEL).select("model_name", "auc")
+    return dict.fromkeys(names) | dict(measured.collect())
+
+
 def saved_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write by model, and return, every saved model's margin and score for every test click."""
     tables = ClickTables(spark, data_dir)
@@ -61,3 +68,29 @@ def submission_export(
 
     exports = run_concurrently(spark, export, load_saved_models(tables, "plain"))
     return reduce(DataFrame.unionByName, exports, small_table(spark, [], _EXPORTED_LINES))
+
+
+def blended_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Blend all saved models by averaging each click's rank among the validation clicks, or among the test clicks.
+
+    Ranks make models comparable whose margins are on different scales. The test scores go to ``submission_blend.csv``,
+    and the validation AUC of each model and of the blend to ``blend_report.json``. Without models, there are no
+    rows and no score file.
+    """
+    tables, folder = ClickTables(spark, data_dir), output_folder(spark, output_dir)
+    models, keep = load_saved_models(tables), ["split", "seq", "click_id", LABEL]
+    rows, row_count = split_features(tables.clicks(), "valid", "test")
+    margins = score(rebalance(rows, row_count), models, keep).withColumn("score", F.col("margin")).drop("margin")
+    margins = materialize(margins, "margins")
+    blend = write_table(mean_rank_share(margins, ["split"], "model_name", "blend_score"), f"{folder}/blended_scores")
+
+    is_valid, as_model = F.col("split") == "valid", {"model_name": F.lit("blend"), "score": F.col("blend_score")}
+    report = {"models": auc_by_model(margins.where(is_valid), [model.name for model in models], "score")}
+    report |= auc_by_model(blend.where(is_valid).withColumns(as_model), ["blend"], "score")
+    if models:
+        scores = blend.where(~is_valid).withColumns(as_model)
+        write_score_file(scores, f"{folder}/submission_blend.csv", ["seq"], tables.test_log(), single_file)
+    write_json(spark, {"valid_auc": report}, f"{folder}/blend_report.json")
+    return blend

@@ -11,3 +11,12 @@ WITH RECURSIVE {CLICKS}, {tree_walks("SELECT * FROM clicks WHERE is_test", "'pla
 SELECT model_name, click_id, row_number() OVER (PARTITION BY model_name ORDER BY seq) AS line_no,
        printf('%.9f', score) AS score_text
 FROM scored"""
+
+BLENDED_SUBMISSION = f"""
+WITH RECURSIVE {FEATURES}, {tree_walks("SELECT * FROM features WHERE split <> 'train'", "'plain', 'full'")},
+shares AS (
+    SELECT *, (rank() OVER ranking - 1 + count(*) OVER (PARTITION BY model_name, split, margin) / 2)
+              / count(*) OVER (PARTITION BY model_name, split) AS share
+    FROM scored WINDOW ranking AS (PARTITION BY model_name, split ORDER BY margin)
+)
+SELECT split, seq, click_id, is_attributed, avg(share) AS blend_score FROM shares GROUP BY ALL"""

@@ -42,18 +42,24 @@ def auc(rows: str, by: str, score: str) -> str:
 LABEL_COUNTS = "count(is_attributed) AS labelled, count(*) FILTER (is_attributed = 1) AS positives"
 GROUP_RATE = rate("positives", "labelled")
 
-CLICKS = """
+
+def clicks_of(labelled_log: str) -> str:
+    """The common table expression ``clicks``: a labelled log and the test log, numbered and split."""
+    return f"""
 clicks AS (
     SELECT *, hour(click_time)::INT AS hour, day(click_time)::INT AS day, floor(epoch(click_time))::BIGINT AS second,
            CASE WHEN is_test THEN 'test' WHEN row_id < n - n // 10 THEN 'train' ELSE 'valid' END AS split,
            CASE WHEN is_test THEN 'test' WHEN row_id <= n // 5 THEN 'valid' ELSE 'train' END AS head_split
     FROM (
-        SELECT *, row_number() OVER (ORDER BY is_test, seq) - 1 AS row_id, (SELECT count(*) FROM train_log) AS n
-        FROM (SELECT false AS is_test, * FROM train_log UNION ALL BY NAME SELECT true AS is_test, * FROM test_log)
+        SELECT *, row_number() OVER (ORDER BY is_test, seq) - 1 AS row_id, (SELECT count(*) FROM {labelled_log}) AS n
+        FROM (SELECT false AS is_test, * FROM {labelled_log} UNION ALL BY NAME SELECT true AS is_test, * FROM test_log)
     )
 )"""
 
-FEATURES = f"""{CLICKS},
+
+CLICKS = clicks_of("train_log")
+
+FEATURES_OF_CLICKS = f"""
 features AS (
     SELECT *, lag(nextclick) OVER (ORDER BY row_id) AS nextclick_shift
     FROM (
@@ -83,6 +89,7 @@ features AS (
         FROM clicks
     )
 )"""
+FEATURES = f"{CLICKS}, {FEATURES_OF_CLICKS}"
 
 PLAIN_PREDICTORS = "app device os channel hour day".split()
 NUMERIC_PREDICTORS = """nextclick nextclick_shift ip_tcount ip_tchan_count ip_app_count ip_app_os_count ip_app_os_var

@@ -51,6 +51,13 @@ MODEL_NODES: Schema = {
     "node_value": "double",
     "gain": "double",
 }
+MODEL_SCORES: Schema = {
+    "model_name": "string",
+    "seq": "bigint",
+    "click_id": "bigint",
+    "margin": "double",
+    "score": "double",
+}
 
 
 def ddl(schema: Schema) -> str:

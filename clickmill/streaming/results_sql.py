@@ -10,6 +10,7 @@ from clickmill.plans.shared_sql import (
     next_gap,
     stacked,
     tree_walks,
+    variance_over,
 )
 
 STREAM_CSV_INGEST = f"""
@@ -45,3 +46,35 @@ FROM {stacked("corrected", KEYS[1:], "key_name", "key_value", "INT")} GROUP BY k
 STREAM_CLICK_SCORES = f"""
 WITH RECURSIVE {CLICKS}, {tree_walks("SELECT * FROM clicks WHERE is_test", "'plain'")}
 SELECT model_name, click_id, score FROM scored"""
+
+
+def _so_far(keys: str) -> str:
+    return f"PARTITION BY {keys} ORDER BY row_id"
+
+
+_FEATURES_SO_FAR = f"""
+SELECT *,
+    count(DISTINCT channel) OVER ({_so_far("ip")}) AS x0,
+    count(*) OVER ({_so_far("ip, device, os")}) - 1 AS x1,
+    count(DISTINCT hour) OVER ({_so_far("ip, day")}) AS x2,
+    count(DISTINCT app) OVER ({_so_far("ip")}) AS x3,
+    count(DISTINCT os) OVER ({_so_far("ip, app")}) AS x4,
+    count(DISTINCT device) OVER ({_so_far("ip")}) AS x5,
+    count(DISTINCT channel) OVER ({_so_far("app")}) AS x6,
+    count(*) OVER ({_so_far("ip")}) - 1 AS x7,
+    count(DISTINCT app) OVER ({_so_far("ip, device, os")}) AS x8,
+    count(*) OVER ({_so_far("ip, day, hour")}) AS ip_tcount,
+    count(*) OVER ({_so_far("ip, app")}) AS ip_app_count,
+    count(*) OVER ({_so_far("ip, app, os")}) AS ip_app_os_count,
+    {variance_over("hour", _so_far("ip, day, channel"))} AS ip_tchan_count,
+    {variance_over("hour", _so_far("ip, app, os"))} AS ip_app_os_var,
+    {variance_over("day", _so_far("ip, app, channel"))} AS ip_app_channel_var_day,
+    avg(hour) OVER ({_so_far("ip, app, channel")}) AS ip_app_channel_mean_hour,
+    3000000000 - second AS nextclick,
+    CASE WHEN lag(row_id) OVER ({_so_far("ip, app, device, os")}) = row_id - 1 THEN second ELSE 3000000000 END
+        - lag(second) OVER (ORDER BY row_id) AS nextclick_shift
+FROM clicks QUALIFY is_test"""
+
+STREAM_FULL_MODEL_SCORES = f"""
+WITH RECURSIVE {CLICKS}, {tree_walks(_FEATURES_SO_FAR, "'full'")}
+SELECT model_name, seq, click_id, margin, score FROM scored"""

@@ -50,7 +50,7 @@ def score_baseline_logs(
     write_score_file(scores.where("split = 'test'"), f"{output_dir}/submission.csv", ["seq"], test, single_file)
     report = {"best_iteration": fitted.best_iteration, "valid_auc_per_iteration": list(fitted.valid_auc.values())}
     write_json(spark, report, f"{output_dir}/baseline_report.json")
-    return ScoringRun(scores, report)
+    return ScoringRun(scores, report, fitted, rows)
 
 
 def score_baseline_tables(

@@ -10,6 +10,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+# The letters and digits that were added after Unicode 16. tiktoken splits by that version, and takes them for signs.
+_NEWER_THAN_TOKENIZERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
+# A sign of each length in UTF-8.
+_SIGNS = {2: "\N{SECTION SIGN}", 3: "\N{EURO SIGN}", 4: "\N{MUSICAL SYMBOL G CLEF}"}
+
 
 def flat_bytes(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
     """The bytes of all texts end to end, and where each text starts and the last one ends."""
@@ -54,16 +70,27 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _with_newer_letters_as_signs(stretches: pa.Array) -> pa.Array:
+    """The stretches as the pattern should see them. Every character keeps its length in bytes."""
+    has_newer = pc.match_substring_regex(stretches, _NEWER_THAN_TOKENIZERS)
+    if not has_newer.true_count:
+        return stretches
+    mask = partial(regex.compile(_NEWER_THAN_TOKENIZERS).sub, lambda letter: _SIGNS[len(letter[0].encode())])
+    masked = pa.array(map(mask, stretches.filter(has_newer).to_pylist()), stretches.type)
+    return pc.replace_with_mask(stretches, has_newer, masked)
+
+
 def _matches(stretches: pa.Array, inner: int, pattern: str) -> pa.ListArray:
     """Each stretch's matches. The first ``inner`` run from one cut space to another, so they are searched as one."""
-    content, offsets = flat_bytes(stretches)
+    masked = _with_newer_letters_as_signs(stretches)
+    (content, offsets), (masked_content, _) = flat_bytes(stretches), flat_bytes(masked)
     find = partial(regex.compile(pattern).findall, concurrent=False)
-    searched = [str(content[: offsets[inner]], "utf-8"), *stretches[inner:].to_pylist()]
-    matches = pa.array(itertools.chain.from_iterable(map(find, searched)), pa.binary())
-    _, match_offsets = flat_bytes(matches)
-    if match_offsets[-1] != offsets[-1]:
+    searched = [str(masked_content[: offsets[inner]], "utf-8"), *masked[inner:].to_pylist()]
+    _, ends = flat_bytes(pa.array(itertools.chain.from_iterable(map(find, searched)), pa.binary()))
+    if ends[-1] != offsets[-1]:
         raise ValueError("The split pattern must match every character of a text.")
-    return pa.ListArray.from_arrays(match_offsets.searchsorted(offsets), matches)
+    matches = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), content])
+    return pa.ListArray.from_arrays(ends.searchsorted(offsets), matches.cast(pa.binary()))
 
 
 def split_texts(texts: pa.Array, pattern: str) -> SplitTexts:

@@ -1,7 +1,9 @@
 """Encoding gives the ids that tiktoken gives, and decoding gives the text back."""
 
+import itertools
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -48,6 +50,7 @@ def test_odd_texts(spark, rank_file, sizes):
     texts = [*ODD_TEXTS, "I'll say  it's   DON'T\r\n\r\n 12345 <|endoftext|> 日本語のテキスト ½ \x85\u2028 end  "]
     texts += ["".join(draw.choices("ab \n\t'sé9.\x1c\u00a0中\U0001f600", k=200)) for _ in range(50)]
     texts += [letter * (LONGEST_FOLDED_WORD + extra) for letter in "a=\x01" for extra in (-1, 0, 1)]
+    texts += [f"it{newer}'s {newer}'ll do" for newer in "\u0558\ua7ce\U000323b0\U00011de0"]
     texts += [prose(1, 20_000), prose(2, 4000).replace(" ", ""), " " * 5000]
     rows = [*enumerate(texts), (None, "no id"), (7, "twice"), (7, "twice")]
     vocabulary = Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/{rank_file}.tiktoken")
@@ -72,6 +75,17 @@ def test_splitting_by_distinct_stretches_equals_splitting_each_text(texts):
     assert found == [regex.findall(TANGLED.pattern, text) for text in texts]
 
 
+@pytest.mark.parametrize(("neighbour", "char_class"), [("a", r"\p{L}"), ("7", r"\p{N}")])
+def test_every_character_is_a_letter_or_digit_just_where_tiktoken_says_so(neighbour, char_class):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    class_only = tiktoken_of(Vocabulary(TANGLED.ranks, char_class))
+    members = class_only.decode(class_only.encode_ordinary("".join(characters)))
+    texts = [neighbour + character for character in characters]
+    words, indexes, starts = split_texts(pa.array(texts), TANGLED.pattern)
+    assert set(itertools.compress(characters, np.diff(starts) == 1)) ^ set(members) == set()
+    assert b"".join(words.take(indexes).to_pylist()) == "".join(texts).encode()
+
+
 def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
     def decoded(ids):
         return spark.range(1).select(decode(F.lit(ids).cast("array<int>"), TANGLED).alias("data")).first().data

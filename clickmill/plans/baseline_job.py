@@ -11,15 +11,16 @@ from clickmill.models.store import save_fit
 from clickmill.models.training_data import TrainingData
 from clickmill.operators.features import add_features
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.splits import combine_with_split, head_split
+from clickmill.operators.splits import combine_logs, combine_with_split, head_split
 from clickmill.plans.catalogue import BASELINE_PREDICTORS, HOURLY_CLICKS
 from clickmill.plans.ingest import load_logs
 from clickmill.plans.presets import BASELINE_SETTINGS
 from clickmill.plans.scoring_job import ScoringRun, score_held_out, take_rows
 from clickmill.schemas import FILE_ORDER, LABEL
+from clickmill.sources.cache import digest, fingerprint, load_or_compute
 from clickmill.sources.csv_lines import read_lines
 from clickmill.sources.score_files import write_score_file
-from clickmill.sources.storage import materialize, output_folder, write_json, write_table
+from clickmill.sources.storage import output_folder, write_json, write_table
 from clickmill.sources.tables import ClickTables, read_table
 
 log = logging.getLogger(__name__)
@@ -35,15 +36,19 @@ def baseline_table(train: DataFrame, test: DataFrame) -> DataFrame:
 def score_baseline_logs(
     train: DataFrame, test: DataFrame, output_dir: str, skip_rows: int = 0, single_file: bool = False
 ) -> ScoringRun:
-    """Train on the labelled log after its first ``skip_rows`` rows, and write ``submission.csv`` and a report."""
-    spark = train.sparkSession
-    rows = materialize(baseline_table(take_rows(train, start=skip_rows), test), "baseline-features")
+    """Train on the labelled log after its first ``skip_rows`` rows, and write ``submission.csv`` and a report.
+
+    The features and the trees are kept under ``work``, where a rerun on the same input finds them.
+    """
+    spark, train = train.sparkSession, take_rows(train, start=skip_rows)
+    work = f"{output_dir}/work/baseline-{digest(fingerprint(combine_logs(train, test)), HOURLY_CLICKS)}"
+    rows, _ = load_or_compute(spark, f"{work}/features", lambda: baseline_table(train, test))
     valid = rows.where("split = 'valid'")
     data = TrainingData.prepare(
         rows.where("split = 'train'"), BASELINE_PREDICTORS, (), LABEL, "seq", BASELINE_SETTINGS.bins
     )
     variant = Variant("baseline", BASELINE_SETTINGS, BASELINE_PREDICTORS, recipe="hourly")
-    fitted = fit(data, EvaluationSet(valid, LABEL, valid.count()), variant)
+    fitted = fit(data, EvaluationSet(valid, LABEL, valid.count()), variant, f"{work}/progress")
     log.info("Validation AUC per iteration: %s", fitted.valid_auc)
     save_fit(spark, fitted, f"{output_dir}/baseline_model")
     scores = write_table(score_held_out(rows.where("split <> 'train'"), fitted), f"{output_dir}/baseline_scores")

@@ -3,16 +3,19 @@
 import json
 import math
 from dataclasses import replace
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import cli
+from clickmill.models import boosting
 from clickmill.models.binning import learn_vocabulary
 from clickmill.models.curves import brier
 from clickmill.operators.ranking import roc_auc
 from clickmill.plans import baseline_job, catalogue, presets, scoring_job
+from clickmill.plans.experiments import forward_backtest
 from clickmill.plans.feature_table_sql import COMPACT_FEATURE_TABLE
 from clickmill.plans.ingest_sql import INGEST_TEST_CSV, INGEST_TRAIN_CSV
 from clickmill.plans.mllib_job import mllib_boosted_scores, mllib_input
@@ -213,3 +216,15 @@ def test_without_labels_the_curves_are_null_and_the_first_round_is_best(spark, t
     data_dir = write_made_up_tables(tmp_path, train_log=[{"seq": seq} for seq in range(20)])
     points = scoring_job.metric_stopped_training(spark, data_dir, options=SHORT).drop("stop_metric").collect()
     assert points == [(1, None, None, True), (2, None, None, False), (3, None, None, False)] * 2
+
+
+@pytest.mark.parametrize(
+    ("job", "stop_at"),
+    [(baseline_job.hourly_baseline_job, "submission.csv"), (partial(forward_backtest, folds=2), "report.json")],
+)
+def test_a_stopped_short_fit_grows_no_tree_again(spark, odd_dir, tmp_path, job, stop_at):
+    with stop_before_publishing(stop_at):
+        job(spark, odd_dir, str(tmp_path))
+    with mock.patch.object(boosting, "_GrowingTree", side_effect=AssertionError):
+        scores = job(spark, odd_dir, str(tmp_path))
+    assert scores.where("score BETWEEN 0 AND 1").count() == scores.count() > 0

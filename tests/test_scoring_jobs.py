@@ -149,6 +149,15 @@ def test_mllib_trees_score_every_held_out_click(spark, medium_dir):
     assert validation_auc(scores) > 0.75
 
 
+def test_mllib_scores_one_half_without_any_label(spark, tmp_path):
+    train = [{"seq": number, "ip": number % 3, "is_attributed": None} for number in range(40)]
+    data_dir = write_made_up_tables(tmp_path, train_log=train, test_log=[{"seq": 0, "click_id": 7, "ip": 1}])
+    scores = mllib_boosted_scores(spark, data_dir, f"{tmp_path}/out").collect()
+    assert {row.score for row in scores} == {0.5}
+    assert [row.click_id for row in scores if row.split == "test"] == [7]
+    assert not (tmp_path / "out" / "mllib_model").exists()
+
+
 def test_mllib_tells_a_missing_gap_from_any_real_one(spark):
     rows = spark.range(3).withColumns(dict.fromkeys(catalogue.PREDICTORS, F.lit(0)) | {"is_attributed": F.lit(0)})
     rows = rows.withColumn("nextclick", F.lit([None, -10_000 * 365 * 86_400, -1])[F.col("id")])

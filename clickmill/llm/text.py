@@ -11,8 +11,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it anew for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it anew for every element.
+
+    A fold over nothing hands its start value to its last step, without building an array or copying the result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def or_empty(text: Column) -> Column:

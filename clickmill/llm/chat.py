@@ -4,17 +4,19 @@ A service that logs every request logs the whole conversation so far each time.
 a conversation goes if its hash is among the rolling hashes of another one's first turns.
 
 A log has a row per turn: ``conv_id``, ``turn`` (counting up within a conversation), ``role`` and ``text``. A
-conversation is handled in *parts* of consecutive turn numbers, so that an endless one never has to fit a task.
+conversation is handled in *parts* of consecutive turns, so that an endless one never has to fit a task.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmill.llm.rows import nulls_last, typed_like
 from clickmill.llm.text import or_empty
+from clickmill.operators.joins import broadcast_if_small
+from clickmill.operators.ranking import with_counts_above
 from clickmill.sources.storage import materialize
 
 TURNS_PER_PART = 1024
@@ -35,46 +37,60 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each row's ``slot`` (conversation and part), its ``order`` within that, its ``role`` and its ``text``."""
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty(F.col("text"))
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    slot = F.struct(nulls_last(F.col("conv_id")).alias("conversation"), part.alias("part"))
-    order = F.struct("turn", role.alias("role"), F.unhex(F.md5(text)).alias("digest"))
-    return log.select(slot.alias("slot"), order.alias("order"), role.alias("role"), text.alias("text"))
+def _turns(log: DataFrame) -> DataFrame:
+    """Each row's ``conversation``, its ``order`` within that, its ``role`` and its ``text``."""
+    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), or_empty(F.col("text")).alias("text")
+    order = F.struct("turn", role, F.unhex(F.md5(text)).alias("digest"))
+    return log.select(nulls_last(F.col("conv_id")).alias("conversation"), order.alias("order"), role, text)
 
 
-def _so_far_in_slot() -> WindowSpec:
-    return Window.partitionBy("slot").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+def _slot_assignment(digests: DataFrame, turns_per_part: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces the ``conversation`` of turns with their ``slot``: conversation and part.
 
+    Turn numbers may be missing, tied or far apart, so parts follow from ranks, which are taken over range partitions.
+    Only the turns of long conversations are ranked, and shuffled to learn their part.
+    """
+    sizes = digests.groupBy("conversation").count()
+    long_ones = broadcast_if_small(sizes.where(F.col("count") > turns_per_part).select("conversation"))
+    to_rank = digests.withColumns({"score": F.col("order"), "one": F.lit(1)})
+    ranked = with_counts_above(to_rank.join(long_ones, "conversation", "left_semi"), ["conversation"], ["one"])
+    part = F.floor((F.col("one_total") - F.col("one_above") - 1) / turns_per_part)
+    parts = materialize(ranked.select("conversation", "order", part.alias("part")), "turn-parts")
+
+    def with_slot(turns: DataFrame) -> DataFrame:
+        whole = turns.join(long_ones, "conversation", "left_anti").withColumn("part", F.lit(0))
+        cut = turns.join(long_ones, "conversation", "left_semi").join(parts, ["conversation", "order"])
+        return whole.unionByName(cut).withColumn("slot", F.struct("conversation", "part")).drop("conversation", "part")
+
+    return with_slot
 
-def _running(
-    turns: DataFrame,
-    values: Mapping[str, Column],
-    total: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Add running totals over whole conversations. Only one total per part crosses between parts."""
-    parts = Window.partitionBy("slot.conversation").orderBy("slot.part")
-    earlier_parts = parts.rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy("slot").agg(*[total(value).alias(name) for name, value in values.items()])
-    carried = totals.select("slot", *[F.zeroifnull(total(name).over(earlier_parts)).alias(name) for name in values])
-    running = {name: combine(F.col(name), total(value).over(_so_far_in_slot())) for name, value in values.items()}
-    return turns.join(carried, "slot").withColumns(running)
 
+def _so_far_in_slot(order: str = "order") -> WindowSpec:
+    return Window.partitionBy("slot").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn, its ``position`` and a 128-bit hash of the ``prefix`` of its conversation that it ends."""
-    turns = materialize(turns.select("slot", "order").distinct(), "turn-digests")
-    numbered = materialize(_running(turns, {"position": F.lit(1)}, F.sum, lambda a, b: a + b), "turn-positions")
-    terms = {half: F.xxhash64(F.lit(half), "position", "order.role", "order.digest") for half in _HALVES}
-    hashed = _running(numbered, terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    return materialize(hashed.select("slot", "position", F.struct(*_HALVES).alias("prefix")), "prefix-hashes")
+
+def _prefix_hashes(digests: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per distinct turn, its ``position`` and a 128-bit hash of the ``prefix`` of its conversation that it ends.
+
+    The hash is the XOR of a term per turn, so only one total per part crosses between parts.
+    """
+    position = F.col("slot.part") * turns_per_part + F.count("*").over(_so_far_in_slot())
+    terms = [F.xxhash64(F.lit(half), "position", "order.role", "order.digest").alias(half) for half in _HALVES]
+    turns = materialize(digests.withColumn("position", position).select("slot", "position", *terms), "turn-hashes")
+
+    parts = Window.partitionBy("slot.conversation").orderBy("slot.part")
+    earlier_parts = parts.rowsBetween(Window.unboundedPreceding, -1)
+    totals = turns.groupBy("slot").agg(*[F.bit_xor(half).alias(half) for half in _HALVES])
+    carried = F.struct(*[F.zeroifnull(F.bit_xor(half).over(earlier_parts)).alias(half) for half in _HALVES])
+    so_far = _so_far_in_slot("position")
+    prefix = [F.col("carried")[half].bitwiseXOR(F.bit_xor(half).over(so_far)).alias(half) for half in _HALVES]
+    hashed = turns.join(totals.select("slot", carried.alias("carried")), "slot")
+    return materialize(hashed.select("slot", "position", F.struct(*prefix).alias("prefix")), "prefix-hashes")
 
 
-def _maximal_slots(turns: DataFrame) -> DataFrame:
+def _maximal_slots(prefixes: DataFrame) -> DataFrame:
     """The slots of the conversations that stay, each with the ``n_copies`` of its conversation in the log."""
-    prefixes = _prefix_hashes(turns).withColumn("conversation", F.col("slot.conversation"))
+    prefixes = prefixes.withColumn("conversation", F.col("slot.conversation"))
     ends = prefixes.groupBy("conversation").agg(F.max_by("prefix", "position").alias("prefix"))
     distinct = ends.groupBy("prefix").agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
     # A prefix is continued somewhere if more conversations reach it than end with it.
@@ -106,7 +122,7 @@ def format_chats(
 ) -> DataFrame:
     """Render the conversations that no longer one begins with. Of equal ones, the smallest ``conv_id`` stays.
 
-    There is a row per conversation and ``part``, which is 0 unless turn numbers reach ``turns_per_part``; the texts
+    There is a row per conversation and ``part``, which counts from 0 and ends at ``turns_per_part`` turns; the texts
     of its parts, in order, are the whole conversation. A row also has ``n_turns``, ``n_copies`` (how often the whole
     conversation was logged), ``trained_spans`` (start and exclusive end in code points of its ``text``) and
     ``has_markers``, which is true if a logged turn itself holds a marker of the template and could pose as another.
@@ -115,7 +131,10 @@ def format_chats(
     ``unknown``, and a null ``conv_id`` is a conversation like any other. A turn without a number comes first, turns
     that share one are ordered by role and then by the MD5 of their text, and a repeated row counts once.
     """
-    turns = _turns(log, turns_per_part)
-    kept = _maximal_slots(turns)
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1.")
+    digests = materialize(_turns(log).select("conversation", "order").distinct(), "turn-digests")
+    with_slot = _slot_assignment(digests, turns_per_part)
+    turns, kept = with_slot(_turns(log)), _maximal_slots(_prefix_hashes(with_slot(digests), turns_per_part))
     rendered = _render(turns.withColumn("slot", typed_like(F.col("slot"), kept, "slot")).join(kept, "slot"), template)
     return rendered.select(F.col("slot.conversation.value").alias("conv_id"), "slot.part", *rendered.columns[1:])

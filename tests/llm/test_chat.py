@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import md5
 
 import pytest
 
@@ -54,5 +55,18 @@ def test_odd_rows_and_trained_spans(spark, capsys):
     assert_native(result, capsys)
 
 
+@pytest.mark.parametrize("step", [None, 0, 10**9], ids=["missing", "tied", "far_apart"])
+def test_parts_are_full_and_bounded_whatever_the_turn_numbers(spark, step):
+    texts = sorted((f"turn {number}" for number in range(1050)), key=lambda text: md5(text.encode()).digest())
+    turns = [(step and step * place, "user", text) for place, text in enumerate(texts)]
+    lengths = {1: 100, 2: 101, 3: 1049, 4: 1050, 5: 1050}
+    rows = [(conv_id, *turn) for conv_id, length in lengths.items() for turn in turns[:length]]
+    rows += [(6, *turn) for turn in turns[1:4]]
+    *parts, short = sorted(format_chats(log_of(spark, rows + rows[::7]), turns_per_part=100).collect())
+    assert [row[:4] for row in parts] == [(4, part, 100 if part < 10 else 50, 2) for part in range(11)]
+    assert "".join(row.text for row in parts) == written(*[turn[1:] for turn in turns])
+    assert short[:4] == (6, 0, 3, 1)
+
+
 def test_an_empty_table(spark):
     assert format_chats(log_of(spark, [])).isEmpty()

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold on a huge, skewed log."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from unittest import mock
 
@@ -133,3 +134,16 @@ def test_an_address_that_floods_only_the_test_log_is_spread(spark, configure, tm
     configure({MAX_BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     with mock.patch.object(ClickTables, "test_log", return_value=test):
         assert largest_task(holdout_safe_rates(spark, data_dir)) < 2500
+
+
+def many_clicks(spark, count: int):
+    codes = [f"CAST(id % 3 AS int) AS {name}" for name in ("app", "device", "os", "channel", "is_attributed")]
+    time = "TIMESTAMP_NTZ '2023-05-30 10:00:00' AS click_time"
+    return spark.range(count).selectExpr("id AS seq", "false AS is_test", "id % 9973 AS ip", *codes, time)
+
+
+def test_tasks_with_all_features_hold_fewer_rows_than_plain_ones(spark, configure):
+    configure({ROWS_PER_TASK: 400_000})
+    count = 200_000 * spark.sparkContext.defaultParallelism
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(add_click_features(many_clicks(spark, count))))
+    assert [count // int(number) for number in tasks] == [100_000, 100_000]

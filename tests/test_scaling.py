@@ -7,6 +7,7 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
+from clickmill.functions.packing import pack_low_bits, unpack_low_bits
 from clickmill.operators import skew
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Count, DistinctCount, add_group_stats
@@ -147,3 +148,13 @@ def test_tasks_with_all_features_hold_fewer_rows_than_plain_ones(spark, configur
     count = 200_000 * spark.sparkContext.defaultParallelism
     tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(add_click_features(many_clicks(spark, count))))
     assert [count // int(number) for number in tasks] == [100_000, 100_000]
+
+
+def test_small_integers_are_shuffled_packed_and_any_value_survives(spark):
+    assert "_low_2" in plan_of(add_click_features(many_clicks(spark, 10)), "formatted")
+    names = [f"count{index}" for index in range(7)]
+    values = [(0, None), (None, 1), (1023, 1024), (-1, -1025), (2**31 - 1, 2**63 - 1), (-(2**31), -(2**63))]
+    schema = ", ".join(["code int", *(f"{name} bigint" for name in names)])
+    rows = spark.createDataFrame([(code, *[count] * 7) for code, count in values], schema)
+    restored = unpack_low_bits(pack_low_bits(rows, rows.columns), rows.columns)
+    assert (restored.dtypes, restored.collect()) == (rows.dtypes, rows.collect())

@@ -18,6 +18,7 @@ from clickmill.plans.feature_table import NextClickCache, add_click_features
 from clickmill.plans.group_features import holdout_safe_rates
 from clickmill.plans.scoring_job import take_rows
 from clickmill.plans.sequence_features import coarse_running_counts, past_only_features
+from clickmill.sources.storage import write_table
 from clickmill.sources.tables import ClickTables
 from tests.made_up_tables import write_made_up_tables
 
@@ -158,3 +159,8 @@ def test_small_integers_are_shuffled_packed_and_any_value_survives(spark):
     rows = spark.createDataFrame([(code, *[count] * 7) for code, count in values], schema)
     restored = unpack_low_bits(pack_low_bits(rows, rows.columns), rows.columns)
     assert (restored.dtypes, restored.collect()) == (rows.dtypes, rows.collect())
+
+
+def test_published_tables_are_compressed_with_zstandard(spark, tmp_path):
+    files = write_table(spark.range(10), f"{tmp_path}/table").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

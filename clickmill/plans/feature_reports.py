@@ -1,14 +1,16 @@
 """Reports that help to choose features without training a model."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.statistics import count_where
 from clickmill.operators.correlation import pairwise_correlations
 from clickmill.operators.ranking import auc_from_counts, class_counts
+from clickmill.operators.skew import by_key_size
 from clickmill.plans import catalogue
 from clickmill.plans.feature_table import add_click_features, split_features
 from clickmill.schemas import CODE_COLUMNS, KEY_COLUMNS, LABEL
@@ -24,25 +26,39 @@ def _key_set_id(keys: Sequence[str]) -> int:
     return sum(2 ** KEY_COLUMNS.index(key) for key in keys)
 
 
-def _group_sizes(cells: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """Roll counted cells up to every key set, and count the groups of each size, which becomes their ``score``."""
+def _groups(clicks: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """A row per group of every key set: the set's ``id``, the group's size as ``score``, and its class counts.
+
+    A key that all sets share stays a plain column, so clicks that are partitioned by it are not shuffled again.
+    """
     columns = max(key_sets, key=len)
-    key_set_id = sum((1 - F.grouping(key)) * _key_set_id([key]) for key in columns)
+
+    def masked(key: str) -> Column:
+        if all(key in keys for keys in key_sets):
+            return F.col(key)
+        return F.when(F.col("id").bitwiseAND(_key_set_id([key])) != 0, F.col(key)).alias(key)
+
+    cells = clicks.groupBy(*columns).agg(F.count("*").alias("score"), *class_counts(LABEL))
+    cells = cells.withColumn("id", F.explode(F.lit([_key_set_id(keys) for keys in key_sets])))
+    sums = [F.sum(name).alias(name) for name in ("score", "positives", "negatives")]
+    return cells.groupBy("id", *map(masked, columns)).agg(*sums).drop(*columns)
+
+
+def _group_sizes(clicks: DataFrame) -> DataFrame:
+    """Per key set's ``id`` and size of a group as ``score``: the number of such ``groups``, and their class counts."""
+    clicks = clicks.select(*KEY_COLUMNS, LABEL)
+    with_ip = [keys for keys in _subsets(KEY_COLUMNS) if "ip" in keys]
+    roll_up = partial(_groups, key_sets=with_ip)
+    groups = by_key_size(clicks, "ip", clicks.count(), light=roll_up, heavy=roll_up, weight=len(with_ip))
+    # Combinations without the address roll up from far fewer cells than those with it.
+    groups = groups.unionByName(_groups(clicks, _subsets(CODE_COLUMNS)))
     class_sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-    groups = cells.groupingSets(key_sets, *columns)
-    groups = groups.agg(key_set_id.alias("id"), F.sum("size").alias("score"), *class_sums)
     return groups.groupBy("id", "score").agg(F.count("*").alias("groups"), *class_sums)
 
 
 def grouping_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each of the 31 combinations of the five keys as a count feature, and measure its AUC."""
-    clicks, key_sets = ClickTables(spark, data_dir).clicks(), _subsets(KEY_COLUMNS)
-    counts = [F.count("*").alias("size"), *class_counts(LABEL)]
-    # Combinations without the address roll up from far fewer cells than those with it.
-    with_ip = _group_sizes(clicks.groupBy(*KEY_COLUMNS).agg(*counts), [keys for keys in key_sets if "ip" in keys])
-    without_ip = _group_sizes(clicks.groupBy(*CODE_COLUMNS).agg(*counts), _subsets(CODE_COLUMNS))
-    sizes = checkpoint(with_ip.unionByName(without_ip))
-
+    sizes, key_sets = checkpoint(_group_sizes(ClickTables(spark, data_dir).clicks())), _subsets(KEY_COLUMNS)
     names = [("_".join(keys), _key_set_id(keys)) for keys in key_sets]
     named = small_table(spark, names, {"key_set": "string", "id": "int"}).join(sizes, "id", "left")
     shapes = named.groupBy("key_set", "id").agg(

@@ -14,6 +14,7 @@ from clickmill.operators.group_stats import Count, DistinctCount, add_group_stat
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import Earlier
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
+from clickmill.plans import feature_reports
 from clickmill.plans.feature_table import NextClickCache, add_click_features
 from clickmill.plans.group_features import holdout_safe_rates
 from clickmill.plans.scoring_job import take_rows
@@ -164,3 +165,10 @@ def test_small_integers_are_shuffled_packed_and_any_value_survives(spark):
 def test_published_tables_are_compressed_with_zstandard(spark, tmp_path):
     files = write_table(spark.range(10), f"{tmp_path}/table").inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_key_combinations_with_the_address_share_its_shuffle(spark):
+    clicks = many_clicks(spark, 30_000).repartition(4, "ip")
+    groups = feature_reports._groups(clicks, [("ip",), ("ip", "app"), ("ip", "app", "os")])
+    assert plan_of(groups).count("- Exchange ") == 1
+    assert dict(groups.groupBy("id").count().collect()) == {1: 9973, 3: 3 * 9973, 11: 3 * 9973}

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -109,3 +110,18 @@ def test_a_streamed_click_gets_the_predictors_of_a_log_that_ends_with_it(spark,
         assert [row.asDict()] == run_sql(newest, shortened).to_pylist()
     with pytest.raises(Exception, match="lies before one of an earlier batch"):
         job.process(batches[0].where("seq = 0").replace(0, -1, "seq"), 2)
+
+
+def test_a_refresh_leaves_no_shuffle_files(spark, odd_dir, tmp_path):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    tables = ClickTables(spark, odd_dir)
+    log = store_log(tables.train_log(), f"{tmp_path}/log")
+    store = ScoreStore(log, tables.test_log(), load_saved_models(tables, "full"), f"{tmp_path}/store")
+    upsert_updates(log, tables.train_updates())
+    earlier = shuffle_files()
+    store.refresh()
+    assert store.scores.versions == [0, 1]
+    assert shuffle_files() <= earlier

@@ -35,7 +35,12 @@ def _terms(stat: GroupStat, weight: str, position: str) -> list[str]:
 
 
 def add_features_so_far(
-    rows: DataFrame, features: Sequence[Feature], order: RowOrder, weight: str, shard_key: str | None = None
+    rows: DataFrame,
+    features: Sequence[Feature],
+    order: RowOrder,
+    weight: str,
+    shard_key: str | None = None,
+    since: int = 0,
 ) -> DataFrame:
     """Like ``add_features``, but a row's group statistics cover only the row itself and the earlier ones.
 
@@ -56,5 +61,5 @@ def add_features_so_far(
             own = 0 if isinstance(feature, Earlier) else F.zeroifnull(F.expr(term))
             totals.append(F.col(parts[-1].name) + own)
         finished[stat.name] = stat.finish(*totals)
-    enriched = add_features(rows, parts, order, shard_key).withColumns(finished)
+    enriched = add_features(rows, parts, order, shard_key, since).withColumns(finished)
     return enriched.select(*rows.columns, *[feature.name for feature in features])

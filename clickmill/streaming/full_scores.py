@@ -1,6 +1,7 @@
 """Scoring clicks as they arrive with all 24 predictors, each computed as if the log ended with that click."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,15 @@ from clickmill.functions.times import with_time_fields
 from clickmill.models.scoring import score
 from clickmill.models.store import claim_models
 from clickmill.models.trees import Model
-from clickmill.operators.group_stats import Feature
 from clickmill.operators.ordering import RowOrder
 from clickmill.operators.running import add_features_so_far
 from clickmill.operators.sequences import NO_NEXT_CLICK, PreviousRow
-from clickmill.operators.sizing import spread
+from clickmill.operators.sizing import spread, task_count
 from clickmill.plans.catalogue import CLICK_KEY, NEXT_CLICK, PREDICTOR_FEATURES, PREDICTORS
 from clickmill.plans.saved_scoring import load_saved_models
 from clickmill.schemas import CLICK, FILE_ORDER, KEY_COLUMNS, MODEL_SCORES
 from clickmill.session import run_concurrently
-from clickmill.sources.cache import claim_input, fingerprint
+from clickmill.sources.cache import claim_input, digest, fingerprint
 from clickmill.sources.keyed_table import KeyedTable
 from clickmill.sources.storage import is_complete, materialize, output_folder, write_table
 from clickmill.sources.tables import ClickTables, read_if_written
@@ -29,6 +29,13 @@ from clickmill.streaming.replay import for_each_batch, in_order_of, replay
 _CELL = {**{key: CLICK[key] for key in KEY_COLUMNS}, "day": "int", "hour": "int"}
 _CELL |= {"is_test": "boolean", "seq": "bigint", "second": "bigint", "clicks": "bigint"}
 
+# An address cell counts the clicks of one batch only. With its position among its keys, it is never written again.
+_ADDRESS_CELL = {name: kind for name, kind in _CELL.items() if name != "second"}
+_ADDRESS_KEYS = (*KEY_COLUMNS, "day", "hour")
+
+# A row with all running totals takes the memory of this many plain ones.
+_RUNNING_ROW_WEIGHT = 8
+
 _BY_ADDRESS = [feature for feature in PREDICTOR_FEATURES if "ip" in feature.keys and feature != NEXT_CLICK]
 _BY_CODES = [feature for feature in PREDICTOR_FEATURES if "ip" not in feature.keys]
 _KEY = f"struct({', '.join(CLICK_KEY)})"
@@ -48,45 +55,55 @@ def _add_to(cells: KeyedTable, clicks: DataFrame, version: int) -> None:
     cells.commit(version, totals.select(*cells.keys, "clicks", "latest.*"))
 
 
-def _after(past: DataFrame, clicks: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The cells of the past and the new clicks as one log, with the features so far."""
-    rows = past.withColumn("is_new", F.lit(False)).unionByName(clicks, allowMissingColumns=True)
-    rows = materialize(rows, "clicks-so-far")
-    return add_features_so_far(rows, features, RowOrder(rows, FILE_ORDER), "clicks", shard_key="ip")
+def _append_to(cells: KeyedTable, clicks: DataFrame, version: int) -> None:
+    if version < cells.next_version:
+        return
+    clicks = clicks.repartition(task_count(cells.spark, clicks.count(), weight=_RUNNING_ROW_WEIGHT), *_ADDRESS_KEYS)
+    totals = F.max("seq").alias("seq"), F.count("*").alias("clicks")
+    cells.commit(version, clicks.groupBy(*_ADDRESS_KEYS, "is_test").agg(*totals))
+
+
+def _as_one_log(past: DataFrame, clicks: DataFrame) -> DataFrame:
+    return past.withColumn("is_new", F.lit(False)).unionByName(clicks, allowMissingColumns=True)
 
 
 class LiveFullScores:
     """Appends every click's scores under full-feature models, from the ``history`` and the clicks streamed so far.
 
     Micro-batches must follow each other in ``seq``; one that reaches back is an error. The past is kept as cells: per
-    address, codes and clock hour, and per app and channel. A batch reads those of its own addresses and all of the
-    latter. They lie in tables rather than behind a per-key state function, so a hot address is spread over many tasks.
+    batch, address, codes and clock hour, and per app and channel. A batch reads those of its own addresses and all of
+    the latter. They lie in tables rather than behind a per-key state function, so a hot address is spread over tasks.
     """
 
     def __init__(self, history: DataFrame, models: Sequence[Model], folder: str):
         spark, history = history.sparkSession, history.select("seq", *CLICK)
-        claim_input(spark, folder, "history", fingerprint(history))
+        claim_input(spark, folder, "history", digest(fingerprint(history), _ADDRESS_CELL))
         claim_models(spark, folder, models)
         self.spark, self.models, self.folder = spark, models, folder
-        self.addresses = KeyedTable(spark, f"{folder}/address_cells", _CELL, [*KEY_COLUMNS, "day", "hour"])
+        self.addresses = KeyedTable(spark, f"{folder}/address_cells", _ADDRESS_CELL, [*_ADDRESS_KEYS, *FILE_ORDER])
         self.adverts = KeyedTable(spark, f"{folder}/advert_cells", _CELL, ["app", "channel"])
         self._remember(_as_cells(history, is_test=False), version=0)
 
     def _remember(self, clicks: DataFrame, version: int) -> None:
-        run_concurrently(self.spark, lambda cells: _add_to(cells, clicks, version), [self.adverts, self.addresses])
+        writes = [partial(_add_to, self.adverts), partial(_append_to, self.addresses)]
+        run_concurrently(self.spark, lambda write: write(clicks, version), writes)
 
     def predictors(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """``seq``, ``click_id`` and the predictors of a micro-batch's clicks, given the batches before it."""
         clicks = _as_cells(batch, is_test=True).withColumn("is_new", F.lit(True))
-        rows = _after(self.adverts.read(before=batch_id + 1), clicks, [*_BY_CODES, _PREVIOUS])
+        rows = materialize(_as_one_log(self.adverts.read(before=batch_id + 1), clicks), "clicks-so-far")
+        rows = add_features_so_far(rows, [*_BY_CODES, _PREVIOUS], RowOrder(rows, FILE_ORDER), "clicks")
         previous, second = F.col("previous.value"), F.col("second")
         reaches_back = F.raise_error(f"Batch {batch_id} has a click that lies before one of an earlier batch.")
         rows = rows.where(F.when(F.col("is_new"), True).when(previous["is_new"], reaches_back).otherwise(False))
         # The preceding click has met its next one only if that is this click.
         following = F.when(previous["key"] == F.expr(_KEY), second).otherwise(NO_NEXT_CLICK)
         gaps = {"nextclick": NO_NEXT_CLICK - second, "nextclick_shift": following - previous["second"]}
-        past = self.addresses.read(before=batch_id + 1, among=batch.select("ip"))
-        rows = _after(past, rows.withColumns(gaps).drop("previous"), _BY_ADDRESS)
+        past = self.addresses.read_appended(before=batch_id + 1, among=batch.select("ip"))
+        clicks = materialize(rows.withColumns(gaps).drop("previous", "second"), "new-clicks")
+        rows = _as_one_log(past, clicks)
+        order = RowOrder(rows, FILE_ORDER, _RUNNING_ROW_WEIGHT)
+        rows = add_features_so_far(rows, _BY_ADDRESS, order, "clicks", "ip", since=order.row_count - clicks.count())
         return rows.where("is_new").select("seq", "click_id", *PREDICTORS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

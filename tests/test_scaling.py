@@ -172,3 +172,11 @@ def test_key_combinations_with_the_address_share_its_shuffle(spark):
     groups = feature_reports._groups(clicks, [("ip",), ("ip", "app"), ("ip", "app", "os")])
     assert plan_of(groups).count("- Exchange ") == 1
     assert dict(groups.groupBy("id").count().collect()) == {1: 9973, 3: 3 * 9973, 11: 3 * 9973}
+
+
+def test_the_past_of_a_hot_key_counts_without_being_shuffled(spark, configure):
+    configure({ROWS_PER_TASK: 1000})
+    rows = spark.range(10_000).selectExpr("id", "0 AS key")
+    found = add_features(rows, [Earlier("place", ["key"])], RowOrder(rows, ["id"]), "key", since=9500).collect()
+    assert 500 <= len(found) < 2000
+    assert sorted(found) == [(number, 0, number) for number in range(10_000 - len(found), 10_000)]

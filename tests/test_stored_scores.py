@@ -125,3 +125,12 @@ def test_a_refresh_leaves_no_shuffle_files(spark, odd_dir, tmp_path):
     store.refresh()
     assert store.scores.versions == [0, 1]
     assert shuffle_files() <= earlier
+
+
+def test_a_batch_adds_its_own_cells_and_leaves_earlier_ones_alone(spark, tmp_path):
+    train, test = [click(seq, ip=1, is_attributed=0) for seq in (1, 2, 3)], [click(seq, ip=1) for seq in (4, 5, 6)]
+    tables = ClickTables(spark, write_made_up_tables(tmp_path, train_log=train, test_log=test))
+    job = LiveFullScores(tables.train_log(), load_saved_models(tables, "full"), f"{tmp_path}/live")
+    job.process(tables.test_log().where("seq < 6"), 0)
+    assert sorted(job.addresses.read().select("seq", "clicks").collect()) == [(3, 3), (5, 2)]
+    assert job.predictors(tables.test_log().where("seq = 6"), 1).select("x7", "x0", "ip_tcount").first() == (5, 1, 6)

@@ -5,6 +5,7 @@ import os
 import random
 import sys
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from clickmill.llm.byte_bpe import LONGEST_FOLDED_WORD, decode, encode
 from clickmill.llm.queries import standard_vocabulary
 from clickmill.llm.vocabulary import Vocabulary, merge_with_heap
-from clickmill.llm.word_blocks import split_texts
+from clickmill.llm.word_blocks import releasing_memory, split_texts
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 # Made up so that a longer piece outranks its parts, and so that no merge leads to the last piece.
@@ -97,3 +98,10 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
 
 def test_an_empty_table(spark):
     assert encode(documents(spark, []), standard_vocabulary()).isEmpty()
+
+
+def test_a_task_returns_its_free_memory_when_it_ends():
+    batch = pa.record_batch({"text": ["one", "two"]})
+    with mock.patch.object(pa, "default_memory_pool") as pool:
+        assert list(releasing_memory(iter)([batch, batch])) == [batch, batch]
+    pool.return_value.release_unused.assert_called_once_with()

@@ -121,6 +121,20 @@ def test_csv_files_on_the_command_line_give_the_scores_of_their_accepted_lines(s
     assert (tmp_path / "output/sub_it4.csv").read_text().splitlines() == ["click_id,is_attributed", *expected]
 
 
+def test_only_held_out_lines_are_joined_to_their_scores(spark, capsys, tmp_path):
+    lines = spark.range(100).selectExpr("id AS seq", "'clicks.csv' AS file_name", "id + 2 AS line_no")
+    lines.write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    scores = spark.createDataFrame([("valid", 90), ("valid", 99), ("test", 0)], "split string, seq bigint")
+    scores = scores.withColumns(dict.fromkeys(["click_id", "is_attributed", "score", "best_iteration"], F.lit(1)))
+    run = scoring_job.ScoringRun(scores, {"split_sizes": {"train": 70}}, None, None)
+    with mock.patch.multiple(scoring_job, load_logs=lambda *_: (lines, lines), score_logs=lambda *_: run):
+        named = scoring_job.score_csv_lines(lines, lines, str(tmp_path), replace(SHORT, start=20)).scores
+    named.explain("formatted")
+    assert "GreaterThanOrEqual(seq,90)" in capsys.readouterr().out
+    assert sorted(named.select("split", "line_no").collect()) == [("test", 2), ("valid", 92), ("valid", 101)]
+
+
 def test_any_job_runs_by_name_on_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["run", "suspicious_ips", "--data", odd_dir, "--output", str(tmp_path), "--set", "top=5"])
     assert spark.read.parquet(json.loads(capsys.readouterr().out)["result"]).count() == 5

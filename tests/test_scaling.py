@@ -15,7 +15,7 @@ from clickmill.operators.ordering import RowOrder
 from clickmill.operators.sequences import Earlier
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
 from clickmill.plans import feature_reports
-from clickmill.plans.feature_table import NextClickCache, add_click_features
+from clickmill.plans.feature_table import NextClickCache, add_click_features, feature_overflow_report
 from clickmill.plans.group_features import holdout_safe_rates
 from clickmill.plans.scoring_job import take_rows
 from clickmill.plans.sequence_features import coarse_running_counts, past_only_features
@@ -152,6 +152,15 @@ def test_tasks_with_all_features_hold_fewer_rows_than_plain_ones(spark, configur
     assert [count // int(number) for number in tasks] == [100_000, 100_000]
 
 
+def test_the_overflow_report_cuts_a_hot_address_into_blocks_for_wide_rows(spark, configure):
+    configure({ROWS_PER_TASK: 400_000})
+    cores = spark.sparkContext.defaultParallelism
+    clicks = many_clicks(spark, 101_000 * cores).withColumn("ip", (F.col("seq") > 0).cast("bigint"))
+    with mock.patch.object(ClickTables, "clicks", return_value=clicks):
+        plan = plan_of(feature_overflow_report(spark, "unused"))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(2 * cores)] * 2
+
+
 def test_small_integers_are_shuffled_packed_and_any_value_survives(spark):
     assert "_low_2" in plan_of(add_click_features(many_clicks(spark, 10)), "formatted")
     names = [f"count{index}" for index in range(7)]

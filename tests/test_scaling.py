@@ -12,7 +12,7 @@ from clickmill.operators import skew
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Count, DistinctCount, add_group_stats
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.sequences import Earlier
+from clickmill.operators.sequences import Earlier, NextGap
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
 from clickmill.plans import feature_reports
 from clickmill.plans.feature_table import NextClickCache, add_click_features, feature_overflow_report
@@ -189,3 +189,11 @@ def test_the_past_of_a_hot_key_counts_without_being_shuffled(spark, configure):
     found = add_features(rows, [Earlier("place", ["key"])], RowOrder(rows, ["id"]), "key", since=9500).collect()
     assert 500 <= len(found) < 2000
     assert sorted(found) == [(number, 0, number) for number in range(10_000 - len(found), 10_000)]
+
+
+def test_gaps_of_a_hot_key_never_sort_a_whole_input_partition(spark, configure):
+    configure({ROWS_PER_TASK: 1000})
+    rows = spark.range(0, 5000, numPartitions=1).selectExpr("id", "id % 2 AS key")
+    gaps = add_features(rows, [NextGap("gap", ["key"], "id", stand_in=None)], RowOrder(rows, ["id"]))
+    assert not re.search(r"- Sort (?:(?!Exchange).)*Range", plan_of(gaps), re.DOTALL)
+    assert dict(gaps.groupBy("gap").count().collect()) == {2: 4998, None: 2}

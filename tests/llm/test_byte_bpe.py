@@ -14,6 +14,7 @@ import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from clickmill.llm.byte_bpe import LONGEST_FOLDED_WORD, decode, encode
@@ -105,3 +106,11 @@ def test_a_task_returns_its_free_memory_when_it_ends():
     with mock.patch.object(pa, "default_memory_pool") as pool:
         assert list(releasing_memory(iter)([batch, batch])) == [batch, batch]
     pool.return_value.release_unused.assert_called_once_with()
+
+
+def test_frequent_words_are_not_copied_into_the_function_of_the_tasks(spark):
+    text = " ".join(map(str, range(10_000)))
+    docs = documents(spark, [(1, text), (2, text)])
+    with mock.patch.object(type(docs), "mapInArrow", autospec=True, side_effect=type(docs).mapInArrow) as mapped:
+        encode(docs, TANGLED)
+    assert len(cloudpickle.dumps(mapped.call_args.args[1])) < len(text)

@@ -2,6 +2,7 @@
 
 A tree's values depend on those of all earlier trees, so each takes one aggregation, which all models share. The
 trees are walked only once for that, a stretch at a time, and rows that reach the same leaves are counted together.
+Under a long model nearly every row has a path of its own, so paths are packed where they are found, never shuffled.
 """
 
 import itertools
@@ -14,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.statistics import logistic
 from clickmill.models.curves import with_margins_after
 from clickmill.models.scoring import encode, model_inputs
 from clickmill.models.trees import Model, Tree, walk
 from clickmill.operators.batches import chunks
-from clickmill.operators.ranking import class_counts
-from clickmill.sources.storage import RollingTable, materialize, temporary_scratch
+from clickmill.schemas import ddl
+from clickmill.sources.storage import LARGE_ROWS, RollingTable, materialize, temporary_scratch
 
 # Trees per model whose leaves are stored side by side.
 STRETCH_LENGTH = 32
@@ -28,6 +28,9 @@ STRETCH_LENGTH = 32
 # A model's name, a tree's number and a node's number.
 Leaf = tuple[str, int, int]
 
+_PATH_TYPES = {"margin": np.float64, "positives": np.uint32, "negatives": np.uint32}
+_LEAF_SUMS = {"slot": "int", "size": "bigint", "residual": "double", "curvature": "double"}
+
 
 def _tree_at(model: Model, step: int) -> tuple[int | None, Tree]:
     return next(itertools.islice(model.trees.items(), step, None), (None, {}))
@@ -40,9 +43,28 @@ def _slots(models: Sequence[Model], step: int) -> dict[Leaf, int]:
     return {leaf: slot for slot, leaf in enumerate(leaves, 1)}
 
 
+def _slot_types(steps: Sequence[dict[Leaf, int]]) -> dict[str, np.dtype]:
+    """The column of each step's slots, and the narrowest type that holds them."""
+    return {f"slot_{step}": np.min_scalar_type(len(slots)) for step, slots in enumerate(steps)}
+
+
 def _paths(rows: DataFrame, models: Sequence[Model], label: str, steps: Sequence[dict[Leaf, int]]) -> DataFrame:
-    """``positives`` and ``negatives`` per ``margin`` ahead of the stretch and ``slot_<step>`` in each of its trees."""
-    slot_names = [f"slot_{step}" for step in range(len(steps))]
+    """A block per chunk of rows and model, whose cells are packed arrays over the distinct paths of those rows.
+
+    A path has its ``margin`` ahead of the stretch, its ``positives`` and ``negatives``, and its ``slot_<step>`` in
+    each tree. Slots beyond the model's last tree are null.
+    """
+    slot_types = _slot_types(steps)
+    types = _PATH_TYPES | slot_types
+    schema = pa.schema(dict.fromkeys(types, pa.binary()))
+
+    def pack(walks: dict, labels: pa.Array) -> pa.RecordBatch:
+        groups = pa.table(walks | {"label": labels.cast(pa.int8())}).group_by(list(walks), use_threads=False)
+        paths = groups.aggregate([("label", "sum"), ("label", "count")])
+        arrays = {name: paths[name].to_numpy() for name in walks} | {"positives": paths["label_sum"].to_numpy()}
+        arrays["negatives"] = paths["label_count"].to_numpy() - arrays["positives"]
+        cells = {name: array.astype(types[name], copy=False).tobytes() for name, array in arrays.items()}
+        return pa.RecordBatch.from_pylist([cells], schema)
 
     def find_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -50,16 +72,46 @@ def _paths(rows: DataFrame, models: Sequence[Model], label: str, steps: Sequence
             for index, model in enumerate(models):
                 if not model.trees:
                     continue
-                columns = {"label": chunk[label].cast(pa.int32()), "margin": chunk[f"_margin_{index}"]}
-                for step, slots in enumerate(steps):
-                    tree_no, tree = _tree_at(model, step)
+                walks = {"margin": chunk[f"_margin_{index}"]}
+                for (tree_no, tree), slots, name in zip(model.trees.items(), steps, slot_types):
                     ends, reached = walk(tree, model.own(predictors), len(chunk))
-                    end_slots = np.array([slots.get((model.name, tree_no, end), 0) for end in ends], np.int32)
-                    columns[slot_names[step]] = end_slots.take(reached)
-                yield pa.record_batch(columns)
-
-    schema = ", ".join(["label int", "margin double", *(f"{name} int" for name in slot_names)])
-    return rows.mapInArrow(find_leaves, schema).groupBy("margin", *slot_names).agg(*class_counts("label"))
+                    end_slots = np.array([slots.get((model.name, tree_no, end), 0) for end in ends], types[name])
+                    walks[name] = end_slots.take(reached)
+                yield pack(walks, chunk[label])
+
+    return rows.mapInArrow(find_leaves, ddl(dict.fromkeys(types, "binary")))
+
+
+def _leaf_sums(
+    blocks: DataFrame, steps: Sequence[dict[Leaf, int]], values: dict[Leaf, float], positive_weight: float
+) -> dict[int, list]:
+    """Per slot of the last step: its rows, residual and curvature, given the ``values`` of the earlier steps."""
+    slot_types, slot_count = _slot_types(steps), len(steps[-1]) + 1
+    *earlier, current = slot_types
+    types = _PATH_TYPES | slot_types
+    outputs = {name: np.array([0.0, *(values[leaf] for leaf in slots)]) for name, slots in zip(earlier, steps)}
+
+    def block_sums(block: dict[str, np.ndarray]) -> list[np.ndarray]:
+        margins, positives, negatives = block["margin"].copy(), block["positives"], block["negatives"]
+        for name, output in outputs.items():
+            margins += output.take(block[name])
+        with np.errstate(over="ignore"):
+            scores = 1 / (1 + np.exp(-margins))
+        weighted, slots = positives * float(positive_weight), block[current].astype(np.intp)
+        residuals = weighted * (1 - scores) - negatives * scores
+        curvatures = (weighted + negatives) * scores * (1 - scores)
+        return [np.bincount(slots, terms, slot_count) for terms in (positives + negatives, residuals, curvatures)]
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, slot_count))
+        for batch in batches:
+            for row in range(len(batch)):
+                sums += block_sums({name: np.frombuffer(batch[name][row].as_buffer(), types[name]) for name in types})
+        columns = [np.arange(slot_count, dtype=np.int32), sums[0].astype(np.int64), *sums[1:]]
+        yield pa.record_batch(columns, list(_LEAF_SUMS))
+
+    parts = blocks.where(F.isnotnull(current)).select(*types).mapInArrow(add_up, ddl(_LEAF_SUMS))
+    return {slot: own for slot, *own in parts.groupBy("slot").sum("size", "residual", "curvature").collect()}
 
 
 def _with_values(model: Model, values: dict[Leaf, float]) -> Model:
@@ -93,23 +145,14 @@ def refit_leaves(
         for node_no, node in tree.items()
     }
     sizes = {}
-    positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
-    sums = (
-        F.sum(positives + negatives),
-        F.sum(positives * float(positive_weight) * (1 - score) - negatives * score),
-        F.sum((positives * float(positive_weight) + negatives) * score * (1 - score)),
-    )
-
-    def refit_stretch(paths: DataFrame, steps: Sequence[dict[Leaf, int]]) -> None:
-        margin = F.col("margin")
+
+    def refit_stretch(blocks: DataFrame, steps: Sequence[dict[Leaf, int]]) -> None:
         for step, slots in enumerate(steps):
-            totals = paths.withColumn("score", logistic(margin)).groupBy(f"slot_{step}").agg(*sums)
-            by_slot = {slot: own for slot, *own in totals.collect()}
+            by_slot = _leaf_sums(blocks, steps[: step + 1], values, positive_weight)
             for leaf, slot in slots.items():
                 sizes[leaf], residual, curvature = by_slot.get(slot, (0, 0.0, 0.0))
                 if curvature:
                     values[leaf] = learning_rate * residual / curvature
-            margin += F.lit(np.array([0.0, *(values[leaf] for leaf in slots)]))[F.col(f"slot_{step}")]
 
     longest = max((len(model.trees) for model in models), default=0)
     with closing(RollingTable(spark)) as state:
@@ -118,7 +161,7 @@ def refit_leaves(
             stretch = [replace(one, trees=dict(itertools.islice(one.trees.items(), first, last))) for one in models]
             steps = [_slots(stretch, step) for step in range(last - first)]
             with temporary_scratch(spark):
-                refit_stretch(materialize(_paths(rows, stretch, label, steps), "leaf-paths"), steps)
+                refit_stretch(materialize(_paths(rows, stretch, label, steps), "leaf-paths", LARGE_ROWS), steps)
             if last < longest:
                 rows = state.advance(with_margins_after(rows, [_with_values(one, values) for one in stretch]))
     return [_with_values(model, values) for model in models], sizes

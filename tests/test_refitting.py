@@ -2,18 +2,22 @@
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
+from clickmill.models import refitting
 from clickmill.models.refitting import refit_leaves
 from clickmill.models.trees import Model, Node
 from clickmill.plans.model_reports_sql import SAVED_MODEL_AUC
 from clickmill.plans.refit_job import refit_saved_models
 from clickmill.plans.saved_scoring import load_saved_models
 from clickmill.plans.shared_sql import FEATURES, tree_walks
+from clickmill.sources.storage import materialize
 from clickmill.sources.tables import ClickTables, small_table
 from tests.comparison import run_sql
 from tests.made_up_tables import made_up_tables, write_made_up_tables
+from tests.test_scaling import plan_of
 
 TRAINING_ROWS = "SELECT * FROM features WHERE split = 'train' AND is_attributed IS NOT NULL"
 LEAF_VISITS = f"""
@@ -68,3 +72,31 @@ def test_a_tree_builds_on_the_new_values_of_earlier_ones(spark, stretch_length):
     assert model.trees[1][2].value == pytest.approx(2 / 3)
     assert model.trees[4][2].value == pytest.approx((2 - 3 * p - 0.5) / (3 * p * (1 - p) + 0.25))
     assert model.trees[4][3].value == 3.0
+
+
+def test_paths_are_stored_in_blocks_without_a_shuffle(spark):
+    bits = tuple(f"bit{place}" for place in range(6))
+    columns = [f"getbit(id, {place}) AS {name}" for place, name in enumerate(bits)]
+    rows = spark.range(0, 640, numPartitions=2).selectExpr("IF(id % 3 = 0, 1, 0) AS label", *columns)
+    trees = {no: {1: Node(0.0, name, 0.5), 2: Node(0.0), 3: Node(0.0)} for no, name in enumerate(bits, 1)}
+    stored = []
+
+    def recording(paths, *arguments):
+        stored.append((paths.count(), "Exchange" in plan_of(paths)))
+        return materialize(paths, *arguments)
+
+    with mock.patch.object(refitting, "materialize", recording):
+        _, sizes = refit_leaves(rows, [Model("m", "plain", bits, trees, 6)], "label", 0.2, 200)
+    assert stored == [(2, False)]
+    assert sizes == {("m", no, leaf): 320 for no in trees for leaf in (2, 3)}
+
+
+def test_a_tree_may_have_more_leaves_than_a_byte_can_number(spark):
+    tree = {no: Node(9.0) for no in range(256, 512)}
+    for depth in range(8):
+        width = 256 >> depth
+        tree |= {2**depth + place: Node(0.0, "x", (place + 0.5) * width - 0.5) for place in range(2**depth)}
+    rows = spark.range(256).selectExpr("id AS x", "id % 2 AS label")
+    (model,), sizes = refit_leaves(rows, [Model("m", "plain", ("x",), {1: tree}, 1)], "label", 1.0, 1.0)
+    assert sizes == {("m", 1, no): 1 for no in range(256, 512)}
+    assert [model.trees[1][no].value for no in range(256, 512)] == [-2.0, 2.0] * 128

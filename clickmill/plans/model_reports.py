@@ -9,18 +9,18 @@ from clickmill.functions.statistics import logistic
 from clickmill.functions.times import with_calendar
 from clickmill.models.calibration import fit_corrections
 from clickmill.models.curves import Metric, auc_curves, brier, early_stopping, log_loss, metric_curves
-from clickmill.models.scoring import mean_contributions, score
+from clickmill.models.scoring import margin_tallies, mean_contributions, score
 from clickmill.models.store import save_models, split_counts
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.ranking import roc_auc, score_counts, with_counts_above
+from clickmill.operators.ranking import auc_from_tallies, roc_auc, score_counts, with_counts_above
 from clickmill.operators.sizing import MIN_ROWS_PER_TASK, rebalance, spread
 from clickmill.operators.splits import training_size
 from clickmill.plans.catalogue import POSITIVE_WEIGHT
 from clickmill.plans.feature_table import split_features
 from clickmill.plans.saved_scoring import load_saved_models, score_with_plain_models
 from clickmill.schemas import LABEL
-from clickmill.sources.storage import output_folder
+from clickmill.sources.storage import materialize, output_folder
 from clickmill.sources.tables import ClickTables
 
 SEGMENTS = ("app", "channel", "device", "hour")
@@ -39,8 +39,9 @@ def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's exact AUC on the training and validation splits."""
     tables = ClickTables(spark, data_dir)
     rows, _ = split_features(tables.clicks(), "train", "valid")
-    scored = score(rows.where(F.isnotnull(LABEL)), load_saved_models(tables), ["split", LABEL])
-    return roc_auc(scored, ["model_name", "split"], "margin", LABEL)
+    tallies = margin_tallies(rows.where(F.isnotnull(LABEL)), load_saved_models(tables), ["split"], LABEL)
+    tallies = materialize(tallies.withColumnRenamed("margin", "score"), "margin-tallies", {"compression": "zstd"})
+    return auc_from_tallies(tallies, ["model_name", "split"])
 
 
 def eval_history(spark: SparkSession, data_dir: str) -> DataFrame:

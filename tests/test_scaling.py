@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmill.functions.packing import pack_low_bits, unpack_low_bits
@@ -12,11 +13,13 @@ from clickmill.operators import skew
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Count, DistinctCount, add_group_stats
 from clickmill.operators.ordering import RowOrder
+from clickmill.operators.ranking import auc_from_tallies
 from clickmill.operators.sequences import Earlier, NextGap
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
 from clickmill.plans import feature_reports
 from clickmill.plans.feature_table import NextClickCache, add_click_features, feature_overflow_report
 from clickmill.plans.group_features import holdout_safe_rates
+from clickmill.plans.model_reports import saved_model_auc
 from clickmill.plans.scoring_job import take_rows
 from clickmill.plans.sequence_features import coarse_running_counts, past_only_features
 from clickmill.sources.storage import write_table
@@ -197,3 +200,28 @@ def test_gaps_of_a_hot_key_never_sort_a_whole_input_partition(spark, configure):
     gaps = add_features(rows, [NextGap("gap", ["key"], "id", stand_in=None)], RowOrder(rows, ["id"]))
     assert not re.search(r"- Sort (?:(?!Exchange).)*Range", plan_of(gaps), re.DOTALL)
     assert dict(gaps.groupBy("gap").count().collect()) == {2: 4998, None: 2}
+
+
+@pytest.fixture
+def one_partition_spark(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, 4000)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    return session
+
+
+def band_counts(rows) -> list[int]:
+    return [int(number) for number in re.findall(r"rangepartitioning\(.*, (\d+)\), REPARTITION", plan_of(rows))]
+
+
+def test_margins_are_ranked_in_more_bands_than_the_session_has_partitions(one_partition_spark, small_dir):
+    (bands,) = band_counts(saved_model_auc(one_partition_spark, small_dir))
+    assert bands > 1
+
+
+def test_tallies_of_one_score_count_as_ties(spark, configure):
+    configure({ROWS_PER_TASK: 10})
+    tallies = spark.range(40).selectExpr("'m' AS name", "id DIV 10 * 1D AS score", "id % 2 AS positives")
+    auc = auc_from_tallies(tallies.withColumn("negatives", 1 - F.col("positives")), ["name"])
+    assert band_counts(auc) == [4]
+    assert auc.collect() == [("m", 20, 20, 0.5)]

@@ -14,7 +14,7 @@ from clickmill.models.trees import Model
 from clickmill.operators.ranking import mean_rank_share, roc_auc
 from clickmill.operators.sizing import rebalance, spread
 from clickmill.plans import catalogue
-from clickmill.plans.feature_table import split_features
+from clickmill.plans.feature_table import FEATURE_ROW_WEIGHT, split_features
 from clickmill.schemas import LABEL
 from clickmill.session import run_concurrently
 from clickmill.sources.score_files import read_score_file, write_score_file
@@ -48,7 +48,7 @@ def saved_model_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write by model, and return, every saved model's margin and score for every test click."""
     tables = ClickTables(spark, data_dir)
     rows, row_count = split_features(tables.clicks(), "test")
-    scores = score(rebalance(rows, row_count), load_saved_models(tables), ["click_id"])
+    scores = score(rebalance(rows, row_count, weight=FEATURE_ROW_WEIGHT), load_saved_models(tables), ["click_id"])
     scores = scores.select("model_name", "click_id", "margin", "score")
     return write_output(scores, output_dir, "scores", partition_by=["model_name"])
 

@@ -16,7 +16,7 @@ from clickmill.operators.ordering import RowOrder
 from clickmill.operators.ranking import auc_from_tallies
 from clickmill.operators.sequences import Earlier, NextGap
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
-from clickmill.plans import feature_reports
+from clickmill.plans import feature_reports, saved_scoring
 from clickmill.plans.feature_table import NextClickCache, add_click_features, feature_overflow_report
 from clickmill.plans.group_features import holdout_safe_rates
 from clickmill.plans.model_reports import saved_model_auc
@@ -225,3 +225,19 @@ def test_tallies_of_one_score_count_as_ties(spark, configure):
     auc = auc_from_tallies(tallies.withColumn("negatives", 1 - F.col("positives")), ["name"])
     assert band_counts(auc) == [4]
     assert auc.collect() == [("m", 20, 20, 0.5)]
+
+
+def tasks_that_reach(spark, data_dir, module, query: str, step: str) -> tuple[int, int]:
+    """How many full blocks of features a query is given, two per core, and in how many tasks they reach a step."""
+    session, blocks = spark.newSession(), 2 * spark.sparkContext.defaultParallelism
+    session.conf.set(ROWS_PER_TASK, 400_000)
+    features = session.range(0, 100_000 * blocks, numPartitions=blocks), 100_000 * blocks
+    with mock.patch.object(module, "split_features", return_value=features):
+        with mock.patch.object(module, step, side_effect=InterruptedError) as reached, pytest.raises(InterruptedError):
+            getattr(module, query)(session, data_dir)
+    return blocks, reached.call_args.args[0].rdd.getNumPartitions()
+
+
+def test_blocks_of_features_are_not_merged_for_scoring(spark, small_dir):
+    blocks, tasks = tasks_that_reach(spark, small_dir, saved_scoring, "saved_model_scores", "score")
+    assert tasks == blocks

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.statistics import count_where
 from clickmill.operators.correlation import pairwise_correlations
-from clickmill.operators.ranking import auc_from_counts, class_counts
+from clickmill.operators.ranking import auc_from_counts, auc_from_tallies, class_counts
 from clickmill.operators.skew import by_key_size
 from clickmill.plans import catalogue
 from clickmill.plans.feature_table import add_click_features, split_features
 from clickmill.schemas import CODE_COLUMNS, KEY_COLUMNS, LABEL
-from clickmill.sources.storage import checkpoint
+from clickmill.sources.storage import checkpoint, materialize
 from clickmill.sources.tables import ClickTables, small_table
 
 
@@ -72,17 +72,24 @@ def grouping_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictor_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engineered feature's AUC on its own, per split. Near 0.5 is useless; far above the rest is a leak."""
-    by, names = ["feature", "split"], [*catalogue.NUMERIC, *(rate.name for rate in catalogue.ATTRIBUTED_RATES)]
+    by, names = ["number", "trains"], [*catalogue.NUMERIC, *(rate.name for rate in catalogue.ATTRIBUTED_RATES)]
     features, _ = split_features(ClickTables(spark, data_dir).clicks(), "train", "valid", rates=True)
     # Single precision keeps rounding noise from breaking ties.
-    features = features.where(F.isnotnull(LABEL)).withColumns({name: F.col(name).cast("float") for name in names})
-    values = features.unpivot(["split", LABEL], names, "feature", "score").groupBy(*by, "score")
-    counts = checkpoint(values.agg(F.count("*").alias("size"), *class_counts(LABEL)))
+    numbered = F.posexplode(F.array(*[F.col(name).cast("float") for name in names])).alias("number", "score")
+    # Names would take more room in every key than its value does, so they are attached last.
+    features = features.where(F.isnotnull(LABEL)).withColumn("trains", F.col("split") == "train")
+    values = features.select("trains", LABEL, numbered).groupBy(*by, "score")
+    counts = materialize(values.agg(F.count("*").alias("size"), *class_counts(LABEL)), "value-counts")
     sizes = counts.groupBy(*by).agg(
         count_where(F.isnull("score"), "size").alias("null_rows"),
         count_where(F.isnotnull("score"), "size").alias("used_rows"),
     )
-    return sizes.join(auc_from_counts(counts.where(F.isnotnull("score")), by).select(*by, "auc"), by, "left")
+    auc = auc_from_tallies(counts.where(F.isnotnull("score")), by).select(*by, "auc")
+    return sizes.join(auc, by, "left").select(
+        F.lit(names)[F.col("number")].alias("feature"),
+        F.when(F.col("trains"), "train").otherwise("valid").alias("split"),
+        *("null_rows", "used_rows", "auc"),
+    )
 
 
 def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

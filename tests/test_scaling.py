@@ -241,3 +241,8 @@ def tasks_that_reach(spark, data_dir, module, query: str, step: str) -> tuple[in
 def test_blocks_of_features_are_not_merged_for_scoring(spark, small_dir):
     blocks, tasks = tasks_that_reach(spark, small_dir, saved_scoring, "saved_model_scores", "score")
     assert tasks == blocks
+
+
+def test_predictor_values_are_ranked_in_more_bands_than_the_session_has_partitions(one_partition_spark, small_dir):
+    (bands,) = band_counts(feature_reports.predictor_auc_screen(one_partition_spark, small_dir))
+    assert bands > 1

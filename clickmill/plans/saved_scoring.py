@@ -82,8 +82,8 @@ def blended_submission(
     tables, folder = ClickTables(spark, data_dir), output_folder(spark, output_dir)
     models, keep = load_saved_models(tables), ["split", "seq", "click_id", LABEL]
     rows, row_count = split_features(tables.clicks(), "valid", "test")
-    margins = score(rebalance(rows, row_count), models, keep).withColumn("score", F.col("margin")).drop("margin")
-    margins = materialize(margins, "margins")
+    margins = score(rebalance(rows, row_count, weight=FEATURE_ROW_WEIGHT), models, keep)
+    margins = materialize(margins.withColumn("score", F.col("margin")).drop("margin"), "margins")
     blend = write_table(mean_rank_share(margins, ["split"], "model_name", "blend_score"), f"{folder}/blended_scores")
 
     is_valid, as_model = F.col("split") == "valid", {"model_name": F.lit("blend"), "score": F.col("blend_score")}

@@ -13,7 +13,7 @@ from clickmill.operators import skew
 from clickmill.operators.features import add_features
 from clickmill.operators.group_stats import Count, DistinctCount, add_group_stats
 from clickmill.operators.ordering import RowOrder
-from clickmill.operators.ranking import auc_from_tallies
+from clickmill.operators.ranking import auc_from_tallies, mean_rank_share
 from clickmill.operators.sequences import Earlier, NextGap
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
 from clickmill.plans import feature_reports, saved_scoring
@@ -246,3 +246,15 @@ def test_blocks_of_features_are_not_merged_for_scoring(spark, small_dir):
 def test_predictor_values_are_ranked_in_more_bands_than_the_session_has_partitions(one_partition_spark, small_dir):
     (bands,) = band_counts(feature_reports.predictor_auc_screen(one_partition_spark, small_dir))
     assert bands > 1
+
+
+def test_ranks_are_blended_in_tasks_that_follow_the_number_of_scores(one_partition_spark):
+    scores = one_partition_spark.range(40_000).selectExpr("id DIV 2 AS click", "id % 2 AS model", "id DIV 4 AS score")
+    blend = mean_rank_share(scores, [], "model", "share").withColumn("task", F.spark_partition_id()).toPandas()
+    assert blend.task.value_counts().max() < 5000
+    assert sorted(zip(blend.click, blend.share)) == [(click, (click // 2 * 2 + 1) / 20_000) for click in range(20_000)]
+
+
+def test_blocks_of_features_are_not_merged_for_blending(spark, small_dir):
+    blocks, tasks = tasks_that_reach(spark, small_dir, saved_scoring, "blended_submission", "score")
+    assert tasks == blocks

@@ -17,7 +17,7 @@ from clickmill.operators.ranking import auc_from_tallies, roc_auc, score_counts,
 from clickmill.operators.sizing import MIN_ROWS_PER_TASK, rebalance, spread
 from clickmill.operators.splits import training_size
 from clickmill.plans.catalogue import POSITIVE_WEIGHT
-from clickmill.plans.feature_table import split_features
+from clickmill.plans.feature_table import FEATURE_ROW_WEIGHT, split_features
 from clickmill.plans.saved_scoring import load_saved_models, score_with_plain_models
 from clickmill.schemas import LABEL
 from clickmill.sources.storage import materialize, output_folder
@@ -56,7 +56,8 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str, patiences: Sequenc
     """Where early stopping on validation AUC would end each saved model, and its best iteration, per patience."""
     tables = ClickTables(spark, data_dir)
     rows, row_count = split_features(tables.clicks(), "valid")
-    curves = auc_curves(rebalance(rows, row_count), load_saved_models(tables), LABEL, row_count)
+    rows = rebalance(rows, row_count, weight=FEATURE_ROW_WEIGHT)
+    curves = auc_curves(rows, load_saved_models(tables), LABEL, row_count)
     iterations = tables.model_nodes().join(tables.saved_models(), "model_name", "left_semi")
     iterations = iterations.select("model_name", F.col("tree_no").alias("iteration")).distinct()
     return early_stopping(iterations.join(curves, ["model_name", "iteration"], "left"), ["model_name"], patiences)
@@ -79,7 +80,7 @@ def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each predictor moves the full-feature models' margins on the test clicks."""
     tables = ClickTables(spark, data_dir)
     rows, row_count = split_features(tables.clicks(), "test")
-    return mean_contributions(rebalance(rows, row_count), load_saved_models(tables, "full"))
+    return mean_contributions(rebalance(rows, row_count, weight=FEATURE_ROW_WEIGHT), load_saved_models(tables, "full"))
 
 
 def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:

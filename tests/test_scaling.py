@@ -16,7 +16,7 @@ from clickmill.operators.ordering import RowOrder
 from clickmill.operators.ranking import auc_from_tallies, mean_rank_share
 from clickmill.operators.sequences import Earlier, NextGap
 from clickmill.operators.sizing import MAX_BROADCAST_ROWS, ROWS_PER_TASK
-from clickmill.plans import feature_reports, saved_scoring
+from clickmill.plans import feature_reports, model_reports, saved_scoring
 from clickmill.plans.feature_table import NextClickCache, add_click_features, feature_overflow_report
 from clickmill.plans.group_features import holdout_safe_rates
 from clickmill.plans.model_reports import saved_model_auc
@@ -258,3 +258,11 @@ def test_ranks_are_blended_in_tasks_that_follow_the_number_of_scores(one_partiti
 def test_blocks_of_features_are_not_merged_for_blending(spark, small_dir):
     blocks, tasks = tasks_that_reach(spark, small_dir, saved_scoring, "blended_submission", "score")
     assert tasks == blocks
+
+
+@pytest.mark.parametrize(
+    ("query", "step"), [("score_contributions", "mean_contributions"), ("early_stopping_rounds", "auc_curves")]
+)
+def test_blocks_of_features_are_not_merged_for_model_reports(spark, small_dir, query, step):
+    blocks, tasks = tasks_that_reach(spark, small_dir, model_reports, query, step)
+    assert tasks == blocks

@@ -37,10 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row of the mix: its token ids, their number and a digest of what they decode to. Null has no tokens."""
-    vocabulary, ids = standard_vocabulary(), F.col("token_ids")
-    return byte_bpe.encode(docs, vocabulary).withColumns(
-        {"n_tokens": F.size(ids).cast("long"), "decoded_sha256": F.sha2(byte_bpe.decode(ids, vocabulary), 256)}
-    )
+    vocabulary = standard_vocabulary()
+    tokens = byte_bpe.decode_rows(byte_bpe.encode(docs, vocabulary), vocabulary)
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return tokens.withColumns(summary).drop("decoded")
 
 
 STAGES = [

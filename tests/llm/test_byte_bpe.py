@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from clickmill.llm.byte_bpe import LONGEST_FOLDED_WORD, decode, encode
+from clickmill.llm.byte_bpe import LONGEST_FOLDED_WORD, decode, decode_rows, encode
 from clickmill.llm.queries import standard_vocabulary
 from clickmill.llm.vocabulary import Vocabulary, merge_with_heap
 from clickmill.llm.word_blocks import releasing_memory, split_texts
@@ -114,3 +114,26 @@ def test_frequent_words_are_not_copied_into_the_function_of_the_tasks(spark):
     with mock.patch.object(type(docs), "mapInArrow", autospec=True, side_effect=type(docs).mapInArrow) as mapped:
         encode(docs, TANGLED)
     assert len(cloudpickle.dumps(mapped.call_args.args[1])) < len(text)
+
+
+def test_decoding_rows_keeps_every_row_and_refuses_unknown_ids(spark):
+    expected = [([0xC3, 256, 0xFF], b"\xc3aab\xff"), ([], b""), ([], b""), (None, None)]
+    rows = spark.createDataFrame([(ids,) for ids, _ in expected], "ids array<int>")
+    assert decode_rows(rows, TANGLED, "ids").collect() == expected
+    with pytest.raises(Exception, match="Unknown token id 999"):
+        decode_rows(rows.withColumn("token_ids", F.lit([999])), TANGLED).collect()
+
+
+def test_the_vocabulary_is_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, capsys):
+    vocabulary = standard_vocabulary()
+    decode_rows(encode(documents(spark, [(1, "one two two three")]), vocabulary), vocabulary).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000
+    assert "ranks#" not in plan and "pieces#" not in plan
+
+
+def test_frequent_words_pass_through_the_application_compressed(spark):
+    text, context = " ".join(map(str, range(50_000))), spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        assert_like_tiktoken(spark, [(1, text), (2, text)], TANGLED)
+    assert len(cloudpickle.dumps(broadcast.call_args_list[0].args[0])) < len(text)
